@@ -356,3 +356,112 @@ def sync_summary(spark: SparkSession, folder: str) -> DataFrame:
     i = _md(spark, folder)
     return masterdata.sync_summary(i.catalog, i.dim_product, i.sync_exclusion)
 
+
+
+# -- writing jobs: each run writes its tables to a new folder and returns its main result ----------
+def monthly_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.monthly import run_monthly_report
+
+    i = _inputs(spark, folder)
+    return run_monthly_report(i, latest_month(i), work_folder(spark, "monthly_report"), "warn")
+
+
+def rolling_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.trend_job import run_trend_report
+
+    i = _inputs(spark, folder)
+    anchor, n = history_window(i)
+    return run_trend_report(i, anchor, work_folder(spark, "trend_report"), n, TOP_N, "warn")
+
+
+def source_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.comparison import run_source_comparison
+
+    source, baseline = _grid_inputs(spark, folder)
+    return run_source_comparison({"table": source, "grid": baseline}, latest_month(source), "table", "grid",
+                                 work_folder(spark, "source_comparison"))
+
+
+def fact_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.backfill import run_fact_backfill
+
+    i = _inputs(spark, folder)
+    first, last = history_span(i)
+    return run_fact_backfill(i, first, last, work_folder(spark, "fact_backfill"))
+
+
+def actuals_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivered batch, one load time at a time, as deliveries would arrive."""
+    from demandscore.plans.loads import upsert_actuals
+
+    actuals = _inputs(spark, folder, ["actuals_load"]).actuals
+    return upsert_actuals(actuals, work_folder(spark, "actuals_upsert"))
+
+
+def plan_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.loads import load_plan_snapshot
+
+    i = read_inputs(spark, folder, ["plan_forecast", "plan_grid"])
+    return load_plan_snapshot(grid.grid_ingest(i.plan_grid), latest_month(i), work_folder(spark, "plan_snapshots"))
+
+
+def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.loads import load_catalog
+
+    return load_catalog(_inputs(spark, folder, ["product_catalog"]).catalog, work_folder(spark, "catalog_load"))
+
+
+def model_output_load(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.loads import load_model_output, months_present
+
+    model = _inputs(spark, folder, ["model_forecast"]).model
+    return load_model_output(model, months_present(model), work_folder(spark, "model_output"))
+
+
+def monthly_run_chain(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.runbook import run_monthly_chain
+
+    i = read_inputs(spark, folder, CORE + ["plan_grid"])
+    return run_monthly_chain(i, latest_month(i), work_folder(spark, "monthly_chain"))
+
+
+def dim_product_sync(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.sync_job import run_dim_product_sync
+
+    return run_dim_product_sync(_md(spark, folder), work_folder(spark, "dim_product_sync"), SYNC_RUN_TIME)
+
+
+# -- streams ----------------------------------------------------------------------------------------
+def _table_path(folder: str, table: str) -> str:
+    """Stream source path of a table: its folder, or a one-file glob when it is a single file."""
+    path = os.path.join(folder, f"{table}.parquet")
+    return os.path.join(folder, "{" + f"{table}.parquet" + "}") if os.path.isfile(path) else path
+
+
+def actuals_stream_fact(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.streaming.jobs import run_actuals_stream_fact
+
+    static = _inputs(spark, folder, ["plan_forecast", "product_catalog", "model_forecast"])
+    return run_actuals_stream_fact(spark, _table_path(folder, "actuals_load"), static,
+                                   work_folder(spark, "actuals_stream"))
+
+
+def stream_source_quality(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.streaming.jobs import run_stream_source_quality
+
+    return run_stream_source_quality(spark, _table_path(folder, "plan_forecast"), work_folder(spark, "plan_quality"))
+
+
+def stream_skipped_plan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.streaming.jobs import run_stream_skipped_plan_rows
+
+    catalog = _inputs(spark, folder, ["product_catalog"]).catalog
+    return run_stream_skipped_plan_rows(spark, _table_path(folder, "plan_forecast"), catalog,
+                                        work_folder(spark, "skipped_stream"))
+
+
+# -- model ------------------------------------------------------------------------------------------
+def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.operators.forecast import demand_forecast
+
+    return demand_forecast(_inputs(spark, folder, ["actuals_load"]).actuals)
