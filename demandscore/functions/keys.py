@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from demandscore.rules import Rules
 
-# Spark's trim() removes only ASCII spaces; keys also arrive with tabs and Unicode spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space removed from both ends of keys: ASCII tab to carriage return, the file, group,
+# record and unit separators, space, next line, no-break space, and the Unicode space
+# separators, line and paragraph separators.  Spark's trim() alone removes only spaces.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -17,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def norm(c: Column | str) -> Column:

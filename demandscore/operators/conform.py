@@ -9,9 +9,10 @@ Scale notes.  The plan is by far the largest input and its umbrella product can
 share of all rows.  ``plan_rollup`` therefore aggregates the plan per (month, SKU key, BU key,
 route) *before* the bridge join; the partial aggregation runs map-side, so the hot key
 reaches the join as a handful of rows instead of a third of the table.  Per-row outputs
-(``mapped_plan_detail``, ``skipped_plan_rows``) keep the row-level join and rely on
-adaptive execution to split skewed partitions; the bridge is never force-broadcast because
-the catalog grows with the business, but AQE broadcasts it when its measured size is small.
+(``mapped_plan_detail``, ``skipped_plan_rows``) keep the row-level join, with the umbrella
+key salted: its plan rows are spread over ``Rules.hot_key_salts`` partitions and its few
+bridge rows repeated once per salt.  The bridge is never force-broadcast because the catalog
+grows with the business; AQE broadcasts it when its measured size is small.
 """
 
 from __future__ import annotations
@@ -87,8 +88,8 @@ def current_actuals(actuals_load: DataFrame) -> DataFrame:
     """The latest delivered row per (product, bu, month) exactly as delivered.
 
     Latest means greatest load time, then batch id; within one batch the greatest actuals
-    (NULL lowest), then bookings.  A max over a struct keeps this a partial (map-side)
-    aggregation rather than a full sort per key.
+    (NULL lowest), then bookings.  A max over a struct is an aggregate, so repeated
+    deliveries of a key collapse map-side before the shuffle.
     """
     best = (
         actuals_load.where(
@@ -202,15 +203,39 @@ def _measure_by_unit(quantity: Column, dollars: Column, rules: Rules) -> Column:
     return F.when(F.col("units") == F.lit(rules.quantity_unit), quantity).otherwise(dollars)
 
 
+def _is_umbrella(rules: Rules) -> Column:
+    return (F.col("sku_key") == F.lit(rules.umbrella_key)) & (F.col("bu_key") == F.lit(rules.umbrella_bu))
+
+
+def _salt_plan(p: DataFrame, rules: Rules) -> DataFrame:
+    """Spread umbrella plan rows over ``hot_key_salts`` join partitions.
+
+    The salt is a hash of the row's own values, so a recomputed task (after an executor is
+    lost) assigns every row the same salt again.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in p.columns])
+    salt = F.when(_is_umbrella(rules), F.pmod(row_hash, F.lit(rules.hot_key_salts))).otherwise(F.lit(0))
+    return p.withColumn("_salt", salt.cast("int"))
+
+
+def _salt_bridge(b: DataFrame, rules: Rules) -> DataFrame:
+    """Repeat the umbrella key's few bridge rows once per salt; other rows keep salt 0."""
+    salts = F.when(_is_umbrella(rules), F.sequence(F.lit(0), F.lit(rules.hot_key_salts - 1))).otherwise(
+        F.array(F.lit(0)))
+    return b.withColumn("_salt", F.explode(salts))
+
+
 def mapped_plan_detail(
     plan: DataFrame, catalog: DataFrame, months: Months = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every (plan row, bridge row) match that survives routing, with its measure."""
-    p = plan_keyed(plan, months, rules)
-    b = _joinable_bridge(catalog, rules).drop("sku")
-    joined = p.drop("group_key", "bu_code", "bu_name", "prod_fam", "manager", "units").join(
-        b, ["sku_key", "bu_key"], "inner"
-    ).where(F.col("route").isNull() | (F.col("route") == F.col("group_norm")))
+    """Every (plan row, bridge row) match that survives routing, with its measure.
+
+    The umbrella key is salted on both sides so its plan rows are joined by many tasks.
+    """
+    p = _salt_plan(plan_keyed(plan, months, rules), rules)
+    b = _salt_bridge(_joinable_bridge(catalog, rules).drop("sku"), rules)
+    joined = p.join(b, ["sku_key", "bu_key", "_salt"], "inner").where(
+        F.col("route").isNull() | (F.col("route") == F.col("group_norm")))
     measure = _measure_by_unit(
         F.coalesce(clean_double("forecast_quantity"), F.lit(0.0)),
         F.coalesce(clean_double("forecast_dollars"), F.lit(0.0)),
@@ -226,9 +251,9 @@ def skipped_plan_rows(
 
     Routing is not considered, and NULL keys never match, so such rows are always listed.
     """
-    p = plan_keyed(plan, months, rules)
-    keys = _joinable_bridge(catalog, rules).select("sku_key", "bu_key")
-    return p.join(keys, ["sku_key", "bu_key"], "left_anti").select(
+    p = _salt_plan(plan_keyed(plan, months, rules), rules)
+    keys = _salt_bridge(_joinable_bridge(catalog, rules).select("sku_key", "bu_key"), rules)
+    return p.join(keys, ["sku_key", "bu_key", "_salt"], "left_anti").select(
         "bu", "product", "month", F.lit(rules.skip_reason).alias("reason")
     )
 

@@ -29,6 +29,9 @@ class Rules:
         ("LOC1020", "ARTISAN CASEWORK"),
         ("LOC1080", "SYNTHESIS CASEWORK"),
     )
+    # Number of ways the umbrella product's plan rows are split in row-level joins: the umbrella
+    # key can hold a large share of all plan rows, so it is salted rather than sent to one task.
+    hot_key_salts: int = 32
     # Model type preferred over the recommended candidates.
     preferred_model: str = "BLEND"
     # Units that reach the dashboards; any other unit takes the dollar measure in the fact.
