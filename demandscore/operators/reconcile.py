@@ -51,33 +51,40 @@ def compare(
     return joined.select(*key_cols, presence.alias("presence"), *value_cols, *deltas)
 
 
+def _dashboard_key_text() -> Column:
+    """Each dashboard's own key columns other than month, packed as text."""
+    d = F.col("dashboard")
+    expr = None
+    for name, keys in score.DASHBOARD_KEYS.items():
+        packed = pack_key(*[F.col(k) for k in keys if k != "month"])
+        expr = F.when(d == name, packed) if expr is None else expr.when(d == name, packed)
+    return expr
+
+
 def dashboard_diff_from_facts(source_fact: DataFrame, baseline_fact: DataFrame,
                               rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Row-by-row diff of the five dashboards built from two facts."""
-    parts = []
-    for name, build in score.DASHBOARDS.items():
-        keys = score.DASHBOARD_KEYS[name]
-        diff = compare(build(source_fact, rules), build(baseline_fact, rules), keys, ["stats_model", "marketing"])
-        parts.append(diff.select(
-            F.lit(name).alias("dashboard"),
-            "month",
-            pack_key(*[F.col(k) for k in keys if k != "month"]).alias("key_text"),
-            "presence",
-            F.col("stats_model_source").alias("stats_source"),
-            F.col("marketing_source").alias("marketing_source"),
-            F.col("stats_model_baseline").alias("stats_baseline"),
-            F.col("marketing_baseline").alias("marketing_baseline"),
-            F.col("stats_model_delta").alias("stats_delta"),
-            F.col("marketing_delta").alias("marketing_delta"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row-by-row diff of the five dashboards built from two facts.
+
+    Each side's dashboards come from one grouping-sets aggregate in long form, and one
+    null-safe full outer join matches them all.
+    """
+    diff = compare(score.dashboards_long(source_fact, rules), score.dashboards_long(baseline_fact, rules),
+                   score.LONG_KEYS, ["stats_model", "marketing"])
+    return diff.select(
+        "dashboard", "month", _dashboard_key_text().alias("key_text"), "presence",
+        F.col("stats_model_source").alias("stats_source"),
+        F.col("marketing_source").alias("marketing_source"),
+        F.col("stats_model_baseline").alias("stats_baseline"),
+        F.col("marketing_baseline").alias("marketing_baseline"),
+        F.col("stats_model_delta").alias("stats_delta"),
+        F.col("marketing_delta").alias("marketing_delta"),
+    )
 
 
 def dashboard_diff(source: Inputs, baseline: Inputs, months=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Diff the dashboards of two plan sources over the same catalog, model and actuals."""
+    """Diff the dashboards of two plan sources over the same catalog, model and actuals.
+
+    """
     return dashboard_diff_from_facts(accuracy_fact(source, months, rules), accuracy_fact(baseline, months, rules),
                                      rules)
 

@@ -127,3 +127,55 @@ DASHBOARD_KEYS = {
 
 def all_dashboards(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     return {name: build(fact, rules) for name, build in DASHBOARDS.items()}
+
+
+# Long form of all five dashboards: one grouping-sets aggregate over the fact, one row per
+# dashboard row.  Columns a dashboard does not have are NULL, so rows of two sources match
+# with null-safe equality on every key column.
+LONG_KEYS = ["dashboard", "month", "units", "scope", "bu_code", "bu_name", "prod_fam", "manager", "product", "metric"]
+
+
+def dashboards_long(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    cols = ["month", "units", "bu_code", "bu_name", "prod_fam", "manager", "product"]
+    sets = [
+        ["month", "units"],
+        ["month", "units", "bu_code", "bu_name"],
+        ["month", "units", "bu_code", "bu_name", "prod_fam"],
+        ["month", "units", "bu_code", "bu_name", "manager"],
+        ["month", "units", "bu_code", "bu_name", "product", "manager"],
+    ]
+    g = reportable(fact, rules).groupingSets(sets, *cols).agg(*kernel_sums(), F.grouping_id().alias("_gid"))
+    null = F.lit(None).cast("string")
+
+    def row(dashboard, scope, bu_code, bu_name, prod_fam, manager, product, metric, s, m):
+        return F.struct(
+            F.lit(dashboard).alias("dashboard"), scope.alias("scope"), bu_code.alias("bu_code"),
+            bu_name.alias("bu_name"), prod_fam.alias("prod_fam"), manager.alias("manager"),
+            product.alias("product"), metric.alias("metric"), s.alias("stats_model"), m.alias("marketing"),
+        )
+
+    bu, name = F.col("bu_code"), F.col("bu_name")
+    ratio, wape = F.lit("accuracy_ratio"), F.lit("wape")
+
+    def totals(scope, code, label):
+        return [row("totals", F.lit(scope), code, label, null, null, null, ratio, stats_ratio(), marketing_ratio()),
+                row("totals", F.lit(scope), code, label, null, null, null, wape, stats_wape(), marketing_wape())]
+
+    # grouping_id bits, most significant first: bu_code, bu_name, prod_fam, manager, product.
+    gid = F.col("_gid")
+    rows = (
+        F.when(gid == 31, F.array(*totals("Total", F.lit("ALL"), F.lit("Total"))))
+        .when(gid == 7, F.array(*totals("BU", bu, name)))
+        .when(gid == 3, F.array(
+            row("family_accuracy", null, bu, name, F.col("prod_fam"), null, null, null, stats_ratio(),
+                marketing_ratio()),
+            row("family_wape", null, bu, name, F.col("prod_fam"), null, null, null, stats_wape(), marketing_wape())))
+        .when(gid == 5, F.array(
+            row("manager", null, bu, name, null, F.col("manager"), null, ratio, stats_ratio(), marketing_ratio()),
+            row("manager", null, bu, name, null, F.col("manager"), null, wape, stats_wape(), marketing_wape())))
+        .otherwise(F.array(
+            row("product", null, bu, name, null, F.col("manager"), F.col("product"), null, stats_ratio(),
+                marketing_ratio())))
+    )
+    long = g.select("month", "units", F.inline(rows))
+    return long.select(*LONG_KEYS, "stats_model", "marketing")
