@@ -43,3 +43,8 @@ def winner_rank(label: Column) -> Column:
         .otherwise(F.lit(2))
         .cast("int")
     )
+
+
+def bu_label(bu_name: Column, bu_code: Column) -> Column:
+    """Business-unit heading: the name followed by the code in brackets, e.g. 'North (D100)'."""
+    return F.format_string("%s (%s)", bu_name, bu_code)

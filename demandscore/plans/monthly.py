@@ -75,10 +75,12 @@ def run_monthly_report(
     fact_path = tables.sub(out, "fact")
     tables.write_partitions(c.fact, fact_path, ["month"])
     fact = tables.read_months(spark, fact_path, "month", [r], FACT_COLUMNS)
-    for name, df in (("skipped_rows", c.skipped), ("mapped_detail", c.detail), ("plan_rollup", c.plan_rollup),
-                     ("actuals_rollup", c.actuals_rollup), ("model_preference", c.model_preference)):
-        tables.write_partitions(df.where(F.trunc("month", "MM") == F.lit(r)).withColumn("month", F.lit(r)),
-                                tables.sub(out, name), ["month"])
+    for name, df, order in (("skipped_rows", c.skipped, ["bu", "product"]), ("mapped_detail", c.detail, []),
+                            ("plan_rollup", c.plan_rollup, []), ("actuals_rollup", c.actuals_rollup, []),
+                            ("model_preference", c.model_preference, [])):
+        rows = df.where(F.trunc("month", "MM") == F.lit(r)).withColumn("month", F.lit(r))
+        # Exported files keep the presentation order within each month.
+        tables.write_partitions(rows.sortWithinPartitions(*order) if order else rows, tables.sub(out, name), ["month"])
     # 4. Dashboards and their ranked forms.
     for name, dash in score.all_dashboards(fact, rules).items():
         dash_path = tables.sub(out, f"{name}_dashboard")

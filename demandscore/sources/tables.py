@@ -99,3 +99,39 @@ def read_inputs(spark: SparkSession, folder: str, tables: list[str] | None = Non
             continue
         frames[_FIELD_OF_TABLE[table]] = read_table(spark, path, schemas.TABLES[table], fmt)
     return Inputs(**frames)
+
+
+def catalog_table_or_dimensions(spark: SparkSession, catalog_table: str, dim_product: DataFrame,
+                                dim_bu: DataFrame) -> DataFrame:
+    """The catalog view when the metastore has it, else the catalog built from the dimensions."""
+    if spark.catalog.tableExists(catalog_table):
+        return conform_schema(spark.table(catalog_table), schemas.PRODUCT_CATALOG)
+    from demandscore.operators.conform import catalog_with_bu_names
+
+    return catalog_with_bu_names(dim_product, dim_bu)
+
+
+def load_sources(spark: SparkSession, source: str, location: str, jdbc_properties: dict[str, str] | None = None,
+                 tables: dict[str, str] | None = None) -> Inputs:
+    """The four scoring inputs from one kind of source.
+
+    ``source`` is 'table' (a folder of Parquet tables), 'grid' (the same folder, with the plan
+    parsed from its planning-grid export lines) or 'jdbc' (``location`` is a JDBC URL and
+    ``tables`` maps input names to database tables).  Month filters applied later are pushed
+    to the files or the database.
+    """
+    if source == "table":
+        return read_inputs(spark, location, ["plan_forecast", "product_catalog", "model_forecast", "actuals_load"])
+    if source == "grid":
+        from demandscore.sources.grid import grid_as_plan, grid_ingest
+
+        inputs = read_inputs(spark, location, ["plan_grid", "product_catalog", "model_forecast", "actuals_load"])
+        return inputs.with_plan(grid_as_plan(grid_ingest(inputs.plan_grid)))
+    if source == "jdbc":
+        names = tables or {t: t for t in ("plan_forecast", "product_catalog", "model_forecast", "actuals_load")}
+        frames = {
+            _FIELD_OF_TABLE[name]: read_jdbc_table(spark, location, names[name], schemas.TABLES[name], jdbc_properties)
+            for name in names
+        }
+        return Inputs(**frames)
+    raise ValueError(f"unknown source {source!r}; expected 'table', 'grid' or 'jdbc'")

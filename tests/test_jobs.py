@@ -257,3 +257,23 @@ def test_demand_model_beats_naive_on_held_out_trend(spark):
     assert scores[TREND] < naive
     ahead = fc.where(F.col("month") > dt.date(2026, 6, 1)).collect()
     assert len(ahead) == 40 and all(r.recommended_model for r in ahead)
+
+
+def test_grid_completeness_check_joins_the_monthly_checks(spark, sf_small):
+    from demandscore.sources import grid
+    from demandscore.sources.tables import load_sources
+
+    inputs = load_sources(spark, "grid", sf_small)
+    parsed = grid.grid_ingest(read_inputs(spark, sf_small, ["plan_grid"]).plan_grid)
+    checks = {r.name: r for r in quality.dq_monthly(inputs, "2026-01", grid_rows=parsed).collect()}
+    incomplete = grid.grid_month_completeness(parsed).count()
+    check = checks["marketing_12_month_completeness_per_key"]
+    assert check.bad_rows == incomplete and check.passed == (incomplete == 0)
+
+
+def test_bu_label(spark):
+    from demandscore.functions import bu_label
+
+    row = spark.createDataFrame([("North", "D100")], "n string, c string").select(
+        bu_label(F.col("n"), F.col("c")).alias("l")).first()
+    assert row.l == "North (D100)"
