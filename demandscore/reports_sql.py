@@ -557,6 +557,116 @@ SELECT month, {_norm('bu')} AS bu, {_norm('product')} AS product, sum(forecast_d
        sum(budget_quantity) AS budget_quantity, sum(forecast_dollars) - sum(budget_dollars) AS dollar_gap
 FROM parsed WHERE upper(geography) = 'AMERICAS' GROUP BY 1, 2, 3"""
 
+LATEST = "(SELECT CAST(date_trunc('month', max(month)) AS DATE) FROM plan_forecast)"
+
+MONTHLY_ACCURACY_REPORT = FACT_CTES + f"\nSELECT * FROM fact WHERE month = {LATEST}"
+
+CATALOG_LOAD = """
+SELECT * FROM product_catalog WHERE group_key IS NOT NULL AND bu_code IS NOT NULL AND sku_list IS NOT NULL"""
+
+MODEL_OUTPUT_LOAD = f"""
+SELECT product, bu, month, model_type, {_nan('forecast_value')} AS forecast_value, recommended_model, run_id
+FROM model_forecast WHERE month IS NOT NULL"""
+
+PLAN_SNAPSHOT_LOAD = _with(GRID) + f"""
+SELECT {LATEST} AS snapshot_month, bu, location, geography, product, month, forecast_dollars, forecast_quantity,
+       budget_dollars, budget_quantity
+FROM parsed"""
+
+STREAM_SOURCE_QUALITY = f"""
+WITH k AS (
+  SELECT bu, location, geography, product, month, count(*) AS n,
+         count(*) FILTER (WHERE upper({_trim('geography')}) IS DISTINCT FROM 'AMERICAS') AS na,
+         count(*) FILTER (WHERE forecast_dollars IS NULL OR isnan(forecast_dollars)) AS nn
+  FROM plan_forecast GROUP BY ALL)
+SELECT month, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE bu IS NULL OR location IS NULL OR product IS NULL OR month IS NULL), 0)
+            AS BIGINT) AS key_null_rows,
+       CAST(sum(n - 1) AS BIGINT) AS duplicate_rows, CAST(sum(na) AS BIGINT) AS non_americas_rows,
+       CAST(sum(nn) AS BIGINT) AS nan_or_null_dollars
+FROM k GROUP BY month"""
+
+STREAM_SKIPPED_PLAN_ROWS = _with(PLAN, BRIDGE) + f"""
+SELECT bu, product, month, 'Not in product catalog master' AS reason FROM plan p
+WHERE upper(geography) = 'AMERICAS'
+  AND NOT EXISTS (SELECT 1 FROM bridge b WHERE b.sku_key = {_norm('p.product')} AND b.bu_key = {_norm('p.bu')})"""
+
+FAMILY_WINNER_COUNTS = f"""
+WITH r AS (SELECT month, units, bu_code, bu_name, 'accuracy_ratio' AS metric, winner FROM ({FAMILY_RANKED}) a
+           UNION ALL
+           SELECT month, units, bu_code, bu_name, 'wape', winner FROM ({FAMILY_WAPE_RANKED}) b)
+SELECT month, units, bu_code, bu_name, metric,
+       CAST(count(*) FILTER (WHERE winner = 'Stats Model') AS INTEGER) AS stats_wins,
+       CAST(count(*) FILTER (WHERE winner = 'Marketing') AS INTEGER) AS marketing_wins,
+       CAST(count(*) FILTER (WHERE winner = 'Tie') AS INTEGER) AS ties,
+       CAST(count(*) FILTER (WHERE winner IS NULL) AS INTEGER) AS undecided
+FROM r GROUP BY month, units, bu_code, bu_name, metric"""
+
+WINNER_HISTORY = f"""
+WITH v AS (SELECT month, units, 'ALL' AS bu_code, 'Total' AS bu_name, stats_model_acc, marketing_acc
+           FROM ({TREND_TOTALS_VIEW}) t
+           UNION ALL
+           SELECT month, units, bu_code, bu_name, stats_model_acc, marketing_acc FROM ({TREND_BU_VIEW}) b),
+w AS (SELECT *, {_winner('stats_model_acc', 'marketing_acc', True)} AS winner FROM v)
+SELECT units, bu_code, bu_name,
+       CAST(count(*) FILTER (WHERE winner = 'Stats Model') AS INTEGER) AS stats_wins,
+       CAST(count(*) FILTER (WHERE winner = 'Marketing') AS INTEGER) AS marketing_wins,
+       CAST(count(*) FILTER (WHERE winner = 'Tie') AS INTEGER) AS ties,
+       CAST(count(*) FILTER (WHERE winner IS NULL) AS INTEGER) AS undecided,
+       CAST(count(*) AS INTEGER) AS months
+FROM w GROUP BY units, bu_code, bu_name"""
+
+
+
+def _input_checks_sql(source: str, label: str, present: str, null_key: list[str], dup_key: list[str] | None,
+                      geography: bool = False) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in null_key)
+    dup = f"count(*) - count(DISTINCT ({', '.join(dup_key)}))" if dup_key else "0"
+    geo = (f"count(*) FILTER (WHERE upper({_trim('geography')}) IS DISTINCT FROM 'AMERICAS')"
+           if geography else "0")
+
+    def check(name, severity, bad, gated=True):
+        where = " WHERE n > 0" if gated else ""
+        return (f"SELECT '{name}' AS name, '{severity}' AS severity, ({bad}) = 0 AS passed, "
+                f"CAST({bad} AS BIGINT) AS bad_rows, "
+                f"CAST(json_object('bad_rows', CAST({bad} AS BIGINT), 'rows_checked', n) AS VARCHAR) AS details "
+                f"FROM c_{label}{where}")
+
+    parts = [check(present, "critical", "CASE WHEN n > 0 THEN 0 ELSE 1 END", gated=False),
+             check(f"{label}_key_nulls", "critical", "nulls")]
+    if dup_key:
+        parts.append(check(f"{label}_duplicate_keys", "warning", "dups"))
+    if geography:
+        parts.append(check("marketing_geography_filter_behavior", "warning", "geo"))
+    head = (f"c_{label} AS (SELECT CAST(count(*) AS BIGINT) AS n, count(*) FILTER (WHERE {nulls}) AS nulls, "
+            f"{dup} AS dups, {geo} AS geo FROM {source})")
+    return head, "\nUNION ALL\n".join(parts)
+
+
+_MONTH_RANGE = (f"month >= {LATEST} AND month < CAST({LATEST} + INTERVAL 1 MONTH AS DATE)")
+_DQ_PARTS = [
+    _input_checks_sql(f"(SELECT * FROM plan_forecast WHERE {_MONTH_RANGE})", "marketing", "marketing_rows_present",
+                      ["bu", "location", "product", "month"], ["bu", "location", "geography", "product", "month"],
+                      geography=True),
+    _input_checks_sql("product_catalog", "catalog", "catalog_rows_present", ["group_key", "bu_code", "sku_list"],
+                      None),
+    _input_checks_sql(f"(SELECT * FROM model_forecast WHERE {_MONTH_RANGE})", "stats", "stats_rows_present_for_month",
+                      ["product", "bu", "month", "model_type"], ["product", "bu", "month", "model_type", "run_id"]),
+    _input_checks_sql(f"(SELECT * FROM cur WHERE {_MONTH_RANGE})", "actuals", "actuals_rows_present_for_month",
+                      ["product", "bu", "month"], ["product", "bu", "month"]),
+]
+DQ_CTES = _with(CURRENT, *[head for head, _ in _DQ_PARTS]) + ",\nchecks AS (" + "\nUNION ALL\n".join(
+    body for _, body in _DQ_PARTS) + ")"
+DQ_MONTHLY = DQ_CTES + "\nSELECT * FROM checks"
+DQ_SUMMARY = DQ_CTES + f"""
+SELECT 'monthly' AS run, {LATEST} AS report_month, CAST(count(*) AS INTEGER) AS checks_total,
+       CAST(count(*) FILTER (WHERE NOT passed) AS INTEGER) AS checks_failed,
+       CAST(count(*) FILTER (WHERE NOT passed AND severity = 'critical') AS INTEGER) AS critical_failed,
+       CAST(count(*) FILTER (WHERE NOT passed AND severity = 'warning') AS INTEGER) AS warning_failed
+FROM checks"""
+DQ_GATE = f"""
+SELECT 'warn' AS mode, critical_failed, warning_failed, true AS proceed FROM ({DQ_SUMMARY}) s"""
+
 # Report name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "sku_bridge": SKU_BRIDGE,
@@ -607,4 +717,20 @@ REFERENCE_SQL: dict[str, str] = {
     "grid_month_completeness": GRID_MONTH_COMPLETENESS,
     "grid_profile": GRID_PROFILE,
     "plan_vs_budget": PLAN_VS_BUDGET,
+    "monthly_accuracy_report": MONTHLY_ACCURACY_REPORT,
+    "rolling_trend_report": TREND_LONG,
+    "fact_backfill": ACCURACY_FACT,
+    "actuals_stream_fact": ACCURACY_FACT,
+    "actuals_upsert": CURRENT_ACTUALS,
+    "dim_product_sync": SYNC_APPLY,
+    "catalog_load": CATALOG_LOAD,
+    "model_output_load": MODEL_OUTPUT_LOAD,
+    "plan_snapshot_load": PLAN_SNAPSHOT_LOAD,
+    "stream_source_quality": STREAM_SOURCE_QUALITY,
+    "stream_skipped_plan_rows": STREAM_SKIPPED_PLAN_ROWS,
+    "family_winner_counts": FAMILY_WINNER_COUNTS,
+    "winner_history": WINNER_HISTORY,
+    "dq_monthly": DQ_MONTHLY,
+    "dq_summary": DQ_SUMMARY,
+    "dq_gate": DQ_GATE,
 }
