@@ -37,15 +37,14 @@ def run_fact_backfill(
     fact_path = tables.sub(root, "fact")
     for i in range(0, len(todo), months_per_commit):
         chunk = todo[i:i + months_per_commit]
-        tables.write_partitions(accuracy_fact(inputs, chunk, rules), fact_path, ["month"])
-        if tables.exists(spark, fact_path):
-            fact = tables.read_months(spark, fact_path, "month", chunk, FACT_COLUMNS)
-            for name, dash in score.all_dashboards(fact, rules).items():
-                tables.write_partitions(dash, tables.sub(root, f"{name}_dashboard"), ["month"])
-            tables.write_partitions(rank.totals_ranked(score.totals_dashboard(fact, rules), rules),
-                                    tables.sub(root, "totals_ranked"), ["month"])
+        fact = tables.write_and_read(accuracy_fact(inputs, chunk, rules), fact_path, "month", chunk)
+        for name, dash in score.all_dashboards(fact, rules).items():
+            tables.write_partitions(dash, tables.sub(root, f"{name}_dashboard"), ["month"])
+        tables.write_partitions(rank.totals_ranked(score.totals_dashboard(fact, rules), rules),
+                                tables.sub(root, "totals_ranked"), ["month"])
         tables.append(spark.createDataFrame([(m,) for m in chunk], "month date")
                       .withColumn("committed_at", F.current_timestamp()), tables.sub(root, "committed_months"))
+    schema = accuracy_fact(inputs, [], rules).schema
     if not tables.exists(spark, fact_path):
-        return spark.createDataFrame([], accuracy_fact(inputs, [], rules).schema)
-    return tables.read_months(spark, fact_path, "month", months, FACT_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return tables.read_months(spark, fact_path, "month", months, FACT_COLUMNS, schema)

@@ -34,9 +34,7 @@ def run_source_comparison(
     ).withColumn("report_month", F.lit(r))
     diff_path = tables.sub(root, "dashboard_diffs")
     tables.write_partitions(diff, diff_path, ["report_month", "dashboard"])
-    written = tables.read_months(spark, diff_path, "report_month", [r], diff.columns)
+    written = tables.read_months(spark, diff_path, "report_month", [r], diff.columns, diff.schema)
     summary = reconcile.diff_summary(written)
-    tables.write_partitions(summary.withColumn("report_month", F.lit(r)), tables.sub(root, "summary"),
-                            ["report_month"])
-    return tables.read_months(spark, tables.sub(root, "summary"), "report_month", [r],
-                              ["dashboard", "rows_both", "rows_left_only", "rows_right_only", "rows_changed"])
+    return tables.write_and_read(summary.withColumn("report_month", F.lit(r)), tables.sub(root, "summary"),
+                                 "report_month", [r]).drop("report_month")

@@ -62,9 +62,8 @@ def run_monthly_report(
     r = parse_month(report_month)
     # 1. Checks, logged as JSON before any decision.
     checks_path = tables.sub(out, "dq_checks")
-    tables.write_partitions(quality.dq_monthly(inputs, r, rules).withColumn("report_month", F.lit(r)).coalesce(1),
-                            checks_path, ["report_month"])
-    checks = tables.read_months(spark, checks_path, "report_month", [r], quality.CHECK_COLUMNS)
+    checks = tables.write_and_read(quality.dq_monthly(inputs, r, rules).withColumn("report_month", F.lit(r))
+                                   .coalesce(1), checks_path, "report_month", [r]).select(*quality.CHECK_COLUMNS)
     summary = quality.dq_summary(checks, "monthly", r)
     write_check_log(checks, summary, tables.sub(out, "dq_log"), "report_month", r)
     # 2. Gate before any report output.
@@ -73,8 +72,7 @@ def run_monthly_report(
     # 3. Conform; write the fact and read it back for the dashboards.
     c = conform(inputs, [r], rules)
     fact_path = tables.sub(out, "fact")
-    tables.write_partitions(c.fact, fact_path, ["month"])
-    fact = tables.read_months(spark, fact_path, "month", [r], FACT_COLUMNS)
+    fact = tables.write_and_read(c.fact, fact_path, "month", [r]).select(*FACT_COLUMNS)
     for name, df, order in (("skipped_rows", c.skipped, ["bu", "product"]), ("mapped_detail", c.detail, []),
                             ("plan_rollup", c.plan_rollup, []), ("actuals_rollup", c.actuals_rollup, []),
                             ("model_preference", c.model_preference, [])):
@@ -84,8 +82,7 @@ def run_monthly_report(
     # 4. Dashboards and their ranked forms.
     for name, dash in score.all_dashboards(fact, rules).items():
         dash_path = tables.sub(out, f"{name}_dashboard")
-        tables.write_partitions(dash, dash_path, ["month"])
-        written = tables.read_months(spark, dash_path, "month", [r], dash.columns)
+        written = tables.write_and_read(dash, dash_path, "month", [r])
         ranked_name, ranker = RANKERS[name]
         tables.write_partitions(ranker(written, rules), tables.sub(out, ranked_name), ["month"])
     tables.write_partitions(summary, tables.sub(out, "dq_summary"), ["report_month"])

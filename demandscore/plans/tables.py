@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,10 +44,25 @@ def read(spark: SparkSession, path: str, columns: Sequence[str] | None = None, f
     return df.select(*columns) if columns else df
 
 
-def read_months(spark: SparkSession, path: str, column: str, months: Iterable, columns: Sequence[str]) -> DataFrame:
-    """Read the listed partitions of a month-partitioned table (partition pruning)."""
+def read_months(spark: SparkSession, path: str, column: str, months: Iterable, columns: Sequence[str],
+                schema: StructType | None = None) -> DataFrame:
+    """Read the listed partitions of a month-partitioned table (partition pruning).
+
+    With ``schema`` (the written frame's schema, partition column included) an empty table
+    reads as an empty frame instead of failing schema inference.
+    """
     months = list(months)
-    return read(spark, path).where(F.col(column).isin(months)).select(*columns)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(F.col(column).isin(months)).select(*columns)
+
+
+def write_and_read(df: DataFrame, path: str, column: str, months: Iterable) -> DataFrame:
+    """Replace the partitions of ``df`` and read the listed ones back from storage.
+
+    Reading back cuts the lineage: later steps start from the stored table.
+    """
+    write_partitions(df, path, [column])
+    return read_months(df.sparkSession, path, column, months, df.columns, df.schema)
 
 
 def sub(path: str, name: str) -> str:

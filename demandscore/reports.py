@@ -465,3 +465,16 @@ def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     from demandscore.operators.forecast import demand_forecast
 
     return demand_forecast(_inputs(spark, folder, ["actuals_load"]).actuals)
+
+
+def demand_model_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals dashboard with the in-house demand model as the statistical side.
+
+    The model is trained on the folder's actuals; its recommended candidate per group, BU and
+    month replaces the model library's output, so the two statistical sources can be compared
+    against the same plan.
+    """
+    from demandscore.operators.forecast import demand_forecast
+
+    i = _inputs(spark, folder)
+    return score.totals_dashboard(conform.accuracy_fact(i.with_(model=demand_forecast(i.actuals))))

@@ -277,3 +277,19 @@ def test_bu_label(spark):
     row = spark.createDataFrame([("North", "D100")], "n string, c string").select(
         bu_label(F.col("n"), F.col("c")).alias("l")).first()
     assert row.l == "North (D100)"
+
+
+def test_run_chain_stops_at_first_failure_and_resumes(spark, sf_small, scratch_dir):
+    from demandscore.plans.runbook import run_monthly_chain
+    from demandscore.sources.tables import read_inputs as read
+
+    inputs = read(spark, sf_small, reports.CORE + ["plan_grid"])
+    # A report month the loaded plan snapshot does not cover fails the critical checks.
+    month = dt.date(2030, 1, 1)
+    first = {r.stage: r.status for r in run_monthly_chain(inputs, month, scratch_dir, gate_mode="fail").collect()}
+    assert first == {"actuals_upsert": "ok", "plan_snapshot_load": "ok", "catalog_load": "ok",
+                     "monthly_accuracy_report": "failed", "rolling_trend_report": "not_run"}
+    skip = {"actuals_upsert", "plan_snapshot_load", "catalog_load"}
+    second = {r.stage: r.status for r in
+              run_monthly_chain(inputs, month, scratch_dir, skip=skip, gate_mode="warn").collect()}
+    assert second["actuals_upsert"] == "skipped" and second["monthly_accuracy_report"] == "ok"
