@@ -64,7 +64,8 @@ def run_actuals_stream_fact(
         rows = clean_frame(batch)
         months = [r["m"] for r in rows.where(F.col("month").isNotNull())
                   .select(first_of_month("month").alias("m")).distinct().collect()]
-        loads.upsert_actuals(rows, actuals_root)
+        # One delivery batch may arrive over several micro-batches: merge every row.
+        loads.upsert_actuals(rows, actuals_root, skip_applied=False)
         if months:
             fact = accuracy_fact(current_inputs(), months, rules).checkpoint()
             tables.write_partitions(fact, fact_path, ["month"])

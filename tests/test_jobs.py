@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandscore import reports, schemas
@@ -293,3 +294,32 @@ def test_run_chain_stops_at_first_failure_and_resumes(spark, sf_small, scratch_d
     second = {r.stage: r.status for r in
               run_monthly_chain(inputs, month, scratch_dir, skip=skip, gate_mode="warn").collect()}
     assert second["actuals_upsert"] == "skipped" and second["monthly_accuracy_report"] == "ok"
+
+
+def _write_in_arrival_order(spark, df, order_col, parts, folder):
+    """Split a table into ``parts`` files by ``order_col`` quantiles, written oldest first."""
+    import time
+
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    for p in range(1, parts + 1):
+        ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    return folder
+
+
+def test_streams_over_several_micro_batches_equal_batch(spark, sf_small, scratch_dir):
+    from demandscore.streaming.jobs import run_actuals_stream_fact, run_stream_source_quality
+
+    i = read_inputs(spark, sf_small, reports.CORE)
+    landing = _write_in_arrival_order(spark, i.actuals, "load_dtm", 4, os.path.join(scratch_dir, "actuals_in"))
+    static = i.with_(actuals=None)
+    streamed = run_actuals_stream_fact(spark, landing, static, os.path.join(scratch_dir, "fact_job"),
+                                       max_files_per_trigger=1)
+    assert tables.read(spark, os.path.join(scratch_dir, "fact_job", "fact_batches")).count() == 4
+    assert mismatches(streamed.collect(), conform.accuracy_fact(i).collect()) == []
+
+    plan_in = _write_in_arrival_order(spark, i.plan, "month", 3, os.path.join(scratch_dir, "plan_in"))
+    quality_rows = run_stream_source_quality(spark, plan_in, os.path.join(scratch_dir, "quality_job")).collect()
+    single = run_stream_source_quality(spark, _stream_folder(sf_small, "plan_forecast"),
+                                       os.path.join(scratch_dir, "quality_single")).collect()
+    assert sorted(map(tuple, quality_rows), key=str) == sorted(map(tuple, single), key=str)
