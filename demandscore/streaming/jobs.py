@@ -23,10 +23,11 @@ from demandscore.schemas import FACT_COLUMNS
 from demandscore.sources.tables import Inputs, clean_frame
 
 
-def _committed(spark: SparkSession, path: str) -> set[int]:
+def _is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether a micro-batch was already merged (a replay after a restart)."""
     if not tables.exists(spark, path):
-        return set()
-    return {r["batch_id"] for r in tables.read(spark, path, ["batch_id"]).collect()}
+        return False
+    return tables.read(spark, path, ["batch_id"]).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def _record_batch(spark: SparkSession, path: str, batch_id: int) -> None:
@@ -59,7 +60,7 @@ def run_actuals_stream_fact(
         tables.write_partitions(accuracy_fact(current_inputs(), None, rules), fact_path, ["month"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(spark, commits):
+        if _is_committed(spark, commits, batch_id):
             return
         rows = clean_frame(batch)
         months = [r["m"] for r in rows.where(F.col("month").isNotNull())
@@ -101,7 +102,7 @@ def run_stream_source_quality(
     keys_path, commits = tables.sub(root, "key_counts"), tables.sub(root, "quality_batches")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed(spark, commits):
+        if _is_committed(spark, commits, batch_id):
             return
         fd = F.col("forecast_dollars")
         counted = batch.groupBy(*QUALITY_KEY).agg(
