@@ -516,7 +516,7 @@ contract AS (
          count(*) FILTER (WHERE row_num >= 6 AND m IS NOT NULL) AS month_rows,
          CAST(count(DISTINCT m) FILTER (WHERE row_num >= 6) AS INTEGER) AS month_numbers
   FROM gm GROUP BY source_file),
-verdict AS (
+file_check AS (
   SELECT *, CASE WHEN data_lines = 0 THEN 'too few rows' WHEN coalesce(max_fields, 0) < 11 THEN 'too few columns'
                  WHEN month_rows = 0 THEN 'no month rows' WHEN month_numbers <> 12 THEN 'incomplete months' END AS reason
   FROM contract),
@@ -533,12 +533,12 @@ parsed AS (
            AS budget_quantity,
          CASE WHEN regexp_matches(f11, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN CAST(f11 AS DOUBLE) END
            AS forecast_quantity
-  FROM gm g JOIN verdict v ON v.source_file = g.source_file AND v.reason IS NULL
+  FROM gm g JOIN file_check v ON v.source_file = g.source_file AND v.reason IS NULL
   WHERE g.row_num >= 6 AND g.m IS NOT NULL)"""
 
 GRID_CONTRACT = _with(GRID) + """
 SELECT source_file, lines, data_lines, max_fields, month_rows, month_numbers, reason IS NULL AS valid, reason
-FROM verdict"""
+FROM file_check"""
 
 GRID_INGEST = _with(GRID) + "\nSELECT * FROM parsed"
 

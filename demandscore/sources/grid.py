@@ -4,7 +4,7 @@ A grid file's first five lines are titles and headers; data lines hold, by posit
 fiscal year, BU, location, geography, product, period, budget dollars, forecast dollars, a
 spacer, budget quantity and forecast quantity.  Files are checked against the grid contract
 as a whole (one aggregate per file), and failing files are rejected whole with a semi-join
-against the per-file verdicts, so no file is ever gathered into one task.
+against the per-file outcomes, so no file is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def _with_fields(plan_grid: DataFrame) -> DataFrame:
 
 
 def grid_contract(plan_grid: DataFrame) -> DataFrame:
-    """Per file: line counts, widest data line, month rows and the contract verdict."""
+    """Per file: line counts, widest data line, month rows and whether the file meets the contract."""
     data = F.col("row_num") >= FIRST_DATA_LINE
     period = F.upper(_field(6))
     month_no = _month_number(period)

@@ -193,8 +193,8 @@ def test_grid_rows_parse_by_position(spark):
 
     lines = frame(spark, [("g.csv", i + 1, line) for i, line in enumerate(GRID_LINES)], schemas.PLAN_GRID)
     lines = lines.unionByName(frame(spark, [("short.csv", 6, "FY26,D100,Loc1")], schemas.PLAN_GRID))
-    verdict = {r.source_file: r.reason for r in grid.grid_contract(lines).collect()}
-    assert verdict == {"g.csv": None, "short.csv": "too few columns"}
+    outcome = {r.source_file: r.reason for r in grid.grid_contract(lines).collect()}
+    assert outcome == {"g.csv": None, "short.csv": "too few columns"}
     rows = {r.row_num: r for r in grid.grid_ingest(lines).collect()}
     assert rows[6].month == dt.date(2026, 1, 1) and rows[6].bu == "D100"
     assert rows[6].forecast_dollars == 1000.0 and rows[6].forecast_quantity == 60.0
