@@ -17,7 +17,7 @@ from demandscore.operators.conform import conform
 from demandscore.plans import tables
 from demandscore.rules import DEFAULT_RULES, Rules
 from demandscore.schemas import FACT_COLUMNS
-from demandscore.sources.tables import Inputs
+from demandscore.sources.tables import Inputs, month_slice, release
 
 RANKERS = {
     "totals": ("totals_ranked", lambda d, rules: rank.totals_ranked(d, rules)),
@@ -58,8 +58,17 @@ def run_monthly_report(
     inputs: Inputs, report_month: MonthLike, out: str, gate_mode: str = "warn", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Run the monthly report for one month into ``out`` and return the month's fact."""
-    spark = inputs.plan.sparkSession
     r = parse_month(report_month)
+    # Checks and conformance read the same month: scan each input once.
+    sliced = month_slice(inputs, [r])
+    try:
+        return _run(sliced, r, out, gate_mode, rules)
+    finally:
+        release(sliced)
+
+
+def _run(inputs: Inputs, r, out: str, gate_mode: str, rules: Rules) -> DataFrame:
+    spark = inputs.plan.sparkSession
     # 1. Checks, logged as JSON before any decision.
     checks_path = tables.sub(out, "dq_checks")
     checks = tables.write_and_read(quality.dq_monthly(inputs, r, rules).withColumn("report_month", F.lit(r))
