@@ -114,3 +114,26 @@ def test_totals_dashboard_values(spark):
     assert rows[("dollars", "D200", "accuracy_ratio")] == (None, 0.4)
     assert rows[("quantity", "ALL", "wape")] == pytest.approx((22 / 130, 50 / 130))
     assert rows[("dollars", "D200", "wape")] == (1.0, 1.5)
+
+
+def test_salted_join_spreads_the_umbrella_key_and_keeps_results(spark, data_root):
+    import os
+
+    from demandscore import reports
+    from demandscore.reports_sql import MAPPED_PLAN_DETAIL, SKIPPED_PLAN_ROWS
+    from tests.compare import duckdb_rows, mismatches
+
+    folder = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        detail = reports.mapped_plan_detail(spark, folder)
+        assert mismatches(detail.collect(), duckdb_rows(folder, MAPPED_PLAN_DETAIL)[1]) == []
+        skipped = reports.skipped_plan_rows(spark, folder)
+        assert mismatches(skipped.collect(), duckdb_rows(folder, SKIPPED_PLAN_ROWS)[1]) == []
+        umbrella = detail.where(F.upper(F.trim("product")) == "TOTAL CASEWORK").select(
+            F.spark_partition_id().alias("p")).distinct().count()
+        assert umbrella > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
