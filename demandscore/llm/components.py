@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(least.union(down).distinct().toDF("hi", "lo"), "links")
     nodes = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return nodes.union(links.select("lo", "lo").distinct()).distinct()
+
+
+def joined_within(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of a few links (a, b) held in one task, and the smallest node that each is joined to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    i, j = ends[: len(a)], ends[len(a) :]
+    least = np.arange(len(nodes))
+    while True:
+        new = least.copy()
+        np.minimum.at(new, i, least[j])
+        np.minimum.at(new, j, least[i])
+        new = new[new]
+        if (new == least).all():
+            return nodes, nodes[least]
+        least = new

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandscore.llm.components import connected_components
+from demandscore.llm.components import connected_components, joined_within
 from demandscore.llm.shared import small_side, stored
 
 BLOCKS = 4
@@ -40,21 +40,6 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt((values * values).sum(1, keepdims=True))
 
 
-def _groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes of the links (a, b), and the smallest node that each is joined to."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    i, j = ends[: len(a)], ends[len(a) :]
-    least = np.arange(len(nodes))
-    while True:
-        new = least.copy()
-        np.minimum.at(new, i, least[j])
-        np.minimum.at(new, j, least[i])
-        new = new[new]
-        if (new == least).all():
-            return nodes, nodes[least]
-        least = new
-
-
 def embedding_join(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link vectors of ``vectors(vec_id, embedding)`` whose cosine is ``cosine`` (above 0) or more.
 
@@ -129,7 +114,7 @@ def embedding_join(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         if len(i):
             nodes, at = np.unique(np.concatenate([a[0][i], b[0][j]]), return_inverse=True)
             links = np.bincount(at, weights=np.concatenate([b[2][j], a[2][i]])).astype(np.int64)
-            members, least = _groups(a[1][i], b[1][j])
+            members, least = joined_within(a[1][i], b[1][j])
             yield pa.record_batch([pa.array(nodes), pa.array(links), *(pa.nulls(len(nodes), pa.int64()) for _ in range(2))], ["node", "links", "a", "b"])
             yield pa.record_batch([*(pa.nulls(len(members), pa.int64()) for _ in range(2)), pa.array(members), pa.array(least)], ["node", "links", "a", "b"])
 

@@ -9,10 +9,11 @@ differently:
 * a large set scans the inverted lists of its prefix shingles.
 
 Subsets are far more selective but their number grows with the square of the prefix; the boundary is
-the size with the least total cost.  Every pair that meets is compared in full.  Lists longer than
-``LONG_LIST`` (copies of one page by the thousand) are not expanded into pairs: each member is first
-compared with the list's first and last member, and only members that stay apart are then compared
-with the rest, in blocks.  No pair that could still join two groups is left out.
+the size with the least total cost.  Sets that meet often enough are compared in full.  Lists longer than
+``LONG_LIST`` (copies of one page by the thousand) are not expanded into pairs: their members only join
+one family of documents that may be similar.  A large family is first compared with its first document,
+and only what stays apart is then compared with the rest, in blocks.  No pair that could still join two
+groups is left out.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from demandscore.llm.components import connected_components
+from demandscore.llm.components import connected_components, joined_within
 from demandscore.llm.hashing import Words, mix, slices, words_of
 from demandscore.llm.shared import small_side, stored
 
-LONG_LIST = 64
+LONG_LIST = 256
 BLOCK_SETS = 128
 #: Shingles found this often in one batch are counted; at most ``MAX_FREQUENT`` of them get a place of their own in the order.
-OFTEN, MAX_FREQUENT = 4, 1 << 20
+OFTEN, MAX_FREQUENT = 2, 1 << 20
 #: Sizes up to this are considered for the boundary between small and large sets.
 MAX_SMALL = 64
 
@@ -156,50 +157,36 @@ def _join_keys(owner, hashes, size, first, frequent, percent, limit) -> tuple[np
     return out_keys[np.argsort(out_owner, kind="stable")], np.r_[0, np.cumsum(np.bincount(out_owner, minlength=len(size)))]
 
 
-def _similar(percent: int) -> str:
-    return f"100 * common >= {percent} * (a_size + b_size - common)"
+def _promising(brief: DataFrame, long: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Pairs that meet on ``brief`` lists and may still be similar, by size and by how often they meet.
 
-
-def _shingles_of(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """The whole shingle sets of the documents in ``ids``."""
+    All that two sets share beyond their prefixes is at most what the larger rest holds, so large sets must
+    meet on many lists.  Lists left to ``long`` may each have been one more meeting.
+    """
+    one = brief.select("key", "doc_id", "n_shingles")
+    met = one.toDF("key", "a", "a_size").join(one.toDF("key", "b", "b_size"), "key").where("a < b")
+    met = met.where(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)").groupBy("a", "b", "a_size", "b_size").count()
+    more = small_side(stored(long.groupBy("doc_id").agg(F.count("*").alias("more")), "long-lists"))
+    for end in "ab":
+        met = met.join(more.toDF(end, f"{end}_more"), end, "left")
+    most = f"count + least(coalesce(a_more, 0), coalesce(b_more, 0)) + ceil({percent} * greatest(a_size, b_size) / 100) - 1"
+    return met.where(f"least(a_size, b_size) <= {limit} or {100 + percent} * ({most}) >= {percent} * (a_size + b_size)").select("a", "b")
+
+
+def _linked_in_blocks(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between documents of one ``family``, enough to join what belongs together.
+
+    ``members(family, doc_id, component, left)``: documents marked ``left`` are compared with all of their
+    family that are of another component, a block of whole shingle sets with a block.  All of a family
+    that fits one block must be marked.  A comparison returns no more links than it has documents.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 owner, hashes = shingle_sets(words_of(part["text"], fold_case=True), n)
                 ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(part)))].astype(np.int32)
-                yield pa.record_batch([part["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
-
-    wanted = docs.select("doc_id", "text").join(small_side(ids), "doc_id", "left_semi")
-    return stored(wanted.mapInArrow(sets, "doc_id long, shingles array<long>").distinct(), "shingles")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
-    a_size, b_size = F.size("a_set"), F.size("b_set")
-    fits = (100 * a_size >= percent * b_size) & (100 * b_size >= percent * a_size)
-    both = pairs.join(a, "a").join(b, "b").where(fits)
-    common = F.size(F.array_intersect("a_set", "b_set")).alias("common")
-    return both.select("a", "b", common, a_size.alias("a_size"), b_size.alias("b_size")).where(_similar(percent)).select("a", "b").distinct()
-
-
-def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the documents of each ``family`` that are not yet in one ``component``.
-
-    A family's documents outside its largest component are compared with all of the family, a block
-    of sets against a block of sets.  Each comparison returns links enough to join what belongs
-    together, never more than it has documents.
-    """
-    size = members.groupBy("family", "component").count()
-    main = size.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-    rows = members.join(main, "family").join(sets, "doc_id")
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK_SETS)).alias("block")
-    rows = rows.select("family", block, (F.col("component") != F.col("main")).alias("apart"), F.struct("doc_id", "component", "shingles").alias("one"))
-    blocks = stored(rows.groupBy("family", "block", "apart").agg(F.collect_list("one").alias("sets")), "blocks")
-    left = blocks.where("apart").select("family", F.col("block").alias("a_block"), F.col("sets").alias("a"))
-    right = blocks.select("family", F.col("block").alias("b_block"), F.col("apart").alias("b_apart"), F.col("sets").alias("b"))
-    both = left.join(right, "family").where("not b_apart or a_block <= b_block").select("a", "b")
+                yield pa.record_batch([*(part[c] for c in place), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))], [*place, "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,10 +195,9 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
 
     def unpacked(block: pa.StructArray) -> tuple[np.ndarray, ...]:
         lists = block.field("shingles")
-        size = np.asarray(pc.list_value_length(lists), dtype=np.int64)
-        return np.asarray(block.field("doc_id")), np.asarray(block.field("component")), size, np.asarray(lists.flatten())
+        return np.asarray(block.field("doc_id")), np.asarray(block.field("component")), np.asarray(lists.value_lengths(), dtype=np.int64), np.asarray(lists.flatten())
 
-    def pair_of_blocks(a, b) -> pa.RecordBatch:
+    def pair_of_blocks(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> pa.RecordBatch:
         common = np.zeros((len(a[0]), len(b[0])), dtype=np.int64)
         order = np.argsort(b[3])
         b_sorted, b_owner = b[3][order], np.repeat(np.arange(len(b[0])), b[2])[order]
@@ -223,11 +209,21 @@ def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> Data
             common[i] = np.bincount(b_owner[at], minlength=len(b[0]))
         linked = (100 * common >= percent * (a[2][:, None] + b[2][None, :] - common)) & (a[1][:, None] != b[1][None, :])
         i, j = np.nonzero(linked)
-        # One link for each pair of components is enough.
-        _, one = np.unique(np.stack([a[1][i], b[1][j]]), axis=1, return_index=True)
-        return pa.record_batch([pa.array(a[0][i[one]]), pa.array(b[0][j[one]])], ["a", "b"])
-
-    return stored(both.mapInArrow(compare, "a long, b long"), "block-links")
+        return pa.record_batch([pa.array(x) for x in joined_within(a[0][i], b[0][j])], ["a", "b"])
+
+    place = ["doc_id", "family", "component", "left", "block", "blocks"]
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    members = small_side(stored(members.select(place), "members"))
+    found = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(sets, "doc_id long, family long, component long, left boolean, block long, blocks long, shingles array<long>")
+    packed = stored(found.groupBy("family", "blocks", "block", "left").agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("sets")), "blocks")
+    # A family of one block, all of it marked, meets itself; others meet block by block.
+    several = packed.where("blocks > 1")
+    alone = packed.where("blocks = 1").select(F.col("sets").alias("a"), F.col("sets").alias("b"))
+    left = several.where("left").select("family", F.col("block").alias("a_block"), F.col("sets").alias("a"))
+    right = several.select("family", F.col("block").alias("b_block"), F.col("left").alias("b_left"), F.col("sets").alias("b"))
+    both = left.join(right, "family").where("not b_left or a_block <= b_block").select("a", "b")
+    return stored(alone.union(both).mapInArrow(compare, "a long, b long"), "links")
 
 
 def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -245,35 +241,41 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     brief = docs.where(F.length("text") < 40 * MAX_SMALL).select(F.greatest(F.lit(1), words - (n - 1)).alias("size")).where(f"size <= {2 * MAX_SMALL}")
     sizes = {r["size"]: r["count"] for r in brief.groupBy("size").count().collect()}
-    signed = stored(_signatures(docs, n, percent, frequent, _boundary(sizes, percent, frequent[2])), "signatures")
+    limit = _boundary(sizes, percent, frequent[2])
+    signed = stored(_signatures(docs, n, percent, frequent, limit), "signatures")
 
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     heads = sets.groupBy("sign_a", "sign_b").agg(F.min("doc_id").alias("head"))
     headed = sets.join(heads, ["sign_a", "sign_b"])
     copies = headed.where("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
-    keyed = headed.where("doc_id = head").select("doc_id", F.explode("keys").alias("key"))
+    keyed = headed.where("doc_id = head").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
 
     lists = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("n > 1 and low < high")
     listed = stored(keyed.join(lists, "key"), "lists")
-    brief = listed.where(f"n <= {LONG_LIST}").select("key", "doc_id")
-    pairs = brief.toDF("key", "a").join(brief.toDF("key", "b"), "key").where("a < b").select("a", "b")
     long = listed.where(f"n > {LONG_LIST}")
-    ends = [long.where(f"doc_id != {end}").select(F.least("doc_id", end).alias("a"), F.greatest("doc_id", end).alias("b")) for end in ("low", "high")]
-    pairs = stored(pairs.distinct().union(ends[0].union(ends[1])).distinct(), "pairs")
-
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(long.select("doc_id")).distinct()
-    shingles = _shingles_of(docs, stored(ids, "ids"), n)
-    links = stored(copies.union(_verified(pairs, shingles, percent)), "links")
+    pairs = _promising(listed.where(f"n <= {LONG_LIST}"), long, percent, limit)
+    for end in ("low", "high"):
+        pairs = pairs.union(long.where(f"doc_id != {end}").select(F.least("doc_id", end), F.greatest("doc_id", end)))
+    pairs = stored(pairs.distinct(), "pairs")
+
+    # All links lie within families of documents that met, directly or through others.
+    families = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    sized = stored(families.join(families.groupBy("family").count(), "family"), "families")
+    itself = F.col("doc_id").alias("component")
+    small = sized.where(f"count <= {BLOCK_SETS}").select("family", "doc_id", itself, F.lit(True).alias("left"))
+    links = copies.union(_linked_in_blocks(docs, small, n, percent))
+    large = sized.where(f"count > {BLOCK_SETS}")
+    if not large.isEmpty():
+        # Most of a large family is often like its first document; only what isn't in the largest group is compared with all.
+        first = large.select("family", "doc_id", itself, (F.col("doc_id") == F.col("family")).alias("left"))
+        near = _linked_in_blocks(docs, first, n, percent)
+        groups = connected_components(near)
+        grouped = large.join(groups, large["doc_id"] == groups["node"], "left").select("family", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        size = grouped.groupBy("family", "component").count()
+        main = size.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+        rest = grouped.join(main, "family").select("family", "doc_id", "component", (F.col("component") != F.col("main")).alias("left"))
+        links = links.union(near).union(_linked_in_blocks(docs, rest, n, percent))
     groups = connected_components(links)
-
-    grouped = long.join(groups, long["doc_id"] == groups["node"], "left").select("key", "low", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("c_low"), F.max("component").alias("c_high")).where("c_low < c_high").select("key")
-    grouped = stored(grouped.join(mixed, "key"), "mixed")
-    if not grouped.isEmpty():
-        families = connected_components(grouped.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
-        members = grouped.select("doc_id", "component").distinct().join(families.withColumnRenamed("node", "doc_id").withColumnRenamed("component", "family"), "doc_id")
-        links = links.union(_linked_in_blocks(members, shingles, percent))
-        groups = connected_components(links)
     found = signed.select("doc_id", "n_shingles").join(small_side(groups).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
