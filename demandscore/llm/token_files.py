@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from demandscore.llm.hashing import slices
 from demandscore.llm.shared import small_side
 
 BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 19
@@ -39,16 +40,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def __call__(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit integers."""
-        words = text.split()
-        new = list(set(words) - self.known.keys())
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as little-endian 32-bit integers."""
+        split = [text.split() for text in texts]
+        new = list(set().union(*split) - self.known.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > CACHED_WORDS:  # common words came first and stay
+            for word in new:
+                del self.known[word]
+        return out
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -79,13 +81,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         encoder, end, shard = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         held, doc_ids, size, chunk = [], [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary())):
-                held.append(encoder(text.as_py() or b"") + end)
-                doc_ids.append(doc_id)
-                size += len(held[-1]) // 4
-                if size >= CHUNK_IDS:
-                    yield row(shard, chunk, doc_ids, held)
-                    held, doc_ids, size, chunk = [], [], 0, chunk + 1
+            for part in slices(batch):
+                texts = part["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder(texts)):
+                    held.append(ids + end)
+                    doc_ids.append(doc_id)
+                    size += len(held[-1]) // 4
+                    if size >= CHUNK_IDS:
+                        yield row(shard, chunk, doc_ids, held)
+                        held, doc_ids, size, chunk = [], [], 0, chunk + 1
         if held:
             yield row(shard, chunk, doc_ids, held)
 
