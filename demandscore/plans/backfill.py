@@ -39,9 +39,9 @@ def run_fact_backfill(
         chunk = todo[i:i + months_per_commit]
         fact = tables.write_and_read(accuracy_fact(inputs, chunk, rules), fact_path, "month", chunk)
         for name, dash in score.all_dashboards(fact, rules).items():
-            tables.write_partitions(dash, tables.sub(root, f"{name}_dashboard"), ["month"])
+            tables.write_partitions(dash, tables.sub(root, f"{name}_dashboard"), ["month"], values=chunk)
         tables.write_partitions(rank.totals_ranked(score.totals_dashboard(fact, rules), rules),
-                                tables.sub(root, "totals_ranked"), ["month"])
+                                tables.sub(root, "totals_ranked"), ["month"], values=chunk)
         tables.append(spark.createDataFrame([(m,) for m in chunk], "month date")
                       .withColumn("committed_at", F.current_timestamp()), tables.sub(root, "committed_months"))
     schema = accuracy_fact(inputs, [], rules).schema

@@ -87,12 +87,13 @@ def _run(inputs: Inputs, r, out: str, gate_mode: str, rules: Rules) -> DataFrame
                             ("model_preference", c.model_preference, [])):
         rows = df.where(F.trunc("month", "MM") == F.lit(r)).withColumn("month", F.lit(r))
         # Exported files keep the presentation order within each month.
-        tables.write_partitions(rows.sortWithinPartitions(*order) if order else rows, tables.sub(out, name), ["month"])
+        tables.write_partitions(rows.sortWithinPartitions(*order) if order else rows, tables.sub(out, name), ["month"],
+                                values=[r])
     # 4. Dashboards and their ranked forms.
     for name, dash in score.all_dashboards(fact, rules).items():
         dash_path = tables.sub(out, f"{name}_dashboard")
         written = tables.write_and_read(dash, dash_path, "month", [r])
         ranked_name, ranker = RANKERS[name]
-        tables.write_partitions(ranker(written, rules), tables.sub(out, ranked_name), ["month"])
+        tables.write_partitions(ranker(written, rules), tables.sub(out, ranked_name), ["month"], values=[r])
     tables.write_partitions(summary, tables.sub(out, "dq_summary"), ["report_month"])
     return fact

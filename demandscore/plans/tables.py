@@ -11,21 +11,33 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, on any Hadoop-compatible file system."""
+    """Whether a table was written, on any Hadoop-compatible file system.
+
+    A first write that was stopped leaves only working files, whose names begin with a dot or underscore.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return fs.exists(hpath) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(hpath))
+
 
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",
+                     values: Iterable = ()) -> None:
+    """Replace the partitions present in ``df``, and those of ``values`` that have no rows left in it.
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``."""
+    ``values`` are values of the only partition column.  Without them a partition that became empty
+    would keep the rows of an earlier run.
+    """
+    spark, values, rows = df.sparkSession, list(values), Observation()
+    if values:
+        column = F.col(partition_cols[0])
+        df = df.observe(rows, *[F.count_if(column == F.lit(v)).alias(f"n{i}") for i, v in enumerate(values)])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -33,6 +45,10 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fm
         .format(fmt)
         .save(path)
     )
+    for i, v in enumerate(values):
+        part = sub(path, f"{partition_cols[0]}={v}")
+        if not rows.get[f"n{i}"] and exists(spark, part):
+            spark.createDataFrame([], df.drop(partition_cols[0]).schema).write.mode("overwrite").format(fmt).save(part)
 
 
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -61,7 +77,8 @@ def write_and_read(df: DataFrame, path: str, column: str, months: Iterable) -> D
 
     Reading back cuts the lineage: later steps start from the stored table.
     """
-    write_partitions(df, path, [column])
+    months = list(months)
+    write_partitions(df, path, [column], values=months)
     return read_months(df.sparkSession, path, column, months, df.columns, df.schema)
 
 

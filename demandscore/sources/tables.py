@@ -27,10 +27,10 @@ def clean_frame(df: DataFrame) -> DataFrame:
 
 
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast a DataFrame to a declared schema (missing columns become NULL)."""
+    """Select and cast a DataFrame to a declared schema; missing columns and unreadable values become NULL."""
     present = set(df.columns)
     cols = [
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name)
         for f in schema.fields
     ]
     return clean_frame(df.select(*cols))
