@@ -16,7 +16,7 @@ than one series' months.  The output has the model library's shape and feeds the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandscore.operators.conform import actuals_rollup
@@ -32,6 +32,10 @@ def _series(actuals_load: DataFrame, rules: Rules) -> DataFrame:
     return rolled.withColumn("idx", F.year("month") * 12 + F.month("month") - 1)
 
 
+def _not_negative(forecast: Column) -> Column:
+    return F.when(forecast < 0, F.lit(0.0)).otherwise(forecast)
+
+
 def demand_forecast(actuals_load: DataFrame, horizon: int = 3, error_span: int = 12,
                     run_id: str = "DS-TREND-1", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Forecast rows (two candidates per series and month) in the model library's shape."""
@@ -44,8 +48,8 @@ def demand_forecast(actuals_load: DataFrame, horizon: int = 3, error_span: int =
     fitted = s.select(
         "product_key", "bu_key", "month", "idx", "actuals",
         # The three-month mean sits two months before t; project the trend over that gap.
-        (recent + F.lit(2.0) * slope).alias("f_trend"),
-        year_ago.alias("f_seasonal"),
+        _not_negative(recent + F.lit(2.0) * slope).alias("f_trend"),
+        _not_negative(year_ago).alias("f_seasonal"),
     )
     err = fitted.select(
         "*",
@@ -58,8 +62,9 @@ def demand_forecast(actuals_load: DataFrame, horizon: int = 3, error_span: int =
         F.avg("e_trend").over(past).alias("mae_trend"),
         F.avg("e_seasonal").over(past).alias("mae_seasonal"),
     )
-    seasonal_wins = F.col("mae_seasonal").isNotNull() & F.col("mae_trend").isNotNull() & (
-        F.col("mae_seasonal") < F.col("mae_trend"))
+    # A candidate without a forecast is never recommended while the other has one.
+    seasonal_wins = F.col("f_seasonal").isNotNull() & (
+        F.col("f_trend").isNull() | F.coalesce(F.col("mae_seasonal") < F.col("mae_trend"), F.lit(False)))
     in_history = scored.select(
         F.col("product_key").alias("product"), F.col("bu_key").alias("bu"), "month",
         F.inline(F.array(
@@ -85,7 +90,7 @@ def demand_forecast(actuals_load: DataFrame, horizon: int = 3, error_span: int =
         F.col("product_key").alias("product"), F.col("bu_key").alias("bu"),
         F.add_months(F.col("month"), F.col("h")).alias("month"),
         F.lit(TREND).alias("model_type"),
-        (F.col("lvl") + F.col("slp") * (F.col("h") + F.lit(1.0))).alias("forecast_value"),
+        _not_negative(F.col("lvl") + F.col("slp") * (F.col("h") + F.lit(1.0))).alias("forecast_value"),
         F.lit(True).alias("recommended_model"),
     ) if horizon > 0 else None
     out = in_history if ahead is None else in_history.unionByName(ahead)

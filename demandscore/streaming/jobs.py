@@ -86,7 +86,7 @@ def run_actuals_stream_fact(
 QUALITY_KEY = ["bu", "location", "geography", "product", "month"]
 KEY_COUNTS_SCHEMA = (
     "bu string, location string, geography string, product string, month date, rows bigint, "
-    "non_americas_rows bigint, nan_or_null_dollars bigint, month_part string"
+    "non_americas_rows bigint, nan_or_null_dollars bigint, batch_id bigint"
 )
 
 
@@ -95,35 +95,28 @@ def run_stream_source_quality(
 ) -> DataFrame:
     """Running per-month quality counts of a plan stream.
 
-    Each micro-batch is counted per full plan key and added to the key table for the months
-    it touches; the per-month result folds that table.  State lives in the key table, not
-    in an ever-growing streaming state store.
+    Each micro-batch is counted per full plan key and stored under its batch id, so a batch that is
+    replayed after a stop replaces its own counts.  The result adds up all batches per key, then per
+    month.  State lives in that table, not in an ever-growing streaming state store.
     """
-    keys_path, commits = tables.sub(root, "key_counts"), tables.sub(root, "quality_batches")
+    keys_path = tables.sub(root, "key_counts")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if _is_committed(spark, commits, batch_id):
-            return
+    def count(batch: DataFrame, batch_id: int) -> None:
         fd = F.col("forecast_dollars")
         counted = batch.groupBy(*QUALITY_KEY).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.upper(strip("geography")).eqNullSafe(F.lit(rules.geography))).alias("non_americas_rows"),
             F.count_if(fd.isNull() | F.isnan(fd)).alias("nan_or_null_dollars"),
-        ).withColumn("month_part", F.coalesce(F.col("month").cast("string"), F.lit("none")))
-        parts = [r["month_part"] for r in counted.select("month_part").distinct().collect()]
-        if tables.exists(spark, keys_path):
-            old = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(keys_path).where(F.col("month_part").isin(parts)).select(*counted.columns)
-            counted = old.unionByName(counted).groupBy(*QUALITY_KEY, "month_part").agg(
-                *[F.sum(c).alias(c) for c in ("rows", "non_americas_rows", "nan_or_null_dollars")]
-            )
-        tables.write_partitions(counted.checkpoint(), keys_path, ["month_part"])
-        _record_batch(spark, commits, batch_id)
+        )
+        tables.write_partitions(counted.withColumn("batch_id", F.lit(batch_id).cast("bigint")), keys_path, ["batch_id"])
 
-    query = (spark.readStream.schema(schemas.PLAN_FORECAST).parquet(plan_path).writeStream.foreachBatch(merge)
+    query = (spark.readStream.schema(schemas.PLAN_FORECAST).parquet(plan_path).writeStream.foreachBatch(count)
              .option("checkpointLocation", tables.sub(root, "_stream_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return plan_quality_by_month(spark.read.schema(KEY_COUNTS_SCHEMA).parquet(keys_path))
+    keys = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(keys_path).groupBy(*QUALITY_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "non_americas_rows", "nan_or_null_dollars")])
+    return plan_quality_by_month(keys)
 
 
 def plan_quality_by_month(key_counts: DataFrame) -> DataFrame:

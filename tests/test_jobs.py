@@ -47,7 +47,7 @@ def test_trend_without_complete_month_raises_and_writes_no_trend(spark, scratch_
     inputs = edge_inputs(spark)
     with pytest.raises(NoCompleteMonths):
         run_trend_report(inputs, dt.date(2025, 6, 1), scratch_dir, n=3)
-    assert not tables.exists(spark, os.path.join(scratch_dir, "trend_long"))
+    assert os.listdir(scratch_dir) == []
 
 
 def test_trend_gate_fires_after_writing(spark, sf_small, scratch_dir):
@@ -323,3 +323,43 @@ def test_streams_over_several_micro_batches_equal_batch(spark, sf_small, scratch
     single = run_stream_source_quality(spark, _stream_folder(sf_small, "plan_forecast"),
                                        os.path.join(scratch_dir, "quality_single")).collect()
     assert sorted(map(tuple, quality_rows), key=str) == sorted(map(tuple, single), key=str)
+
+
+def test_a_partition_that_became_empty_loses_its_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    rows = spark.createDataFrame([(1, JAN), (2, FEB)], "x int, month date")
+    tables.write_and_read(rows, path, "month", [JAN, FEB])
+    again = tables.write_and_read(rows.where(F.col("month") == FEB), path, "month", [JAN])
+    assert again.count() == 0
+    assert [tuple(r) for r in tables.read(spark, path, ["x", "month"]).collect()] == [(2, FEB)]
+
+
+def test_a_stopped_first_write_is_not_a_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    os.makedirs(os.path.join(path, "_temporary", "0"))
+    os.makedirs(os.path.join(path, ".spark-staging-made-up"))
+    assert not tables.exists(spark, path)
+    # Made-up delivery: its first batch holds only a row without a product.
+    t = dt.datetime(2026, 2, 1)
+    bad = frame(spark, [(None, "D100", JAN, 1.0, 1.0, "f", "b1", t)], schemas.ACTUALS_LOAD)
+    good = frame(spark, [("G", "D100", JAN, 2.0, 1.0, "f", "b2", t)], schemas.ACTUALS_LOAD)
+    assert loads.upsert_actuals(bad, scratch_dir).count() == 0
+    loads.upsert_actuals(bad, scratch_dir)
+    assert tables.read(spark, os.path.join(scratch_dir, "quarantine")).count() == 1
+    assert loads.upsert_actuals(good, scratch_dir).count() == 1
+
+
+def test_an_empty_load_replaces_the_latest(spark, scratch_dir):
+    catalog = frame(spark, [("G", "D1", "N", "S1", "F", "M", "quantity")], schemas.PRODUCT_CATALOG)
+    rejected = frame(spark, [(None, "D1", "N", "S1", "F", "M", "quantity")], schemas.PRODUCT_CATALOG)
+    assert loads.load_catalog(catalog, scratch_dir, "1").count() == 1
+    assert loads.load_catalog(rejected, scratch_dir, "2").count() == 0
+    assert "PartitionFilters: [isnotnull(load_id" in loads.latest_catalog(spark, scratch_dir)._jdf.queryExecution().toString()
+
+
+def test_every_forecast_month_has_one_recommendation(spark, sf_small):
+    from demandscore.operators.forecast import demand_forecast
+
+    forecasts = demand_forecast(read_inputs(spark, sf_small, ["actuals_load"]).actuals)
+    chosen = forecasts.groupBy("product", "bu", "month").agg(F.count_if("recommended_model").alias("n"), F.min("forecast_value").alias("least"))
+    assert chosen.where("n != 1 or least < 0").count() == 0
