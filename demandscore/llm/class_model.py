@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from demandscore.llm.hashing import Words, slices, words_of
 from demandscore.llm.shared import stored
 
-CORE_WORDS, FREQUENT_WORDS = 2048, 1 << 19
+CORE_WORDS, FREQUENT_WORDS = 2048, 1 << 18
 CLASSES = 40
 RARE, END = CLASSES, CLASSES + 1
 ADDED = 0.1
