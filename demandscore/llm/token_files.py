@@ -12,7 +12,10 @@ Both tables are written and committed by Spark, on any storage that it can write
 from __future__ import annotations
 
 import os
+import sys
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from demandscore.llm.hashing import slices
 from demandscore.llm.shared import small_side
 
 BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 19
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 CHUNKS = "shard long, chunk long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
@@ -39,18 +42,33 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit integers."""
+        if len(self.known) > CACHED_WORDS:  # words that come up again move on, the others go at the next turn
+            self.known, self.older = {}, self.known
         split = [text.split() for text in texts]
-        new = list(set().union(*split) - self.known.keys())
+        new = set().union(*split).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new - again)
         for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > CACHED_WORDS:  # common words came first and stay
-            for word in new:
-                del self.known[word]
-        return out
+            self.known[word] = _little_endian(found.ids)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+def _little_endian(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process; later tasks start with the words that earlier ones met."""
+    return WordEncoder(path)
 
 
 def pack(ids: np.ndarray) -> list[bytes]:
@@ -73,12 +91,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     ``tokenizer`` is the file of a tokenizer whose tokens never span white space; every executor must
     be able to read it.  ``end_id`` follows each document.  A null text is empty and leaves only the
-    end id.  Rows with equal order keys are sorted by text; a null doc_id is stored as null and
+    end id.  Rows with equal order keys are sorted by a hash of their text; a null doc_id is stored as null and
     comes first.  An empty table gives empty tables.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, shard = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
+        encoder, end, shard = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         held, doc_ids, size, chunk = [], [], 0, 0
         for batch in batches:
             for part in slices(batch):
@@ -99,8 +117,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         types = {"doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "planes": pa.list_(pa.binary())}
         return pa.record_batch([pa.array([v], types.get(k, pa.int64())) for k, v in one.items()], list(one))
 
-    keys = dict.fromkeys([*order, "text"])
-    sorted_docs = docs.select("doc_id", *[c for c in keys if c != "doc_id"]).orderBy(*keys).select("doc_id", "text")
+    # Sorting by whole texts would send samples of them to the driver.
+    sorted_docs = docs.select("doc_id", "text", *[c for c in order if c != "doc_id"]).orderBy(*order, F.xxhash64("text")).select("doc_id", "text")
     sorted_docs.mapInArrow(encode, CHUNKS).write.option("compression", "none").parquet(f"{path}/chunks")
     chunks = docs.sparkSession.read.schema(CHUNKS).parquet(f"{path}/chunks").select("shard", "chunk", "n_ids")
     before = F.sum("n").over(W.orderBy("shard")) - F.col("n")  # one row per writing task
