@@ -7,7 +7,8 @@ model type would have scored, and how both forecasts fared over the whole histor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from demandscore.functions.keys import norm, pack_key, strip
@@ -286,3 +287,66 @@ def family_winner_counts(family_ranked: DataFrame, family_wape_ranked: DataFrame
     ratio = family_ranked.select(*keys, F.lit("accuracy_ratio").alias("metric"), "winner")
     wape = family_wape_ranked.select(*keys, F.lit("wape").alias("metric"), "winner")
     return _winner_counts(ratio.unionByName(wape), keys + ["metric"])
+
+
+def error_contributors(fact: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Product groups ranked by the error they cause in each forecast, to show what to correct first.
+
+    One row per month, unit, BU, forecast side and product: its absolute error, its bias (above 0
+    when too much was forecast), its share of the group's error and the share up to its rank.
+    """
+    group = ["month", "units", "bu_code", "bu_name", "model_side"]
+    sides = F.inline(F.array(*[
+        F.struct(F.lit(side).alias("model_side"), F.col(f"{name}_abs_error").alias("error"),
+                 (F.col(f"{name}_fcast") - F.col("actuals")).alias("over"))
+        for side, name in (("stats_model", "stats"), ("marketing", "marketing"))
+    ]))
+    per_product = reportable(fact, rules).select(*group[:-1], "product", sides).groupBy(*group, "product").agg(
+        F.sum("error").alias("abs_error"), F.sum("over").alias("bias"))
+    everyone = W.partitionBy(*group)
+    ranked = everyone.orderBy(F.round("abs_error", 6).desc(), F.col("product").asc_nulls_last())
+    total = F.sum("abs_error").over(everyone)
+    shared = per_product.select(
+        *group, "product", F.row_number().over(ranked).alias("error_rank"), "abs_error",
+        F.when(F.abs("bias") < 1e-6, F.lit(0.0)).otherwise(F.col("bias")).alias("bias"),
+        safe_ratio(F.col("abs_error"), total).alias("share"))
+    so_far = everyone.orderBy("error_rank").rowsBetween(W.unboundedPreceding, W.currentRow)
+    return shared.withColumn("cumulative_share", F.sum("share").over(so_far))
+
+
+def plan_revision_drift(snapshots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How each plan snapshot's forecast moved against the snapshot before it, per month, BU and SKU.
+
+    Every summed row counts once as its own snapshot's and once as the next one's previous row, so
+    one grouping pairs the two without a join of the plan with itself.
+    """
+    # One row per load; the window sees no more than that.
+    loads = snapshots.select("snapshot_month").distinct().select(
+        "snapshot_month", *[f(F.col("snapshot_month")).over(W.orderBy("snapshot_month")).alias(name)
+                            for f, name in ((F.lag, "before"), (F.lead, "after"))])
+    key = ["month", "bu", "product"]
+    sums = snapshots.where(F.upper("geography") == rules.geography).groupBy(
+        "snapshot_month", "month", norm("bu").alias("bu"), norm("product").alias("product")
+    ).agg(F.sum("forecast_quantity").alias("quantity"), F.sum("forecast_dollars").alias("dollars"))
+    sums = sums.join(F.broadcast(loads), "snapshot_month")
+    both = sums.select(*key, "quantity", "dollars", F.inline(F.array(
+        F.struct(F.col("snapshot_month"), F.col("before").alias("previous_snapshot"), F.lit(True).alias("now")),
+        F.struct(F.col("after").alias("snapshot_month"), F.col("snapshot_month").alias("previous_snapshot"), F.lit(False).alias("now")),
+    ))).where("snapshot_month is not null")
+    paired = both.groupBy("snapshot_month", "previous_snapshot", *key).agg(
+        F.bool_or("now").alias("present"), F.bool_or(~F.col("now")).alias("was_present"),
+        *[F.max(F.when(when, F.col(v))).alias(name) for v in ("quantity", "dollars")
+          for when, name in ((F.col("now"), f"forecast_{v}"), (~F.col("now"), f"previous_{v}"))])
+    status = (F.when(F.col("previous_snapshot").isNull(), "first").when(~F.col("was_present"), "added")
+              .when(~F.col("present"), "removed").otherwise("kept"))
+
+    def change(v: str) -> Column:
+        moved = F.coalesce(f"forecast_{v}", F.lit(0.0)) - F.coalesce(f"previous_{v}", F.lit(0.0))
+        return F.when(F.col("previous_snapshot").isNotNull(), F.when(F.abs(moved) < 1e-6, F.lit(0.0)).otherwise(moved))
+
+    lead = (F.year("month") - F.year("snapshot_month")) * 12 + F.month("month") - F.month("snapshot_month")
+    return paired.select(
+        "snapshot_month", "previous_snapshot", *key, lead.cast("int").alias("lead_months"),
+        status.alias("status"),
+        "forecast_quantity", "previous_quantity", change("quantity").alias("quantity_change"),
+        "forecast_dollars", "previous_dollars", change("dollars").alias("dollar_change"))

@@ -1,8 +1,7 @@
 """Reconciliation: diff two versions of a table on their non-metric columns.
 
-One full outer join on null-safe key equality serves the dashboard diff, the fact diff and
-the trend tie-out.  Keys are unique on each side, so the join never fans out; Spark plans it
-as a sort-merge join on the keys (a full outer join cannot be broadcast).
+One grouping by the keys of both sides, stacked, serves the dashboard diff, the fact diff and
+the trend tie-out.  Grouping treats NULL keys as equal and sums up each side before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,27 +27,23 @@ def compare(
     left: DataFrame, right: DataFrame, keys: Sequence[str], values: Sequence[str],
     suffixes: tuple[str, str] = ("source", "baseline"),
 ) -> DataFrame:
-    """Full outer match of two frames on ``keys`` (NULL equal to NULL).
+    """Match two frames on ``keys`` (NULL equal to NULL), which must be unique on each side.
 
     Returns the keys, ``presence`` ('both', 'left_only', 'right_only'), each value with a side
     suffix, and ``<value>_delta`` = left - right (NULL if either is NULL).
     """
     ls, rs = suffixes
-    lsel = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys],
-                       *[F.col(v).alias(f"{v}_{ls}") for v in values], F.lit(True).alias("_in_l"))
-    rsel = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                        *[F.col(v).alias(f"{v}_{rs}") for v in values], F.lit(True).alias("_in_r"))
-    cond: Column | None = None
-    for k in keys:
-        c = lsel[f"_l_{k}"].eqNullSafe(rsel[f"_r_{k}"])
-        cond = c if cond is None else (cond & c)
-    joined = lsel.join(rsel, cond, "full")
-    in_l, in_r = F.col("_in_l").isNotNull(), F.col("_in_r").isNotNull()
-    key_cols = [F.when(in_l, F.col(f"_l_{k}")).otherwise(F.col(f"_r_{k}")).alias(k) for k in keys]
-    presence = F.when(in_l & in_r, F.lit(BOTH)).when(in_l, F.lit(LEFT_ONLY)).otherwise(F.lit(RIGHT_ONLY))
+    stacked = left.select(*keys, *values, F.lit(True).alias("_left")).unionByName(
+        right.select(*keys, *values, F.lit(False).alias("_left")))
+    on_left = F.col("_left")
+    matched = stacked.groupBy(*keys).agg(
+        F.bool_or(on_left).alias("_in_l"), F.bool_or(~on_left).alias("_in_r"),
+        *[F.max(F.when(side, F.col(v))).alias(f"{v}_{s}") for v in values for s, side in ((ls, on_left), (rs, ~on_left))],
+    )
+    presence = F.when(F.col("_in_l") & F.col("_in_r"), F.lit(BOTH)).when(F.col("_in_l"), F.lit(LEFT_ONLY)).otherwise(F.lit(RIGHT_ONLY))
     value_cols = [F.col(f"{v}_{s}") for v in values for s in (ls, rs)]
     deltas = [(F.col(f"{v}_{ls}") - F.col(f"{v}_{rs}")).alias(f"{v}_delta") for v in values]
-    return joined.select(*key_cols, presence.alias("presence"), *value_cols, *deltas)
+    return matched.select(*keys, presence.alias("presence"), *value_cols, *deltas)
 
 
 def _dashboard_key_text() -> Column:
@@ -66,7 +61,7 @@ def dashboard_diff_from_facts(source_fact: DataFrame, baseline_fact: DataFrame,
     """Row-by-row diff of the five dashboards built from two facts.
 
     Each side's dashboards come from one grouping-sets aggregate in long form, and one
-    null-safe full outer join matches them all.
+    grouping matches them all.
     """
     diff = compare(score.dashboards_long(source_fact, rules), score.dashboards_long(baseline_fact, rules),
                    score.LONG_KEYS, ["stats_model", "marketing"])

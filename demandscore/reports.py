@@ -20,7 +20,7 @@ from demandscore.functions.dates import months_between_inclusive
 from demandscore.operators import conform, insights, masterdata, quality, rank, reconcile, score, trend
 from demandscore.rules import Rules
 from demandscore.sources import grid
-from demandscore.sources.tables import Inputs, read_inputs
+from demandscore.sources.tables import Inputs, read_inputs, read_table
 
 CORE = ["plan_forecast", "product_catalog", "model_forecast", "actuals_load"]
 TOP_N = 10
@@ -254,6 +254,16 @@ def geography_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return insights.geography_outliers(_inputs(spark, folder, ["plan_forecast"]).plan)
 
 
+def error_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.error_contributors(conform.accuracy_fact(_inputs(spark, folder)))
+
+
+def plan_revision_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.loads import SNAPSHOT_SCHEMA
+
+    return insights.plan_revision_drift(read_table(spark, os.path.join(folder, "plan_snapshot.parquet"), SNAPSHOT_SCHEMA))
+
+
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return insights.duplicate_key_report(i.plan, i.actuals, i.model)
@@ -291,7 +301,9 @@ def grid_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grid_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return grid.grid_ingest(_grid(spark, folder))
+    from demandscore.plans.loads import load_grid
+
+    return load_grid(_grid(spark, folder), work_folder(spark, "grid_ingest"))
 
 
 def grid_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,7 +403,7 @@ def fact_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def actuals_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every delivered batch, one load time at a time, as deliveries would arrive."""
+    """Merge every delivered batch into an empty actuals table."""
     from demandscore.plans.loads import upsert_actuals
 
     actuals = _inputs(spark, folder, ["actuals_load"]).actuals

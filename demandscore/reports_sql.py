@@ -668,6 +668,50 @@ DQ_GATE = f"""
 SELECT 'warn' AS mode, critical_failed, warning_failed, true AS proceed FROM ({DQ_SUMMARY}) s"""
 
 # Report name -> reference SQL.
+ERROR_CONTRIBUTORS = f"""
+WITH fact AS ({ACCURACY_FACT}),
+sides AS (
+  SELECT month, units, bu_code, bu_name, 'stats_model' AS model_side, product, stats_abs_error AS e, stats_fcast - actuals AS b
+  FROM fact WHERE units IN ('quantity', 'dollars')
+  UNION ALL
+  SELECT month, units, bu_code, bu_name, 'marketing', product, marketing_abs_error, marketing_fcast - actuals
+  FROM fact WHERE units IN ('quantity', 'dollars')),
+sums AS (SELECT month, units, bu_code, bu_name, model_side, product, sum(e) AS e, sum(b) AS b FROM sides GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (g ORDER BY round(e, 6) DESC, product ASC NULLS LAST) AS n, sum(e) OVER g AS total
+  FROM sums WINDOW g AS (PARTITION BY month, units, bu_code, bu_name, model_side))
+SELECT month, units, bu_code, bu_name, model_side, product, n::INT AS error_rank, e AS abs_error,
+  CASE WHEN abs(b) < 0.000001 THEN 0 ELSE b END AS bias, CASE WHEN total <> 0 THEN e / total END AS share,
+  CASE WHEN total <> 0 THEN sum(e) OVER (PARTITION BY month, units, bu_code, bu_name, model_side ORDER BY n) / total END AS cumulative_share
+FROM ranked
+"""
+
+PLAN_REVISION_DRIFT = f"""
+WITH loads AS (
+  SELECT snapshot_month AS s, lag(snapshot_month) OVER (ORDER BY snapshot_month) AS p
+  FROM (SELECT DISTINCT snapshot_month FROM plan_snapshot)),
+sums AS (
+  SELECT snapshot_month AS s, month AS m, {_norm("bu")} AS b, {_norm("product")} AS k,
+    sum({_nan("forecast_quantity")}) AS q, sum({_nan("forecast_dollars")}) AS d
+  FROM plan_snapshot WHERE upper(geography) = 'AMERICAS' GROUP BY ALL),
+now AS (SELECT sums.*, p FROM sums JOIN loads USING (s)),
+old AS (SELECT loads.s, loads.p, m, b, k, q, d FROM sums JOIN loads ON sums.s = loads.p),
+pairs AS (
+  SELECT coalesce(now.s, old.s) AS s, coalesce(now.p, old.p) AS p, coalesce(now.m, old.m) AS m, coalesce(now.b, old.b) AS b,
+    coalesce(now.k, old.k) AS k, now.s IS NOT NULL AS here, old.s IS NOT NULL AS before, now.q AS q, old.q AS pq, now.d AS d, old.d AS pd
+  FROM now FULL JOIN old ON now.s = old.s AND now.m IS NOT DISTINCT FROM old.m AND now.b IS NOT DISTINCT FROM old.b
+    AND now.k IS NOT DISTINCT FROM old.k),
+moved AS (SELECT *, coalesce(q, 0) - coalesce(pq, 0) AS cq, coalesce(d, 0) - coalesce(pd, 0) AS cd FROM pairs)
+SELECT s AS snapshot_month, p AS previous_snapshot, m AS month, b AS bu, k AS product,
+  datediff('month', s, m)::INT AS lead_months,
+  CASE WHEN p IS NULL THEN 'first' WHEN NOT before THEN 'added' WHEN NOT here THEN 'removed' ELSE 'kept' END AS status,
+  q AS forecast_quantity, pq AS previous_quantity,
+  CASE WHEN p IS NOT NULL THEN CASE WHEN abs(cq) < 0.000001 THEN 0 ELSE cq END END AS quantity_change,
+  d AS forecast_dollars, pd AS previous_dollars,
+  CASE WHEN p IS NOT NULL THEN CASE WHEN abs(cd) < 0.000001 THEN 0 ELSE cd END END AS dollar_change
+FROM moved
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "sku_bridge": SKU_BRIDGE,
     "current_actuals": CURRENT_ACTUALS,
@@ -733,4 +777,6 @@ REFERENCE_SQL: dict[str, str] = {
     "dq_monthly": DQ_MONTHLY,
     "dq_summary": DQ_SUMMARY,
     "dq_gate": DQ_GATE,
+    "error_contributors": ERROR_CONTRIBUTORS,
+    "plan_revision_drift": PLAN_REVISION_DRIFT,
 }

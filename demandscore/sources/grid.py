@@ -70,7 +70,7 @@ def grid_contract(plan_grid: DataFrame) -> DataFrame:
         F.count_if(data).alias("data_lines"),
         F.max(F.when(data, F.size("_fields"))).cast("int").alias("max_fields"),
         F.count_if(data & month_no.isNotNull()).alias("month_rows"),
-        F.count_distinct(F.when(data, month_no)).cast("int").alias("month_numbers"),
+        F.size(F.collect_set(F.when(data, month_no))).alias("month_numbers"),
     )
     reason = (
         F.when(F.col("data_lines") == 0, F.lit("too few rows"))

@@ -135,27 +135,3 @@ def load_sources(spark: SparkSession, source: str, location: str, jdbc_propertie
         }
         return Inputs(**frames)
     raise ValueError(f"unknown source {source!r}; expected 'table', 'grid' or 'jdbc'")
-
-
-def month_slice(inputs: Inputs, months) -> Inputs:
-    """The dated inputs cut to the given months and persisted (memory, then disk).
-
-    Jobs that read the same months more than once (checks, counts, then the fact) scan each
-    input once this way.  Lost cached partitions are recomputed from their scan.  Call
-    ``release`` when the job is done.
-    """
-    from pyspark import StorageLevel
-
-    from demandscore.functions.dates import in_months
-
-    def cut(df: DataFrame | None) -> DataFrame | None:
-        return None if df is None else df.where(in_months("month", months)).persist(StorageLevel.MEMORY_AND_DISK)
-
-    return replace(inputs, plan=cut(inputs.plan), model=cut(inputs.model), actuals=cut(inputs.actuals))
-
-
-def release(inputs: Inputs) -> None:
-    """Drop the cached slices made by ``month_slice``."""
-    for df in (inputs.plan, inputs.model, inputs.actuals):
-        if df is not None:
-            df.unpersist()

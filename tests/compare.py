@@ -13,7 +13,7 @@ from demandscore.schemas import TABLES
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for table in TABLES:
+    for table in [*TABLES, "plan_snapshot"]:
         path = os.path.join(folder, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")

@@ -204,6 +204,16 @@ def test_grid_rows_parse_by_position(spark):
     assert 10 not in rows
 
 
+def test_grid_load_lists_rejected_files_and_stores_the_other_rows(spark, scratch_dir):
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    lines = [(name, 6 + i, f"FY26,D100,Loc1,Americas,SKU1,{m},1,2,,3,4")
+             for name, kept in (("whole.csv", 12), ("short.csv", 11)) for i, m in enumerate(months[:kept])]
+    out = f"{scratch_dir}/grid"
+    stored = loads.load_grid(spark.createDataFrame(lines, "source_file string, row_num int, line string"), out)
+    assert sorted((r.source_file, r.month.month) for r in stored.collect()) == [("whole.csv", m) for m in range(1, 13)]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/rejected_files").collect()] == [("short.csv", "incomplete months")]
+
+
 def test_every_monthly_check_can_fail(spark):
     inputs = edge_inputs(spark)
     t = dt.datetime(2026, 2, 1)
