@@ -6,11 +6,12 @@ never seen together.
 
 * The commonest words are put into classes by exchange: each word in turn moves to the class with which the
   class pairs explain the text best, until few words move.
-* Every other frequent word joins the class whose neighbours are most like its own.
-* All rarer words share one class, and unseen words have a place in it.
+* Every other word that occurs again joins the class whose neighbours are most like its own.
+* Words that occur once share one class, and unseen words have a place in it.
 
-Counts of all words stay in a table that grows with the text; only frequent words, a bounded number, are
-sent to the executors.  The words of a text that are not among them are looked up with a join.
+Counts and classes of all words stay in a table that grows with the text.  The most frequent words, a
+bounded number, are also sent to the executors; a text's other words are looked up with a join.  How many
+are sent makes no difference to the result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from demandscore.llm.hashing import Words, slices, words_of
 from demandscore.llm.shared import stored
 
-CORE_WORDS, FREQUENT_WORDS = 2048, 1 << 18
+CORE_WORDS, SENT_WORDS = 2048, 1 << 18
 CLASSES = 40
 RARE, END = CLASSES, CLASSES + 1
 ADDED = 0.1
@@ -35,17 +37,21 @@ SWEEPS = 12
 
 @dataclass
 class ClassModel:
-    """Frequent words with count and class; log10 chances of class pairs; sizes.  ``counts`` is a table of all words."""
+    """The most frequent words with count and class; log10 chances of class pairs; tokens and words of each class; sizes.
+
+    ``table`` holds all words: ``word``, ``n`` and ``class``.
+    """
 
     words: np.ndarray
     word_counts: np.ndarray
     word_class: np.ndarray
     after: np.ndarray
     class_total: np.ndarray
+    class_words: np.ndarray
     n_texts: int
     n_tokens: int
     n_distinct: int
-    counts: DataFrame | None = None
+    table: DataFrame
 
 
 def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -56,26 +62,35 @@ def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def _summed(values: np.ndarray, name: str) -> pa.RecordBatch:
-    keys, n = np.unique(values, return_counts=True)
-    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], [name, "n"])
+def _summed(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """The distinct rows of 64-bit columns and how often each occurs."""
+    if len(columns) == 1:
+        keys, n = np.unique(columns[0], return_counts=True)
+        columns = [keys]
+    else:
+        order = np.lexsort(columns)
+        columns = [c[order] for c in columns]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        columns, n = [c[new] for c in columns], np.diff(np.r_[np.flatnonzero(new), len(order)])
+    return pa.record_batch([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
 
 
-def _counted(texts: DataFrame, name: str, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-    """Count the 64-bit keys that ``keys_of`` makes of the words of ``texts``; summed in each task first."""
+def _counted(texts: DataFrame, names: list[str], keys_of: Callable[[Words], list[np.ndarray]]) -> DataFrame:
+    """Count the rows of 64-bit keys that ``keys_of`` makes of the words of ``texts``; summed in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[list[np.ndarray]] = []
         for batch in batches:
             for part in slices(batch):
                 held.append(keys_of(words_of(part["text"], fold_case=True)))
-                if sum(map(len, held)) >= 1 << 22:
-                    yield _summed(np.concatenate(held), name)
+                if sum(len(columns[0]) for columns in held) >= 1 << 22:
+                    yield _summed([np.concatenate(c) for c in zip(*held)], names)
                     held = []
         if held:
-            yield _summed(np.concatenate(held), name)
+            yield _summed([np.concatenate(c) for c in zip(*held)], names)
 
-    return texts.mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "".join(f"{name} long, " for name in names) + "n long").groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _commonest(counts: DataFrame, most: int) -> int:
@@ -90,17 +105,25 @@ def _commonest(counts: DataFrame, most: int) -> int:
     return least
 
 
-def _steps(words: Words, keys: np.ndarray, word_class: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class before and class of every token, ends included, as one number; the token's text; each word's place."""
+def _tokens(words: Words, keys: np.ndarray, word_class: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Class of every token, ends included, and of the one before it; where the words are; each word's place.
+
+    The class is -1 for words that aren't among ``keys``.
+    """
     place = _place(keys, words.hashes)
-    n_texts = len(words.counts)
-    ends = words.first[1:] + np.arange(n_texts)  # where the texts' ends stand among all tokens
-    own = np.full(len(place) + n_texts, END)
+    own = np.full(len(place) + len(words.counts), END)
     is_word = np.ones(len(own), dtype=bool)
-    is_word[ends] = False
-    own[is_word] = word_class[place]
+    is_word[words.first[1:] + np.arange(len(words.counts))] = False  # where the texts' ends stand among all tokens
+    own[is_word] = np.r_[word_class, -1][place]
     # A text begins as if after an end.
-    return np.r_[END, own[:-1]][: len(own)] * (CLASSES + 2) + own, np.repeat(np.arange(n_texts), words.counts + 1), place
+    return own, np.r_[END, own[:-1]][: len(own)], is_word, place
+
+
+def _with_class(steps: DataFrame, side: str, table: DataFrame) -> DataFrame:
+    """Replace the words in the column ``side`` by their classes; numbers up to ``END`` are classes already."""
+    is_class = F.col(side).between(0, END)
+    joined = steps.where(~is_class).join(table.select(F.col("word").alias(side), "class"), side)
+    return steps.where(is_class).unionByName(joined.drop(side).withColumnRenamed("class", side)).groupBy("before", "after").agg(F.sum("n").alias("n"))
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -142,51 +165,48 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return own
 
 
-def fit_class_model(texts: DataFrame) -> ClassModel:
+def fit_class_model(texts: DataFrame, sent_words: int = SENT_WORDS) -> ClassModel:
     """Learn from ``texts(text)``; other columns are ignored.
 
     A text is its lower-cased words and an end.  A null or empty text is only an end.  An empty table
-    gives a model in which every word is unseen.
+    gives a model in which every word is unseen.  About ``sent_words`` words are sent to the executors, those
+    that exchange puts into classes at least; the others are joined.
     """
     texts, spark = texts.select("text"), texts.sparkSession
-    counts = stored(_counted(texts, "word", lambda w: w.hashes), "word-counts")
+    counts = stored(_counted(texts, ["word"], lambda w: [w.hashes]), "word-counts")
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = texts.count()
-    least, least_core = _commonest(counts, FREQUENT_WORDS), _commonest(counts, CORE_WORDS)
-    frequent = counts.where(F.col("n") >= least).toPandas()
-    keys, n = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64), frequent["n"].to_numpy(dtype=np.int64)
+    least_core = _commonest(counts, CORE_WORDS)
+    core = counts.where(F.col("n") >= least_core).toPandas().astype("int64")
+    keys, n = core["word"].to_numpy().view(np.uint64), core["n"].to_numpy()
     order = np.argsort(keys)
-    keys, n = keys[order], n[order]
-    core = np.flatnonzero(n >= least_core)
-    core = core[np.argsort(-n[core], kind="stable")]
-    rank = np.full(len(keys) + 1, -1)
-    rank[core] = np.arange(len(core))
-    shared = spark.sparkContext.broadcast((keys, rank))
-
-    def core_pairs(words: Words) -> np.ndarray:
+    order = order[np.argsort(-n[order], kind="stable")]  # the commonest first
+    by_key = np.argsort(keys[order])
+    keys = keys[order][by_key]
+    shared = spark.sparkContext.broadcast((keys, np.r_[by_key, -1]))
+
+    def core_pairs(words: Words) -> list[np.ndarray]:
         place = shared.value[1][_place(shared.value[0], words.hashes)]
         both = (np.diff(words.owner()) == 0) & (place[1:] >= 0) & (place[:-1] >= 0) if len(place) else np.empty(0, bool)
-        return (place[:-1][both] * CORE_WORDS + place[1:][both]).astype(np.int64)
+        return [(place[:-1][both] * CORE_WORDS + place[1:][both]).astype(np.int64)]
 
-    found = _counted(texts, "pair", core_pairs).toPandas()
-    pairs = np.zeros((len(core), len(core)))
+    found = _counted(texts, ["pair"], core_pairs).toPandas()
+    pairs = np.zeros((len(keys), len(keys)))
     pairs[found["pair"].to_numpy(dtype=np.int64) // CORE_WORDS, found["pair"].to_numpy(dtype=np.int64) % CORE_WORDS] = found["n"]
-    core_class = np.full(len(keys) + 1, RARE)
-    core_class[core] = exchange(pairs) if len(core) else 0
+    own = exchange(pairs) if len(keys) else np.empty(0, np.int64)
+    core_class = own[by_key]
     known = spark.sparkContext.broadcast((keys, core_class))
 
-    def neighbours(words: Words) -> np.ndarray:
-        """Each frequent word outside the core with the class before it and the class after it."""
-        place = _place(known.value[0], words.hashes)
-        own, same = known.value[1][place], np.diff(words.owner()) == 0 if len(place) else np.empty(0, bool)
-        left = same & (own[1:] == RARE) & (place[1:] >= 0) & (own[:-1] < RARE)
-        right = same & (own[:-1] == RARE) & (place[:-1] >= 0) & (own[1:] < RARE)
-        return np.concatenate([place[1:][left] * 2 * CLASSES + own[:-1][left], place[:-1][right] * 2 * CLASSES + CLASSES + own[1:][right]]).astype(np.int64)
+    def neighbours(words: Words) -> list[np.ndarray]:
+        """Each word outside the core with the class before it and the class after it."""
+        own = np.r_[known.value[1], -1][_place(known.value[0], words.hashes)]
+        same = np.diff(words.owner()) == 0 if len(own) else np.empty(0, bool)
+        left, right = same & (own[1:] < 0) & (own[:-1] >= 0), same & (own[:-1] < 0) & (own[1:] >= 0)
+        side = np.concatenate([own[:-1][left], CLASSES + own[1:][right]]).astype(np.int64)
+        return [np.concatenate([words.hashes[1:][left], words.hashes[:-1][right]]), side]
 
-    near = _counted(texts, "near", neighbours)
-    joined = near.select(F.expr(f"near div {2 * CLASSES}").alias("word"), F.expr(f"near % {2 * CLASSES}").alias("side"), "n")
     between = np.zeros((CLASSES, CLASSES))
-    np.add.at(between, (core_class[core][:, None], core_class[core][None, :]), pairs)
+    np.add.at(between, (own[:, None], own[None, :]), pairs)
     chance = np.log((between + 1) / (between + 1).sum(1, keepdims=True)), np.log((between + 1) / (between + 1).sum(0))
     fit = spark.sparkContext.broadcast(np.concatenate([chance[0], chance[1].T]))  # row: neighbour's side and class; column: own class
 
@@ -197,19 +217,33 @@ def fit_class_model(texts: DataFrame) -> ClassModel:
             score = np.add.reduceat(fit.value[side] * n[:, None], ends[:-1]) if len(batch) else np.empty((0, CLASSES))
             yield pa.record_batch([batch["word"], pa.array(score.argmax(1))], ["word", "class"])
 
-    near = joined.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("near"))  # at most 2 * CLASSES each
-    rest = near.mapInArrow(join_class, "word long, class long").toPandas()
-    word_class = core_class.copy()
-    word_class[rest["word"].to_numpy(dtype=np.int64)] = rest["class"]
+    near = _counted(texts, ["word", "side"], neighbours).groupBy("word").agg(F.sort_array(F.collect_list(F.struct("side", "n"))).alias("near"))  # at most 2 * CLASSES each
+    core_rows = spark.createDataFrame(pd.DataFrame({"word": keys.view(np.int64), "class": core_class}), "word long, class long")
+    classes = near.mapInArrow(join_class, "word long, class long").union(core_rows)
+    own_class = F.when((F.col("n") > 1) | (F.col("n") >= least_core), F.col("class"))
+    table = stored(counts.join(classes, "word", "left").select("word", "n", F.coalesce(own_class, F.lit(RARE)).alias("class")), "word-classes")
+
+    sent = table.where(F.col("n") >= min(least_core, _commonest(counts, sent_words))).toPandas().astype("int64").sort_values("word", key=lambda c: c.to_numpy().view(np.uint64))
+    keys, n, word_class = sent["word"].to_numpy().view(np.uint64), sent["n"].to_numpy(), sent["class"].to_numpy()
     final = spark.sparkContext.broadcast((keys, word_class))
 
-    steps = _counted(texts, "step", lambda words: _steps(words, *final.value)[0]).toPandas()
+    def steps_of(words: Words) -> list[np.ndarray]:
+        """Class before and class of every token; the word itself where its class isn't known here."""
+        own, _, is_word, _ = _tokens(words, *final.value)
+        unknown = own < 0
+        own = own.astype(np.int64).view(np.uint64)
+        own[unknown] = words.hashes[unknown[is_word]]
+        return [np.r_[np.uint64(END), own[:-1]][: len(own)], own]
+
+    steps = stored(_counted(texts, ["before", "after"], steps_of), "class-steps")
+    steps = _with_class(stored(_with_class(steps, "before", table), "class-steps"), "after", table).toPandas().astype("int64")
     after = np.zeros((CLASSES + 2, CLASSES + 2))
-    after.flat[steps["step"].to_numpy(dtype=np.int64)] = steps["n"]
-    class_total = np.bincount(word_class[:-1], weights=n, minlength=CLASSES + 1).astype(float)
-    class_total[RARE] = n_words - class_total[:RARE].sum()
+    after[steps["before"], steps["after"]] = steps["n"]
+    totals = table.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().astype("int64")
+    class_total, class_words = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
+    class_total[totals["class"]], class_words[totals["class"]] = totals["n"], totals["words"]
     after = np.log10((after + ADDED) / (after + ADDED).sum(1, keepdims=True))
-    return ClassModel(keys, n, word_class[:-1], after, class_total, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), counts)
+    return ClassModel(keys, n, word_class, after, class_total, class_words, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), table)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -221,11 +255,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     as it is, null or repeated.
     """
     total = np.log10(model.n_tokens + ADDED * (model.n_distinct + 1))
-    sizes = np.bincount(model.word_class, minlength=CLASSES + 1)
-    sizes[RARE] = model.n_distinct - (model.n_texts > 0) - sizes[:RARE].sum() + 1  # and one place for unseen words
-    share = np.log10(model.class_total + ADDED * sizes)
-    word_class = np.r_[model.word_class, RARE]  # the last is for words that aren't frequent
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, word_class, np.log10(model.word_counts + ADDED), share, model.after))
+    share = np.log10(model.class_total + ADDED * (model.class_words + (np.arange(CLASSES + 1) == RARE)))  # with one place for unseen words
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.word_class, np.log10(model.word_counts + ADDED), share, model.after))
     end_base, end_known = np.log10(model.n_texts + ADDED) - total, int(model.n_texts > 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,21 +264,38 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part["text"], fold_case=True)
-                step, text_of, place = _steps(words, keys, classes)
+                own, before, is_word, place = _tokens(words, keys, classes)
                 owner, size, known = words.owner(), len(part), place >= 0
-                own = np.where(known, np.r_[logs, 0.0][place], 0.0)
-                base = np.bincount(owner, weights=own, minlength=size) - words.counts * total + end_base
-                by_class = np.bincount(text_of, weights=after.flat[step], minlength=size) + np.bincount(owner, weights=own - share[classes[place]], minlength=size)
+                text_of = np.repeat(np.arange(size), words.counts + 1)
+                log = np.where(known, np.r_[logs, 0.0][place], 0.0)
+                base = np.bincount(owner, weights=log, minlength=size) - words.counts * total + end_base
+                step = np.where((own >= 0) & (before >= 0), after[before, own], 0.0)
+                by_class = np.bincount(text_of, weights=step, minlength=size) + np.bincount(owner, weights=np.where(known, log - np.r_[share, 0.0][own[is_word]], 0.0), minlength=size)
                 rare = np.bincount(owner[~known], minlength=size)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)].astype(np.int32)), pa.array(words.hashes[~known].view(np.int64)))
+                at = np.flatnonzero(own < 0)  # never the last token, which is an end
+                fields = [pa.array(words.hashes[~known].view(np.int64)), pa.array(before[at].astype(np.int32)), pa.array(own[at + 1].astype(np.int32))]
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)].astype(np.int32)), pa.StructArray.from_arrays(fields, ["word", "before", "next"]))
                 columns = [pa.array(words.counts + 1), pa.array(words.counts - rare + end_known), pa.array(base), pa.array(by_class), lists]
                 yield pa.record_batch([part["doc_id"], *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the words that were looked up add to their text, with the steps to and from them."""
+        _, _, _, share, after = shared.value
+        for batch in batches:
+            size, lengths = len(batch), np.asarray(batch["found"].value_lengths())
+            before, following, n, own = (np.asarray(batch["found"].flatten().field(c), dtype=np.int64) for c in ("before", "next", "n", "class"))
+            text_of, log = np.repeat(np.arange(size), lengths), np.log10(n + ADDED)
+            # Where the token before was looked up too, it is the one before in the list.
+            step = after[np.where(before < 0, np.r_[END, own[:-1]][: len(own)], before), own] + np.where(following < 0, 0.0, after[own, following])
+            sums = [np.bincount(text_of, weights=w, minlength=size) for w in (log, log - share[own] + step)]
+            yield pa.record_batch([batch["row"], *map(pa.array, sums), pa.array(np.bincount(text_of[n > 0], minlength=size))], ["row", "logs", "by_class", "seen"])
+
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<struct<word: long, before: int, next: int>>"
     scored = stored(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy("row").agg(F.sum(F.log10(n + ADDED)).alias("logs"), F.count("n").alias("seen"))
-    logs, seen = (F.coalesce(c, F.lit(0)) for c in ("logs", "seen"))
+    rare = scored.select("row", F.posexplode("rare").alias("at", "token")).select("row", "at", "token.*").join(model.table, "word", "left")
+    found = F.struct("at", "before", "next", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(RARE)).alias("class"))
+    rare = rare.groupBy("row").agg(F.sort_array(F.collect_list(found)).alias("found"))
+    rare = rare.mapInArrow(score_rare, "row long, logs double, by_class double, seen long")
+    logs, by_class, seen = (F.coalesce(c, F.lit(0)) for c in ("logs", "by_class", "seen"))
     return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + seen).alias("n_known"), (F.col("base_score") + logs).alias("base_score"), (F.col("score") + logs).alias("score"))
+        "doc_id", "n_tokens", (F.col("n_known") + seen).alias("n_known"), (F.col("base_score") + logs).alias("base_score"), (F.col("score") + by_class).alias("score"))

@@ -290,6 +290,21 @@ def test_class_model_adds_up_and_beats_single_words(spark, odd, none):
     assert score_texts(odd, fit_class_model(none)).agg(F.sum("n_known")).first()[0] == 0
 
 
+def test_class_model_does_not_depend_on_how_many_words_are_sent(spark):
+    draw = np.random.default_rng(6)
+    # Made-up sentences of words of two kinds in turn, more words than exchange puts into classes.
+    rows = [(i, " ".join(f"{'ab'[j % 2]}{int(draw.zipf(1.3)) % 4000}" for j in range(120))) for i in range(500)] + [(500, None), (501, "never seen")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    most, least = (fit_class_model(texts.where("doc_id < 400"), n) for n in (1 << 18, 0))
+    assert len(least.words) < len(most.words) == most.n_distinct - 1
+    np.testing.assert_allclose(least.after, most.after)
+    a, b = (np.array(sorted(map(tuple, score_texts(texts, m).collect()))) for m in (most, least))
+    np.testing.assert_allclose(a, b)
+    learned = Counter(w for i, t in rows[:400] for w in words(t, lower=True))
+    classes = Counter(r["class"] < 40 for r in least.table.where("n > 1").collect())
+    assert classes[True] > 0.99 * sum(n > 1 for n in learned.values()) > 2048
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: some hold one of three made-up insults, others shout and repeat themselves."""
