@@ -88,18 +88,34 @@ def mix_sources(docs: DataFrame, schedule: DataFrame | None = None, max_repeats:
         "takes", "start", "share", "pieces", "carried")
 
 
+def _positioned(mixed: DataFrame) -> DataFrame:
+    """Add ``positions``: when training takes a document, from 0 to 1, for each of its ``takes``; null if it doesn't."""
+    due = "transform(takes, (words, pass) -> if(words > 0, (pass * source_size + start) / target * share, null))"
+    rest = "(due - p.before)"
+    root = f"sqrt(greatest(0D, p.weight * p.weight + 2 * p.slope * {rest}))"
+    position = f"p.at + if({rest} <= 0, 0D, 2 * {rest} / (p.weight + {root}))"
+    return mixed.withColumn("due", F.expr(due)).withColumn(
+        "positions", F.expr(f"transform(due, due -> try_element_at(transform(slice(filter(pieces, p -> p.before <= due), -1, 1), p -> {position}), 1))"))
+
+
 def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row for each time that training takes a document, sorted by its ``position`` from 0 to 1.
 
     ``words`` is how many of its words are taken that time; less than ``size`` for the last one at most.
     """
-    each = mixed.select("*", F.posexplode("takes").alias("pass", "words")).where("words > 0")
-    each = each.withColumn("due", F.expr("(pass * source_size + start) / target * share"))
-    each = each.withColumn("piece", F.expr("element_at(filter(pieces, p -> p.before <= due), -1)")).withColumn("rest", F.expr("due - piece.before"))
-    root = "sqrt(greatest(0D, piece.weight * piece.weight + 2 * piece.slope * rest))"
-    position = F.expr(f"piece.at + if(rest <= 0, 0D, 2 * rest / (piece.weight + {root}))")
-    columns = ["doc_id", "source", "size", "words", "carried"]
-    return each.select(*columns, position.alias("position")).orderBy("position", "doc_id")
+    each = _positioned(mixed).select("*", F.posexplode("takes").alias("pass", "words")).where("words > 0")
+    return each.select("doc_id", "source", "size", "words", "carried", F.expr("positions[pass]").alias("position")).orderBy("position", "doc_id")
+
+
+def by_first_position(mixed: DataFrame) -> DataFrame:
+    """Every document once, sorted by the ``position`` at which training first takes it.
+
+    ``repeated_at`` holds the positions at which it is taken again.  Documents that aren't taken come last,
+    with a null position.
+    """
+    placed = _positioned(mixed).withColumn("positions", F.array_compact("positions"))
+    placed = placed.withColumn("position", F.get("positions", F.lit(0))).withColumn("repeated_at", F.expr("slice(positions, 2, size(positions))"))
+    return placed.drop("due", "positions").orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3) -> DataFrame:

@@ -14,7 +14,7 @@ from demandscore.llm.class_model import fit_class_model, score_texts
 from demandscore.llm.decontaminate import find_benchmark_items
 from demandscore.llm.embedding_join import embedding_join
 from demandscore.llm.line_dedup import line_dedup
-from demandscore.llm.mixing import mix_sources
+from demandscore.llm.mixing import by_first_position, mix_sources
 from demandscore.llm.ngram_join import ngram_join
 from demandscore.llm.quality import PASS, fit_quality, score_quality
 from demandscore.llm.shared import new_folder
@@ -50,8 +50,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a training run takes from each document, for sources weighted 5, 2, 1 in turn."""
-    return mix_sources(_table(spark, folder, "documents")).select("doc_id", "source", "size", "source_size", "target", "taken")
+    """Words that a training run takes from each document and when, in that order, for sources weighted 5, 2, 1 in turn."""
+    mixed = by_first_position(mix_sources(_table(spark, folder, "documents")))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken", "position", "repeated_at")
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from demandscore.llm.line_dedup import line_dedup
 from demandscore.llm.mixing import in_training_order, mix_sources, mixed_documents
 from demandscore.llm.ngram_join import ngram_join, one_of_each
 from demandscore.llm.quality import fit_quality, score_quality
+from demandscore.llm.queries import source_mix
 from demandscore.llm.substring_dedup import substring_dedup
 from demandscore.llm.token_files import pack, read_token_files, unpack, write_token_files
 from demandscore.llm.toxicity import fit_toxicity, score_toxicity
@@ -226,6 +227,18 @@ def test_training_order_follows_the_schedule(spark, docs):
     assert sum(len(words(r.text)) for r in mixed.collect()) == sum(r.words for r in rows)
 
 
+def test_source_mix_gives_every_document_its_positions(spark, odd, scratch_dir):
+    odd.write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = source_mix(spark, scratch_dir).collect()
+    assert len(rows) == odd.count()
+    taken = [r for r in rows if r.taken]
+    assert rows[:len(taken)] == taken and 0 < len(taken) < len(rows)
+    assert all(r.position is None and r.repeated_at == [] for r in rows[len(taken):])
+    assert [r.position for r in taken] == sorted(r.position for r in taken)
+    each = Counter((r.doc_id, r.position) for r in in_training_order(mix_sources(odd)).collect())
+    assert Counter((r.doc_id, at) for r in taken for at in [r.position, *r.repeated_at]) == each
+
+
 def test_embedding_join_equals_all_pairs(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(60, 24))
