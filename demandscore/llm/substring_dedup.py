@@ -37,7 +37,7 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     best, span, wanted = np.arange(len(runs)), 1, window - size + 1
     while span < wanted:
         step = min(span, wanted - span)
-        other = np.r_[best[step:], best[len(best) - step :]][: len(best)]
+        other = best[np.minimum(np.arange(len(best)) + step, len(best) - 1)]
         best = np.where(runs[other] < runs[best], other, best)
         span += step
     return starts, best[starts], runs

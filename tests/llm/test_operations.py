@@ -131,6 +131,13 @@ def test_substring_dedup_equals_counting_every_window(docs, odd, none, window):
         assert Counter(map(tuple, substring_dedup(table, window).collect())) == Counter(plain_passages(rows, window))
 
 
+@pytest.mark.parametrize("n_words", [1, 5, 6, 34])
+def test_substring_dedup_keeps_a_short_text_alone_in_its_table(spark, n_words):
+    text = " ".join("abcdefghijklmnopqrstuvwxyz01234567"[:n_words])
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(r) for r in substring_dedup(table).collect()] == [(1, n_words, 0, text)]
+
+
 def plain_lines(rows):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
