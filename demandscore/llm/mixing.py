@@ -121,11 +121,8 @@ def by_first_position(mixed: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, schedule: DataFrame | None = None, max_repeats: int = 3) -> DataFrame:
     """The documents that training takes, in its order, repeats included, with the columns of ``docs``.
 
-    A document taken in part has its first words only, joined by one space, and its ``n_chars`` follow.
+    Documents are taken whole: the last one that a source reaches is there if at least half of its words are
+    due, so a source comes as near to its target as whole documents allow.
     """
-    taken = in_training_order(mix_sources(docs, schedule, max_repeats, carry=docs.columns))
-    first_words = F.array_join(F.slice(F.regexp_extract_all(F.col("carried.text"), F.lit(WORD), F.lit(0)), F.lit(1), F.col("words").cast("int")), " ")
-    cut = F.col("words") < F.col("size")
-    new = {"text": first_words, "n_chars": F.length(first_words).cast("long")}
-    columns = (F.when(cut, new[c]).otherwise(F.col("carried")[c]) if c in new else F.col("carried")[c] for c in docs.columns)
-    return taken.select(*(column.alias(c) for column, c in zip(columns, docs.columns)))
+    taken = in_training_order(mix_sources(docs, schedule, max_repeats, carry=docs.columns)).where("2 * words >= size")
+    return taken.select(*(F.col("carried")[c].alias(c) for c in docs.columns))

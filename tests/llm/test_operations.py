@@ -231,7 +231,10 @@ def test_training_order_follows_the_schedule(spark, docs):
         assert 0 <= r.position <= 1
     mixed = mixed_documents(docs, schedule)
     assert mixed.columns == docs.columns
-    assert sum(len(words(r.text)) for r in mixed.collect()) == sum(r.words for r in rows)
+    whole = {r.doc_id: r for r in docs.collect()}
+    assert any(r.words < r.size for r in rows)
+    assert all(r == whole[r.doc_id] for r in mixed.collect())
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter(r.doc_id for r in rows if 2 * r.words >= r.size)
 
 
 def test_source_mix_gives_every_document_its_positions(spark, odd, scratch_dir):
