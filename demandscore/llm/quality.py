@@ -9,7 +9,7 @@ passes if its score is above the quantile at which the labelled texts' share of
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandscore.llm.hashing import MARKS, slices, words_of
-from demandscore.llm.shared import stored
+from demandscore.llm.shared import small_side, stored
 
 #: Labelled texts that a ranking is fitted on, at most.
 MAX_TEXTS = 30_000
 PAIRS_PER_TEXT = 8
+#: The threshold is looked for among the scores within about this share of all scores.
+NEAR = 1e-4
 #: The score at which a text passes.
 PASS = 0.3
 
@@ -61,11 +63,28 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([shares, *rest])
 
 
+def _raw_scores(texts: pa.Array, ranking: QualityRanking) -> np.ndarray:
+    return np.clip((features(texts) - ranking.centre) / ranking.scale, -8, 8) @ ranking.weights
+
+
+def _quantile(scores: DataFrame, share: float) -> float:
+    """The exact quantile of a stored table ``scores(score)``, of which only scores near it are collected."""
+    n = scores.count()
+    around = 2 * NEAR + 4 / n
+    low, high = scores.approxQuantile("score", [max(0.0, share - around), min(1.0, share + around)], NEAR)
+    below = scores.where(F.col("score") < low).count()
+    found = scores.where(F.col("score").between(low, high)).groupBy("score").count().toPandas().sort_values("score")
+    at = share * (n - 1)
+    places = np.searchsorted(below + found["count"].cumsum().to_numpy(), [np.floor(at), np.ceil(at)], "right")
+    left, right = found["score"].to_numpy()[places]
+    return float(left + (right - left) * (at % 1))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS, seed: int = 0) -> QualityRanking:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, quality)``, quality being 0 or 1.
 
-    Other labels are ignored; a document labelled both ways counts as bad.  At most ``max_texts`` texts are
-    used, chosen by hash.  Without labels of both classes every text scores at the threshold and passes.
+    Other labels are ignored; a document labelled both ways counts as bad.  The weights are learned from at
+    most ``max_texts`` texts, chosen by hash; the threshold comes from all labelled texts.  Without labels of both classes every text scores at the threshold and passes.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +92,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS,
             for part in slices(batch):
                 yield pa.record_batch([part["quality"].cast(pa.int64()), pa.array(list(features(part["text"])), pa.list_(pa.float64()))], ["quality", "x"])
 
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.record_batch([part["quality"].cast(pa.int64()), pa.array(_raw_scores(part["text"], shared.value))], ["quality", "score"])
+
+    known = stored(labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")), "labels")
     chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts), "sample")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
     found = stored(texts.mapInArrow(measure, "quality long, x array<double>"), "features").toPandas().sort_values(["quality", "x"], key=lambda c: c.map(tuple) if c.name == "x" else c)
@@ -92,7 +116,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS,
         slope = difference.T @ lost / pairs - 1e-3 * weights
         curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + 1e-3 * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
-    return QualityRanking(centre, scale, weights, float(np.quantile(z @ weights, len(bad) / len(x))))
+    ranking = QualityRanking(centre, scale, weights, 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast(ranking)
+    labelled = docs.select("doc_id", "text").join(small_side(known), "doc_id").select("text", "quality")
+    scores = stored(labelled.mapInArrow(rank, "quality long, score double"), "labelled-scores")
+    return replace(ranking, threshold=_quantile(scores, scores.agg(F.avg(1 - F.col("quality"))).first()[0]))
 
 
 def score_quality(docs: DataFrame, ranking: QualityRanking) -> DataFrame:
@@ -105,7 +133,7 @@ def score_quality(docs: DataFrame, ranking: QualityRanking) -> DataFrame:
     @F.pandas_udf("double")
     def quality(texts: pd.Series) -> pd.Series:
         r, batch = shared.value, pa.record_batch([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-        raw = [np.clip((features(part["text"]) - r.centre) / r.scale, -8, 8) @ r.weights for part in slices(batch)]
+        raw = [_raw_scores(part["text"], r) for part in slices(batch)]
         above = np.concatenate([np.empty(0), *raw]) - r.threshold
         return pd.Series(1 / (1 + np.exp(-np.clip(above, -30, 30)) * (1 - PASS) / PASS))
 

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from demandscore.llm.embedding_join import embedding_join
 from demandscore.llm.line_dedup import line_dedup
 from demandscore.llm.mixing import in_training_order, mix_sources, mixed_documents
 from demandscore.llm.ngram_join import ngram_join, one_of_each
-from demandscore.llm.quality import fit_quality, score_quality
+from demandscore.llm.quality import features, fit_quality, score_quality
 from demandscore.llm.queries import source_mix
 from demandscore.llm.substring_dedup import substring_dedup
 from demandscore.llm.token_files import pack, read_token_files, unpack, write_token_files
@@ -355,6 +356,13 @@ def test_scores_follow_held_out_labels(labelled, odd, none, fit, score, label, c
     assert score(odd, blank).where(f"{column} is null or {column} < {least}").count() == 0
 
 
+def test_quality_threshold_comes_from_all_labelled_texts(labelled):
+    model = fit_quality(labelled.select("doc_id", "text"), labelled.select("doc_id", "quality"), max_texts=100)
+    rows = labelled.collect()
+    scores = np.clip((features(pa.array([r.text for r in rows])) - model.centre) / model.scale, -8, 8) @ model.weights
+    assert model.threshold == pytest.approx(np.quantile(scores, np.mean([r.quality == 0 for r in rows])))
+
+
 def test_digests_are_of_the_kept_text(docs):
     kept = line_dedup(docs).select("kept", F.sha2("kept", 256).alias("digest")).first()
     assert kept.digest == hashlib.sha256(kept.kept.encode()).hexdigest()
