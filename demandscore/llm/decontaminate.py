@@ -4,6 +4,8 @@ An item may differ from the text by a share of its length.  With a budget of k e
 into k + 1 pieces: k edits leave at least one piece untouched, so every match holds an exact piece.
 All pieces are searched at once in each whole text, and only the surroundings of a hit are compared with
 the item, by Myers' bit-parallel edit distance.
+
+A short item must stand in the text as it is, and not as a part of longer words.
 """
 
 from __future__ import annotations
@@ -57,13 +59,19 @@ def closest(where: dict[str, int], size: int, text: str, anchored: bool = False)
     return best
 
 
+def apart(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across either end of ``text[start:end]``."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Finder:
-    """Searches texts for the items of one pass."""
+    """Searches texts for the items of one pass; those of fewer than ``min_chars`` characters as whole words without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float):
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, min_chars: int):
+        self.min_chars = min_chars
         self.items, pieces = [], {}
         for item_id, text in items:
-            budget = int(len(text) * max_edits)
+            budget = int(len(text) * max_edits) if len(text) >= min_chars else 0
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(edges, edges[1:]):
                 pieces.setdefault(text[start:end], []).append((len(self.items), start))
@@ -82,6 +90,10 @@ class Finder:
                 starts.setdefault(item, set()).add(end + 1 - size - offset)
         for item, found in starts.items():
             item_id, pattern, budget, where = self.items[item]
+            if len(pattern) < self.min_chars:
+                if any(apart(text, start, start + len(pattern)) for start in found):
+                    yield item_id, 0, pattern
+                continue
             best, last = (budget + 1, ""), None
             for start in sorted(found):
                 if last is not None and start <= last:
@@ -97,14 +109,14 @@ class Finder:
                 yield item_id, *best
 
 
-def _passes(benchmark: DataFrame, min_chars: int) -> Iterator[Broadcast]:
+def _passes(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The normalised items, ``PASS_ITEMS`` at a time."""
     items = stored(benchmark.select("item_id", "text").distinct(), "benchmark")
     passes = -(-items.count() // PASS_ITEMS)
     for k in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         texts = [(r["item_id"], normal(r["text"])) for r in chosen.toLocalIterator()]
-        yield benchmark.sparkSession.sparkContext.broadcast([x for x in texts if len(x[1]) >= min_chars])
+        yield benchmark.sparkSession.sparkContext.broadcast([x for x in texts if x[1]])
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -114,15 +126,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     and white space don't count.  Returns one row per document and item found: ``doc_id``, ``item_id``,
     ``distance`` (edits) and ``matched`` (the document's words).  A document without a match has no row.
 
-    Null or empty texts match nothing, and items of fewer than ``min_chars`` characters are left out:
-    phrases that short stand in clean documents too.  Repeated rows give one result each, except that
+    Null or empty texts match nothing.  Items of fewer than ``min_chars`` characters are found only without
+    edits and as whole words: phrases much like them stand in clean documents too.  Repeated rows give one result each, except that
     equal rows are merged.  A row without doc_id is reported with a null doc_id.
     """
     found = docs.sparkSession.createDataFrame([], MATCHES)
-    for shared in _passes(benchmark, min_chars):
+    for shared in _passes(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            finder = Finder(shared.value, max_edits)
+            finder = Finder(shared.value, max_edits, min_chars)
             for batch in batches:
                 rows = [(doc_id, *hit) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]) for hit in finder(normal(text.as_py()))]
                 columns = zip(*rows) if rows else [()] * 4
@@ -133,10 +145,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     return found.distinct()
 
 
-def _holds_none(items: Broadcast, max_edits: float) -> Callable[[str], Column]:
+def _holds_none(items: Broadcast, max_edits: float, min_chars: int) -> Callable[[str], Column]:
     @F.pandas_udf("boolean")
     def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = Finder(items.value, max_edits)
+        finder = Finder(items.value, max_edits, min_chars)
         for batch in texts:
             yield pd.Series([next(finder(normal(text)), None) is None for text in batch], dtype=bool)
 
@@ -145,6 +157,6 @@ def _holds_none(items: Broadcast, max_edits: float) -> Callable[[str], Column]:
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The rows of ``docs``, all columns, whose ``text`` holds no item that ``find_benchmark_items`` finds."""
-    for items in _passes(benchmark, min_chars):
-        docs = docs.where(_holds_none(items, max_edits)("text"))
+    for items in _passes(benchmark):
+        docs = docs.where(_holds_none(items, max_edits, min_chars)("text"))
     return docs

@@ -192,6 +192,16 @@ def test_benchmark_items_are_found_with_edits(spark, docs, odd, none):
     assert find_benchmark_items(odd, benchmark.limit(0)).collect() == []
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # Made-up questions and texts.
+    benchmark = spark.createDataFrame([(1, "Who ate  the pie?"), (2, "is it art"), (3, " ")], "item_id long, text string")
+    texts = ["He asked: \"who ate the PIE?\"", "who ate the pies?", "is it artful? this is it art", "this it art", "is it artful", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [tuple(r) for r in find_benchmark_items(table, benchmark).orderBy("doc_id").collect()]
+    assert found == [(0, 1, 0, "who ate the pie?"), (2, 2, 0, "is it art")]
+    assert without_benchmark_items(table, benchmark).count() == len(texts) - 2
+
+
 def test_mix_takes_each_source_to_its_target(docs, odd, none):
     for table in (docs, odd):
         rows = mix_sources(table).collect()
