@@ -16,13 +16,14 @@ from demandscore.llm.embedding_join import embedding_join
 from demandscore.llm.line_dedup import line_dedup
 from demandscore.llm.mixing import by_first_position, mix_sources
 from demandscore.llm.ngram_join import ngram_join
+from demandscore.llm.piece_encoding import decode_pieces, encode_pieces
 from demandscore.llm.quality import PASS, fit_quality, score_quality
 from demandscore.llm.shared import new_folder
 from demandscore.llm.substring_dedup import substring_dedup
 from demandscore.llm.token_files import read_token_files, write_token_files
 from demandscore.llm.toxicity import fit_toxicity, score_toxicity
 
-TOKENIZER = "word_bpe_49k.json"
+TOKENIZER, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +94,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     ranking = fit_quality(docs, _table(spark, folder, "labels").where(~held_out(5)))
     scored = score_quality(docs, ranking)
     return scored.select("doc_id", held_out(5).alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= PASS).cast("int").alias("predicted"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of each document's SentencePiece ids, and the checksum of what they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    encoded = encode_pieces(_table(spark, folder, "documents"), model)
+    ids = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
+    decoded = decode_pieces(encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), "ids"), model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

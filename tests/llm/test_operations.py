@@ -23,55 +23,7 @@ from demandscore.llm.queries import source_mix
 from demandscore.llm.substring_dedup import substring_dedup
 from demandscore.llm.token_files import pack, read_token_files, unpack, write_token_files
 from demandscore.llm.toxicity import fit_toxicity, score_toxicity
-
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id long, text string, source string, n_chars long, hi string, node long, component string, key int"
-
-
-def words(text, lower=False):
-    found = WORD.findall(text or "")
-    return [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in found] if lower else found
-
-
-def made_up_texts():
-    draw = np.random.default_rng(3)
-    vocabulary = [f"w{i}" for i in range(400)]
-    base = [" ".join(draw.choice(vocabulary, n)) for n in (3, 6, 9, 12, 40, 80, 200, 200, 5000)]
-    texts = list(base)
-    for text in base:
-        for changes in (1, 3, 8, 20):
-            changed = text.split()
-            for at in draw.integers(0, len(changed), changes):
-                changed[at] = str(draw.choice(vocabulary))
-            texts.append(" ".join(changed))
-    # A crowd of copies with a few changes each, of which some pairs are similar and others not.
-    for _ in range(150):
-        changed = base[5].split()
-        for at in draw.integers(0, len(changed), 2):
-            changed[at] = str(draw.choice(vocabulary))
-        texts.append(" ".join(changed))
-    shared = "A line that stands in many texts, word for word.  "
-    texts += [f"{shared}\n{a}\n  {shared.upper()}\t\n" for a in base[:4]]
-    return [*texts, base[0], base[4], base[4].upper(), None, "", " \n\t ", "x", "\x1c odd space   é" * 30]
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    rows = [(i, t, f"s{i % 3}" if i % 11 else None, len(t or ""), "x", 1, None, None) for i, t in enumerate(made_up_texts())]
-    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
-
-
-@pytest.fixture(scope="module")
-def odd(spark, docs):
-    """The texts once more, with repeated rows, repeated doc_ids and rows without one."""
-    more = docs.where("doc_id % 7 = 0")
-    return docs.union(more).union(more.withColumn("doc_id", F.lit(None).cast("long"))).union(more.withColumn("doc_id", F.lit(5).cast("long"))).cache()
-
-
-@pytest.fixture(scope="module")
-def none(docs):
-    return docs.limit(0)
-
+from tests.llm.texts import words
 
 def reached(ids, links):
     group = {i: i for i in ids}
