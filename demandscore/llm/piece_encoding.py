@@ -32,7 +32,7 @@ from sentencepiece import SentencePieceProcessor
 from demandscore.llm.hashing import slices
 
 SPACE = "▁"
-KEPT_UNITS, KEPT_PAIRS, LONG_UNIT = 300_000, 1 << 18, 256
+KEPT_UNITS, KEPT_PAIRS, LONG_UNIT = 200_000, 1 << 17, 256
 
 
 class PieceEncoder:
@@ -179,9 +179,10 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     schema = T.StructType([*(encoded.schema[c] for c in others), T.StructField("text", T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = piece_encoder(model).model
+        decoder = SentencePieceProcessor(model_file=model)
         for batch in batches:
-            texts = [decoder.decode(ids) if ids else "" for ids in batch["ids"].to_pylist()]
+            ends = np.cumsum(batch["ids"].value_lengths().fill_null(0))
+            texts = [decoder.decode(ids.tolist()) if len(ids) else "" for ids in np.split(np.asarray(batch["ids"].flatten()), ends[:-1])] if len(ends) else []
             yield pa.record_batch([*(batch[c] for c in others), pa.array(texts, pa.string())], [*others, "text"])
 
     return encoded.select(*map(F.col, others), "ids").mapInArrow(decode, schema)
