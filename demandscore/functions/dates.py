@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 MonthLike = dt.date | str
 
+#: In place of a list of months: every row, those without a month included.
+ANY_MONTH = "any"
+
 
 def parse_month(value: MonthLike) -> dt.date:
     """Accept a date, 'YYYY-MM' or 'YYYY-MM-DD' and return the first day of that month."""
@@ -69,9 +72,11 @@ def in_months(c: Column | str, months: Iterable[MonthLike] | None) -> Column:
     """Predicate 'the date falls in one of these months' as ranges on the raw column.
 
     Ranges on the stored column reach the Parquet reader as pushed filters, while a test on
-    trunc(month) would not.  ``None`` means every month (rows with a NULL date still drop).
+    trunc(month) would not.  ``None`` means every month (rows with a NULL date still drop), ``ANY_MONTH`` every row.
     """
     c = F.col(c) if isinstance(c, str) else c
+    if months == ANY_MONTH:
+        return F.lit(True)
     if months is None:
         return c.isNotNull()
     ranges = _ranges([parse_month(m) for m in months])

@@ -17,7 +17,7 @@ grows with the business; AQE broadcasts it when its measured size is small.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -259,23 +259,23 @@ def skipped_plan_rows(
 
 
 def plan_rollup(
-    plan: DataFrame, catalog: DataFrame, months: Months = None, rules: Rules = DEFAULT_RULES
+    plan: DataFrame, catalog: DataFrame, months: Months = None, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Marketing forecast per month and catalog attribute combination.
+    """Marketing forecast per month and catalog attribute combination, and per value of the plan's columns ``by``.
 
     Equal to summing ``mapped_plan_detail``, but computed by first summing both plan
     measures per (month, SKU key, BU key, route): each bridge match then adds the pre-summed
     measure instead of one value per plan row.
     """
     p = plan_keyed(plan, months, rules)
-    pre = p.groupBy(first_of_month("month").alias("month"), "sku_key", "bu_key", "route").agg(
+    pre = p.groupBy(first_of_month("month").alias("month"), *by, "sku_key", "bu_key", "route").agg(
         F.sum(F.coalesce(clean_double("forecast_quantity"), F.lit(0.0))).alias("_q"),
         F.sum(F.coalesce(clean_double("forecast_dollars"), F.lit(0.0))).alias("_d"),
     )
     joined = pre.join(_joinable_bridge(catalog, rules), ["sku_key", "bu_key"], "inner").where(
         F.col("route").isNull() | (F.col("route") == F.col("group_norm"))
     )
-    return joined.groupBy("month", *ATTRIBUTES).agg(
+    return joined.groupBy("month", *by, *ATTRIBUTES).agg(
         F.sum(_measure_by_unit(F.col("_q"), F.col("_d"), rules)).alias("marketing_fcast")
     )
 

@@ -32,9 +32,8 @@ def run_source_comparison(
     diff = reconcile.dashboard_diff_from_facts(
         accuracy_fact(sources[source], [r], rules), accuracy_fact(sources[baseline], [r], rules), rules
     ).withColumn("report_month", F.lit(r))
-    diff_path = tables.sub(root, "dashboard_diffs")
-    tables.write_partitions(diff, diff_path, ["report_month", "dashboard"])
-    written = tables.read_months(spark, diff_path, "report_month", [r], diff.columns, diff.schema)
+    # The month is one partition, so a dashboard whose diff became empty loses its old rows too.
+    written = tables.write_and_read(diff, tables.sub(root, "dashboard_diffs"), "report_month", [r])
     summary = reconcile.diff_summary(written)
     return tables.write_and_read(summary.withColumn("report_month", F.lit(r)), tables.sub(root, "summary"),
                                  "report_month", [r]).drop("report_month")

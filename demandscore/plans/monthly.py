@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandscore.functions.dates import MonthLike, parse_month
+from demandscore.functions.dates import MonthLike, month_label, parse_month, previous_month
 from demandscore.operators import quality, rank, score
 from demandscore.operators.conform import conform
 from demandscore.plans import tables
 from demandscore.rules import DEFAULT_RULES, Rules
 from demandscore.schemas import FACT_COLUMNS
+from demandscore.sources import grid
 from demandscore.sources.tables import Inputs
 
 RANKERS = {
@@ -55,16 +56,21 @@ def write_check_log(checks: DataFrame, summary: DataFrame, path: str, tag_col: s
 
 
 def run_monthly_report(
-    inputs: Inputs, report_month: MonthLike, out: str, gate_mode: str = "warn", rules: Rules = DEFAULT_RULES
+    inputs: Inputs, report_month: MonthLike, out: str, gate_mode: str = "warn", rules: Rules = DEFAULT_RULES,
+    grid_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the monthly report for one month into ``out`` and return the month's fact."""
+    """Run the monthly report for one month into ``out`` and return the month's fact.
+
+    ``grid_rows`` are the plan's rows of all months when it comes from planning-grid exports; they are also
+    checked for keys that lack some of the twelve months.
+    """
     r = parse_month(report_month)
     # 1. Checks, logged as JSON before any decision.
     checks_path = tables.sub(out, "dq_checks")
-    checks = tables.write_and_read(quality.dq_monthly(inputs, r, rules).withColumn("report_month", F.lit(r))
+    checks = tables.write_and_read(quality.dq_monthly(inputs, r, rules, grid_rows).withColumn("report_month", F.lit(r))
                                    .coalesce(1), checks_path, "report_month", [r]).select(*quality.CHECK_COLUMNS)
     summary = quality.dq_summary(checks, "monthly", r)
-    write_check_log(checks, summary, tables.sub(out, "dq_log"), "report_month", r)
+    write_check_log(checks, summary, tables.sub(out, "dq_log"), "report_month", r, {"title": month_label(F.lit(r))})
     # 2. Gate before any report output.
     gate = quality.dq_gate(summary, gate_mode).first()
     quality.enforce_gate(gate)
@@ -87,3 +93,21 @@ def run_monthly_report(
         tables.write_partitions(ranker(written, rules), tables.sub(out, ranked_name), ["month"], values=[r])
     tables.write_partitions(summary, tables.sub(out, "dq_summary"), ["report_month"])
     return fact
+
+
+def run_grid_report(
+    inputs: Inputs, out: str, report_month: MonthLike | None = None, gate_mode: str = "warn",
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run the monthly report straight from planning-grid exports (``inputs.plan_grid``).
+
+    The report month is the month before the run date unless given.  Files that break the grid contract are
+    listed with the reason in ``out/rejected_files`` and give no plan rows; rows of several files add up.  In
+    mode 'fail', a failed critical check leaves only that list and the check log for the month.
+    """
+    r = parse_month(report_month or previous_month())
+    rejected = grid.rejected_files(inputs.plan_grid).withColumn("report_month", F.lit(r))
+    tables.write_partitions(rejected, tables.sub(out, "rejected_files"), ["report_month"], values=[r])
+    # Checks, fact, skipped rows and detail all read the parsed rows: parse them once.
+    parsed = grid.grid_ingest(inputs.plan_grid, rules).checkpoint()
+    return run_monthly_report(inputs.with_plan(grid.grid_as_plan(parsed)), r, out, gate_mode, rules, parsed)

@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table was written, on any Hadoop-compatible file system.
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on any Hadoop-compatible file system, without working files; none if it doesn't exist.
 
-    A first write that was stopped leaves only working files, whose names begin with a dot or underscore.
+    Working files have names that begin with a dot or underscore.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(hpath))
+    found = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in found if name[0] not in "._"]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written; a first write that was stopped leaves only working files."""
+    return bool(names(spark, path))
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",

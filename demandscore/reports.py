@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.functions.dates import months_between_inclusive
-from demandscore.operators import conform, insights, masterdata, quality, rank, reconcile, score, trend
+from demandscore.operators import conform, hindsight, insights, masterdata, quality, rank, reconcile, score, trend
 from demandscore.rules import Rules
 from demandscore.sources import grid
 from demandscore.sources.tables import Inputs, read_inputs, read_table
@@ -258,10 +258,28 @@ def error_contributors(spark: SparkSession, folder: str) -> DataFrame:
     return insights.error_contributors(conform.accuracy_fact(_inputs(spark, folder)))
 
 
-def plan_revision_drift(spark: SparkSession, folder: str) -> DataFrame:
+def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     from demandscore.plans.loads import SNAPSHOT_SCHEMA
 
-    return insights.plan_revision_drift(read_table(spark, os.path.join(folder, "plan_snapshot.parquet"), SNAPSHOT_SCHEMA))
+    return read_table(spark, os.path.join(folder, "plan_snapshot.parquet"), SNAPSHOT_SCHEMA)
+
+
+def plan_revision_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.plan_revision_drift(_snapshots(spark, folder))
+
+
+def plan_lead_time_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder, ["product_catalog", "actuals_load"])
+    return hindsight.plan_lead_time_accuracy(_snapshots(spark, folder), i.catalog, i.actuals)
+
+
+def accuracy_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return hindsight.accuracy_restatement(_inputs(spark, folder))
+
+
+def model_champion_selection(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder, ["model_forecast", "actuals_load"])
+    return hindsight.model_champion_selection(i.model, i.actuals)
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,6 +396,15 @@ def monthly_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_monthly_report(i, latest_month(i), work_folder(spark, "monthly_report"), "warn")
 
 
+def grid_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report of the latest plan month, with the plan taken from the planning-grid exports."""
+    from demandscore.plans.monthly import run_grid_report
+
+    i = read_inputs(spark, folder, ["plan_grid", "product_catalog", "model_forecast", "actuals_load"])
+    month = grid.grid_ingest(i.plan_grid).agg(F.max("month")).first()[0]
+    return run_grid_report(i, work_folder(spark, "grid_report"), month, "warn")
+
+
 def rolling_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     from demandscore.plans.trend_job import run_trend_report
 

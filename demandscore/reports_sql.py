@@ -712,6 +712,86 @@ SELECT s AS snapshot_month, p AS previous_snapshot, m AS month, b AS bu, k AS pr
 FROM moved
 """
 
+# The plan from the planning-grid exports, for the latest month in them.
+GRID_ACCURACY_REPORT = _with(GRID, "plan AS (SELECT * FROM parsed)", BRIDGE, _plan_keyed(), DETAIL, ROLLUP, CURRENT, ACT, MODEL,
+                             FACT_BODY) + "\nSELECT * FROM fact WHERE month = (SELECT max(month) FROM parsed)"
+
+FIRST_ACTUALS = f"""
+first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product, bu, month ORDER BY load_dtm, load_batch_id DESC,
+           actuals DESC NULLS LAST, bookings DESC NULLS LAST, source_file DESC) AS rn
+    FROM actuals_load WHERE product IS NOT NULL AND bu IS NOT NULL AND month IS NOT NULL) q
+  WHERE rn = 1),
+act_first AS (
+  SELECT CAST(date_trunc('month', month) AS DATE) AS month, {_norm('product')} AS product_key,
+         {_alias('bu')} AS bu_key, coalesce(sum(actuals), 0.0) AS actuals
+  FROM first GROUP BY ALL)"""
+
+ACCURACY_RESTATEMENT = FACT_CTES + "," + FIRST_ACTUALS + f""",
+paired AS (
+  SELECT rep.*, coalesce(f.actuals, 0.0) AS af FROM rep
+  LEFT JOIN act_first f ON f.month = rep.month AND f.product_key = {_norm('rep.product')} AND f.bu_key = {_norm('rep.bu_code')}),
+lines AS (
+  SELECT month, units, bu_code, bu_name, actuals, af, stats_fcast, marketing_fcast FROM paired
+  UNION ALL SELECT month, units, 'ALL', 'Total', actuals, af, stats_fcast, marketing_fcast FROM paired),
+g AS (
+  SELECT month, units, bu_code, bu_name, sum(af) AS a1, sum(actuals) AS a2, sum(stats_fcast) AS s, sum(marketing_fcast) AS m,
+         sum(abs(af - stats_fcast)) AS es1, sum(abs(actuals - stats_fcast)) AS es2,
+         sum(abs(af - marketing_fcast)) AS em1, sum(abs(actuals - marketing_fcast)) AS em2
+  FROM lines GROUP BY month, units, bu_code, bu_name),
+r AS (
+  SELECT month, units, bu_code, bu_name, a1 AS actuals_first, a2 AS actuals_now,
+         {_ratio('a1', 's')} AS stats_ratio_first, {_ratio('a2', 's')} AS stats_ratio_now,
+         {_ratio('a1', 'm')} AS marketing_ratio_first, {_ratio('a2', 'm')} AS marketing_ratio_now,
+         {_ratio('es1', 'a1')} AS stats_wape_first, {_ratio('es2', 'a2')} AS stats_wape_now,
+         {_ratio('em1', 'a1')} AS marketing_wape_first, {_ratio('em2', 'a2')} AS marketing_wape_now
+  FROM g),
+w AS (SELECT *, {_winner('stats_ratio_first', 'marketing_ratio_first', True)} AS winner_first,
+             {_winner('stats_ratio_now', 'marketing_ratio_now', True)} AS winner_now FROM r)
+SELECT *, winner_first IS DISTINCT FROM winner_now AS winner_changed FROM w"""
+
+PLAN_LEAD_TIME_ACCURACY = _with(
+    f"""
+plan AS (
+  SELECT snapshot_month, bu, location, geography, product, month,
+         {_nan('forecast_dollars')} AS forecast_dollars, {_nan('forecast_quantity')} AS forecast_quantity
+  FROM plan_snapshot)""", BRIDGE, _plan_keyed(), CURRENT, ACT) + f""",
+rollup AS (
+  SELECT snapshot_month, CAST(date_trunc('month', month) AS DATE) AS month, group_key, bu_code, bu_name, prod_fam, manager, units,
+         sum(CASE WHEN units = 'quantity' THEN coalesce(forecast_quantity, 0.0) ELSE coalesce(forecast_dollars, 0.0) END) AS fcast
+  FROM plan_keyed p JOIN bridge b ON p.sku_key = b.sku_key AND p.bu_key = b.bu_key
+  WHERE (p.route IS NULL OR p.route = b.group_norm) AND units IN ('quantity', 'dollars') GROUP BY ALL),
+f AS (
+  SELECT r.*, coalesce(a.actuals, 0.0) AS a FROM rollup r
+  LEFT JOIN act a ON a.month = r.month AND a.product_key = {_norm('r.group_key')} AND a.bu_key = {_norm('r.bu_code')}
+  WHERE r.month IN (SELECT month FROM act WHERE product_key IS NOT NULL AND bu_key IS NOT NULL)),
+lines AS (
+  SELECT month, snapshot_month, units, bu_code, bu_name, a, fcast FROM f
+  UNION ALL SELECT month, snapshot_month, units, 'ALL', 'Total', a, fcast FROM f),
+g AS (
+  SELECT month, snapshot_month, units, bu_code, bu_name, sum(a) AS actuals_sum, sum(fcast) AS forecast_sum, sum(abs(a - fcast)) AS abs_error_sum
+  FROM lines GROUP BY ALL)
+SELECT month, snapshot_month, CAST(datediff('month', snapshot_month, month) AS INTEGER) AS lead_months, units, bu_code, bu_name,
+       actuals_sum, forecast_sum, abs_error_sum, {_ratio('actuals_sum', 'forecast_sum')} AS accuracy_ratio,
+       {_ratio('abs_error_sum', 'actuals_sum')} AS wape
+FROM g"""
+
+MODEL_CHAMPION_SELECTION = _with(CURRENT, ACT, MODEL) + """,
+f AS (SELECT month, product_key, bu_key, model_type, sum(value) AS fcast FROM mk WHERE model_type IS NOT NULL GROUP BY ALL),
+e AS (SELECT f.*, a.actuals, abs(a.actuals - f.fcast) AS err FROM f LEFT JOIN act a USING (month, product_key, bu_key)),
+s AS (
+  SELECT now.month, now.product_key, now.bu_key, now.model_type, now.fcast, now.actuals,
+         count(past.err) AS scored, avg(past.err) AS error
+  FROM e now JOIN e past ON past.product_key = now.product_key AND past.bu_key = now.bu_key AND past.model_type = now.model_type
+       AND past.month < now.month AND past.month >= now.month - INTERVAL 12 MONTH
+  GROUP BY ALL HAVING count(past.err) > 0),
+b AS (SELECT *, row_number() OVER (PARTITION BY month, product_key, bu_key ORDER BY round(error, 6), scored DESC, model_type) AS place FROM s)
+SELECT b.month, b.product_key, b.bu_key, b.model_type, CAST(b.scored AS INTEGER) AS scored_months, b.error AS mean_abs_error,
+       b.fcast AS champion_fcast, p.stats_fcast AS library_fcast, b.actuals
+FROM b LEFT JOIN pref p USING (month, product_key, bu_key) WHERE b.place = 1"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "sku_bridge": SKU_BRIDGE,
     "current_actuals": CURRENT_ACTUALS,
@@ -779,4 +859,8 @@ REFERENCE_SQL: dict[str, str] = {
     "dq_gate": DQ_GATE,
     "error_contributors": ERROR_CONTRIBUTORS,
     "plan_revision_drift": PLAN_REVISION_DRIFT,
+    "grid_accuracy_report": GRID_ACCURACY_REPORT,
+    "accuracy_restatement": ACCURACY_RESTATEMENT,
+    "plan_lead_time_accuracy": PLAN_LEAD_TIME_ACCURACY,
+    "model_champion_selection": MODEL_CHAMPION_SELECTION,
 }

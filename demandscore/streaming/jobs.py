@@ -1,39 +1,37 @@
 """Structured Streaming jobs: keep the fact and plan-quality counts current as rows arrive.
 
 Every job keeps its progress in a checkpoint folder, so a restart resumes from the last
-committed micro-batch.  Sinks are idempotent: ``foreachBatch`` writers record the batch ids
-they committed and skip replays, and merged tables resolve keys with order-independent
-rules (latest delivery wins, counts replaced per key), so a replayed batch changes nothing.
+committed micro-batch.  Sinks are idempotent: ``foreachBatch`` writers commit the batch id with its
+result and skip replays, and merged tables resolve keys with order-independent rules (latest delivery
+wins, counts replaced per batch), so a replayed batch changes nothing.
 Streams are started with ``availableNow`` triggers, which process everything present and
 stop; the same code runs continuously with a processing-time trigger.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandscore import schemas
-from demandscore.functions.dates import first_of_month
-from demandscore.functions.keys import alias_bu, norm, strip
-from demandscore.operators.conform import _joinable_bridge, accuracy_fact
-from demandscore.plans import loads, tables
+from demandscore.functions.dates import ANY_MONTH
+from demandscore.functions.keys import strip
+from demandscore.operators.conform import (
+    actuals_rollup,
+    fact_from_parts,
+    model_preference,
+    plan_rollup,
+    skipped_plan_rows,
+)
+from demandscore.plans import loads, tables, versions
 from demandscore.rules import DEFAULT_RULES, Rules
 from demandscore.schemas import FACT_COLUMNS
 from demandscore.sources.tables import Inputs, clean_frame
 
 
-def _is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether a micro-batch was already merged (a replay after a restart)."""
-    if not tables.exists(spark, path):
-        return False
-    return tables.read(spark, path, ["batch_id"]).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
-def _record_batch(spark: SparkSession, path: str, batch_id: int) -> None:
-    tables.append(spark.createDataFrame([(batch_id,)], "batch_id bigint"), path)
-
-
 # -- fact kept current from an actuals stream -------------------------------------------------------
 def run_actuals_stream_fact(
     spark: SparkSession, actuals_path: str, static: Inputs, root: str, rules: Rules = DEFAULT_RULES,
@@ -41,36 +39,42 @@ def run_actuals_stream_fact(
 ) -> DataFrame:
     """Consume actuals deliveries as a stream and keep the fact current for every plan month.
 
-    Each micro-batch is merged into the current-actuals table, then the fact of the months
-    it touched is recomputed and those partitions replaced.  Months never touched keep the
-    fact computed when the job first started.
+    The plan and the model output are summed once, when the job first starts under ``root``, and stored.
+    Each micro-batch is merged into the current-actuals table; the fact of the months that it touched is then
+    the stored sums joined with those months' actuals, and is committed together with the batch id.  A plan or
+    model output that changed later needs a new ``root``.  Months never touched keep a fact without actuals.
     """
-    actuals_root, fact_path = tables.sub(root, "actuals"), tables.sub(root, "fact")
-    commits = tables.sub(root, "fact_batches")
-
-    def current_inputs() -> Inputs:
-        actuals_table = tables.sub(actuals_root, "table")
-        if tables.exists(spark, actuals_table):
-            actuals = loads.read_actuals_table(spark, actuals_root)
-        else:
-            actuals = spark.createDataFrame([], schemas.ACTUALS_LOAD)
-        return static.with_(actuals=actuals)
-
-    if not tables.exists(spark, fact_path):
-        tables.write_partitions(accuracy_fact(current_inputs(), None, rules), fact_path, ["month"])
+    actuals_root, fact_root = tables.sub(root, "actuals"), tables.sub(root, "fact")
+    sums = {"plan": lambda: plan_rollup(static.plan, static.catalog, None, rules),
+            "model": lambda: model_preference(static.model, None, rules)}
+    stored = {}
+    for name, compute in sums.items():
+        path, df = tables.sub(root, f"{name}_sums"), compute()
+        if not versions.latest(spark, path).number:
+            versions.publish(df, path, loads.months_present(df))
+        stored[name] = (path, df.schema)
+
+    def fact_of(months: list[dt.date] | None) -> DataFrame:
+        kept = [read_months(path, schema, months) for path, schema in stored.values()]
+        return fact_from_parts(kept[0], actuals_rollup(loads.read_actuals_table(spark, actuals_root), months, rules), kept[1]).select(*FACT_COLUMNS)
+
+    def read_months(path: str, schema: StructType, months: list[dt.date] | None) -> DataFrame:
+        version = versions.latest(spark, path)
+        parts = version.parts if months is None else {m: load for m, load in version.parts.items() if m in months}
+        return versions.read(spark, path, schema, versions.Version(parts=parts))
+
+    fact = fact_of(None)
+    if not versions.latest(spark, fact_root).number:
+        versions.publish(fact, fact_root, loads.months_present(fact))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _is_committed(spark, commits, batch_id):
+        if versions.latest(spark, fact_root).notes == (str(batch_id),):  # replayed after a restart
             return
         rows = clean_frame(batch)
-        months = [r["m"] for r in rows.where(F.col("month").isNotNull())
-                  .select(first_of_month("month").alias("m")).distinct().collect()]
         # One delivery batch may arrive over several micro-batches: merge every row.
         loads.upsert_actuals(rows, actuals_root, skip_applied=False)
-        if months:
-            fact = accuracy_fact(current_inputs(), months, rules).checkpoint()
-            tables.write_partitions(fact, fact_path, ["month"])
-        _record_batch(spark, commits, batch_id)
+        months = loads.months_present(rows)
+        versions.publish(fact_of(months), fact_root, months, [str(batch_id)])
 
     reader = spark.readStream.schema(schemas.ACTUALS_LOAD)
     if max_files_per_trigger:
@@ -79,27 +83,30 @@ def run_actuals_stream_fact(
              .option("checkpointLocation", tables.sub(root, "_stream_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return tables.read(spark, fact_path, FACT_COLUMNS)
+    return versions.read(spark, fact_root, fact.schema)
 
 
 # -- plan quality counts from a plan stream ---------------------------------------------------------
 QUALITY_KEY = ["bu", "location", "geography", "product", "month"]
 KEY_COUNTS_SCHEMA = (
     "bu string, location string, geography string, product string, month date, rows bigint, "
-    "non_americas_rows bigint, nan_or_null_dollars bigint, batch_id bigint"
+    "non_americas_rows bigint, nan_or_null_dollars bigint"
 )
 
 
 def run_stream_source_quality(
-    spark: SparkSession, plan_path: str, root: str, rules: Rules = DEFAULT_RULES,
+    spark: SparkSession, plan_path: str, root: str, rules: Rules = DEFAULT_RULES, compact_every: int = 20,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running per-month quality counts of a plan stream.
 
     Each micro-batch is counted per full plan key and stored under its batch id, so a batch that is
-    replayed after a stop replaces its own counts.  The result adds up all batches per key, then per
-    month.  State lives in that table, not in an ever-growing streaming state store.
+    replayed after a stop replaces its own counts.  Every ``compact_every`` batches the counts so far are added
+    up per key and committed with the last batch id they hold; from then on, only later batches are added to
+    them.  So what a reader adds up stays within the number of keys and ``compact_every`` batches, and a
+    compaction that was stopped changes nothing.  State lives in these tables, not in a streaming state store.
     """
-    keys_path = tables.sub(root, "key_counts")
+    batches, totals = tables.sub(root, "key_counts"), tables.sub(root, "key_totals")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         fd = F.col("forecast_dollars")
@@ -108,15 +115,31 @@ def run_stream_source_quality(
             F.count_if(~F.upper(strip("geography")).eqNullSafe(F.lit(rules.geography))).alias("non_americas_rows"),
             F.count_if(fd.isNull() | F.isnan(fd)).alias("nan_or_null_dollars"),
         )
-        tables.write_partitions(counted.withColumn("batch_id", F.lit(batch_id).cast("bigint")), keys_path, ["batch_id"])
+        counted.write.mode("overwrite").parquet(tables.sub(batches, str(batch_id)))
+        if (batch_id + 1) % compact_every == 0:
+            versions.publish(key_counts(spark, root), totals, notes=[str(batch_id)])
 
-    query = (spark.readStream.schema(schemas.PLAN_FORECAST).parquet(plan_path).writeStream.foreachBatch(count)
+    reader = spark.readStream.schema(schemas.PLAN_FORECAST)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(plan_path).writeStream.foreachBatch(count)
              .option("checkpointLocation", tables.sub(root, "_stream_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    keys = spark.read.schema(KEY_COUNTS_SCHEMA).parquet(keys_path).groupBy(*QUALITY_KEY).agg(
-        *[F.sum(c).alias(c) for c in ("rows", "non_americas_rows", "nan_or_null_dollars")])
-    return plan_quality_by_month(keys)
+    return plan_quality_by_month(key_counts(spark, root))
+
+
+def key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per plan key over all micro-batches: the last committed totals and the batches after them."""
+    batches, totals = tables.sub(root, "key_counts"), tables.sub(root, "key_totals")
+    schema = StructType.fromDDL(KEY_COUNTS_SCHEMA)
+    version = versions.latest(spark, totals)
+    last = int(version.notes[0]) if version.notes else -1
+    later = [tables.sub(batches, name) for name in tables.names(spark, batches) if int(name) > last]
+    counts = versions.read(spark, totals, schema, version)
+    if later:
+        counts = counts.unionByName(spark.read.schema(schema).parquet(*later))
+    return counts.groupBy(*QUALITY_KEY).agg(*[F.sum(c).alias(c) for c in ("rows", "non_americas_rows", "nan_or_null_dollars")])
 
 
 def plan_quality_by_month(key_counts: DataFrame) -> DataFrame:
@@ -141,21 +164,9 @@ def run_stream_skipped_plan_rows(
     """
     out = tables.sub(root, "skipped_rows")
     stream = clean_frame(spark.readStream.schema(schemas.PLAN_FORECAST).parquet(plan_path))
-    skipped = _skipped_all_months(stream, catalog, rules)
+    skipped = skipped_plan_rows(stream, catalog, ANY_MONTH, rules)
     query = (skipped.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", tables.sub(root, "_stream_checkpoint"))
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema("bu string, product string, month date, reason string").parquet(out)
-
-
-def _skipped_all_months(plan: DataFrame, catalog: DataFrame, rules: Rules) -> DataFrame:
-    """Skipped rows over every month, NULL months included."""
-    bu_key = norm("bu")
-    if rules.alias_plan_bu:
-        bu_key = alias_bu(bu_key, rules)
-    keyed = plan.where(F.upper(F.col("geography")) == F.lit(rules.geography)).select(
-        "bu", "product", "month", norm("product").alias("sku_key"), bu_key.alias("bu_key"))
-    keys = _joinable_bridge(catalog, rules).select("sku_key", "bu_key")
-    return keyed.join(keys, ["sku_key", "bu_key"], "left_anti").select(
-        "bu", "product", "month", F.lit(rules.skip_reason).alias("reason"))

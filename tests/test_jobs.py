@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandscore import reports, schemas
 from demandscore.operators import conform, quality
-from demandscore.plans import backfill, loads, tables
+from demandscore.plans import backfill, loads, tables, versions
 from demandscore.plans.monthly import run_monthly_report
 from demandscore.plans.trend_job import NoCompleteMonths, run_trend_report
 from demandscore.sources.tables import read_inputs
@@ -325,7 +325,8 @@ def test_streams_over_several_micro_batches_equal_batch(spark, sf_small, scratch
     static = i.with_(actuals=None)
     streamed = run_actuals_stream_fact(spark, landing, static, os.path.join(scratch_dir, "fact_job"),
                                        max_files_per_trigger=1)
-    assert tables.read(spark, os.path.join(scratch_dir, "fact_job", "fact_batches")).count() == 4
+    version = versions.latest(spark, os.path.join(scratch_dir, "fact_job", "fact"))
+    assert (version.number, version.notes) == (5, ("3",))
     assert mismatches(streamed.collect(), conform.accuracy_fact(i).collect()) == []
 
     plan_in = _write_in_arrival_order(spark, i.plan, "month", 3, os.path.join(scratch_dir, "plan_in"))
