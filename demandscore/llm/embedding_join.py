@@ -6,6 +6,9 @@ of the squared distance.  So each block is joined on its own, by range: vectors
 the block's first dimension, as wide as the block's budget, and meet those of their own and the next band.
 Pairs within the budget in any block are candidates, and each is then compared exactly, in double precision.
 
+A pair may be within the budget in several blocks; it counts in the first of them.  All tasks must agree on
+which that is, whatever their machine, so each vector is rotated only once and squares are added in a fixed order.
+
 Vectors travel in tiles of up to ``TILE``, and a tile is compared with a tile at a time.  What comes back is
 a count per vector and enough links to hold groups together, never a row for each pair.
 """
@@ -24,8 +27,8 @@ from demandscore.llm.shared import small_side, stored
 
 BLOCKS = 4
 TILE = 1024
-#: Each band's tiles are spread over this many tasks.
-SPREAD = 4
+#: A band's tiles are spread over at least ``SPREAD`` tasks, with at most ``TASK_TILES`` of them to compare in each.
+SPREAD, TASK_TILES = 4, 8
 PAIRS_AT_ONCE = 1 << 15
 
 
@@ -58,6 +61,10 @@ def embedding_join(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     copies = rows.where(sane).join(same, "embedding").select("vec_id", "first", "node", "copies")
     copies = stored(copies, "vector-copies")
 
+    def budget(n_blocks: int) -> float:
+        """The squared distance allowed in one block, with room for rounding."""
+        return (2 - 2 * cosine) / n_blocks * (1 + 1e-9) + 1e-12
+
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(batch["embedding"].value_lengths(), dtype=np.int64)
@@ -65,22 +72,24 @@ def embedding_join(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                 part = batch.filter(pa.array(sizes == size))
                 values = np.asarray(part["embedding"].flatten()).reshape(-1, size)
                 n_blocks = min(BLOCKS, size)
-                turned, width = _unit(values) @ rotation(size), np.sqrt((2 - 2 * cosine) / n_blocks) * (1 + 1e-9)
+                turned, width = _unit(values) @ rotation(size), np.sqrt(budget(n_blocks)) * (1 + 1e-9)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, turned.size + 1, size), pa.int32()), pa.array(turned.reshape(-1)))
                 for k, dims in enumerate(np.array_split(np.arange(size), n_blocks)):
                     band = np.floor(turned[:, dims[0]] / width).astype(np.int64)
                     columns = [pa.array(np.full(len(part), v)) for v in (size, k)]
-                    yield pa.record_batch([*columns, pa.array(band), part["node"], part["first"], part["copies"], part["embedding"]], ["size", "block", "band", "node", "first", "copies", "embedding"])
+                    yield pa.record_batch([*columns, pa.array(band), part["node"], part["first"], part["copies"], lists], ["size", "block", "band", "node", "first", "copies", "turned"])
 
-    schema = "size long, block long, band long, node long, first long, copies long, embedding array<double>"
+    schema = "size long, block long, band long, node long, first long, copies long, turned array<double>"
     placed = same.select("embedding", "node", "first", "copies").mapInArrow(bands, schema)
     cell = ["size", "block", "band"]
     count = placed.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    count = small_side(stored(count.withColumn("parts", F.greatest(F.lit(SPREAD), F.ceil(F.col("tiles") / TASK_TILES))), "bands"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
-    tiles = placed.join(small_side(stored(count, "bands")), cell).select(*cell, tile, F.struct("node", "first", "copies", "embedding").alias("one"))
+    tiles = placed.join(count, cell).select(*cell, tile, F.struct("node", "first", "copies", "turned").alias("one"))
     tiles = stored(tiles.groupBy(*cell, "tile").agg(F.collect_list("one").alias("tile_rows")), "tiles")
-    left = tiles.select(*cell, F.pmod("tile", F.lit(SPREAD)).alias("part"), F.col("tile").alias("a_tile"), F.col("tile_rows").alias("a"))
+    left = tiles.join(count, cell).select(*cell, F.pmod("tile", F.col("parts")).alias("part"), F.col("tile").alias("a_tile"), F.col("tile_rows").alias("a"))
     right = tiles.select("size", "block", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), F.col("band").alias("b_band"), F.col("tile").alias("b_tile"), F.col("tile_rows").alias("b"))
-    right = right.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("part"))
+    right = right.join(count, cell).select("*", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")).drop("tiles", "parts")
     met = left.join(right, [*cell, "part"]).where("b_band > band or a_tile <= b_tile").select("block", (F.expr("b_band = band and a_tile = b_tile")).alias("same"), "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,27 +98,29 @@ def embedding_join(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                 yield from tile_pair(batch["block"][i].as_py(), batch["same"][i].as_py(), batch["a"][i].values, batch["b"][i].values)
 
     def unpacked(tile: pa.StructArray) -> tuple[np.ndarray, ...]:
-        values = np.asarray(tile.field("embedding").flatten()).reshape(len(tile), -1)
-        unit = _unit(values)
-        return tuple(np.asarray(tile.field(c)) for c in ("node", "first", "copies")) + (unit, unit @ rotation(unit.shape[1]))
+        turned = np.asarray(tile.field("turned").flatten()).reshape(len(tile), -1)
+        return tuple(np.asarray(tile.field(c)) for c in ("node", "first", "copies")) + (turned, np.ascontiguousarray(turned.T))
 
     def tile_pair(block: int, same: bool, a: pa.StructArray, b: pa.StructArray) -> Iterator[pa.RecordBatch]:
         a, b = unpacked(a), unpacked(b)
-        size = a[4].shape[1]
-        parts = np.array_split(np.arange(size), min(BLOCKS, size))
-        budget = (2 - 2 * cosine) / len(parts)
-        x, y = a[4][:, parts[block]].astype(np.float32), b[4][:, parts[block]].astype(np.float32)
-        near = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T) <= budget + 1e-5
+        parts = np.array_split(np.arange(a[3].shape[1]), min(BLOCKS, a[3].shape[1]))
+        allowed = budget(len(parts))
+        x, y = a[3][:, parts[block]].astype(np.float32), b[3][:, parts[block]].astype(np.float32)
+        near = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T) <= allowed + 1e-5
         if same:
             near &= a[0][:, None] < b[0][None, :]
         i, j = np.nonzero(near)
-        linked = np.zeros(len(i), dtype=bool)
+        linked = [i[:0]]
         for k in range(0, len(i), PAIRS_AT_ONCE):
-            p, q = i[k : k + PAIRS_AT_ONCE], j[k : k + PAIRS_AT_ONCE]
-            apart = (a[4][p] - b[4][q]) ** 2
-            by_block = np.stack([apart[:, d].sum(1) for d in parts])
-            # A pair may be a candidate in several blocks; it counts in the one where it is closest.
-            linked[k : k + PAIRS_AT_ONCE] = (by_block.argmin(0) == block) & ((a[3][p] * b[3][q]).sum(1) >= cosine)
+            at = np.arange(k, min(k + PAIRS_AT_ONCE, len(i)))
+            at = at[(a[3][i[at]] * b[3][j[at]]).sum(1) >= cosine]
+            for number, dims in enumerate(parts[: block + 1]):
+                apart = np.zeros(len(at))
+                for d in dims:
+                    apart += (a[4][d][i[at]] - b[4][d][j[at]]) ** 2
+                at = at[(apart <= allowed) == (number == block)]
+            linked.append(at)
+        linked = np.concatenate(linked)
         i, j = i[linked], j[linked]
         if len(i):
             nodes, at = np.unique(np.concatenate([a[0][i], b[0][j]]), return_inverse=True)

@@ -229,6 +229,16 @@ def test_embedding_join_equals_all_pairs(spark):
     assert embedding_join(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("tile", [7, 64, 1024])
+def test_scaled_copies_count_once_in_tiles_of_any_size(spark, monkeypatch, tile):
+    # Copies that differ only by a factor are 0 apart but for rounding, in every block.
+    monkeypatch.setattr("demandscore.llm.embedding_join.TILE", tile)
+    base = np.random.default_rng(8).normal(size=(50, 24))
+    rows = [(i, v) for i, v in enumerate(np.concatenate([base * k for k in (1.0, 3.0, 0.7, 1e-9, 1e9)]).tolist())]
+    found = embedding_join(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id % 50 == r.component_id, r.n_links) for r in found} == {(True, 4)}
+
+
 def test_token_files_give_back_every_id(spark, odd, none, scratch_dir):
     from tokenizers import Tokenizer
 
