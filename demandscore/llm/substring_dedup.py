@@ -6,13 +6,15 @@ all windows occur once, so counting them all exactly would shuffle the collectio
 * First pass: each window names one *anchor*, the run of ``ANCHOR`` words in it with the smallest hash.
   Equal windows name equal anchors, so the count of an anchor is never below that of its windows.
   Partitions count anchors in a count-min sketch; the merged sketch overestimates every window's count.
-* Second pass: only windows whose anchor looks repeated are grouped, by 128 bits of hash.  Groups of
-  one are the sketch's mistakes; their number is small, and only they go back to the documents.
+* Windows at the edge of a repeated passage share its anchor without being repeated.  So windows whose anchor
+  looks repeated are counted in a second sketch, by their own hash.
+* Second pass: only windows that look repeated in both sketches are grouped, by 128 bits of hash.  Groups of
+  one are the sketches' mistakes.  They are rare, and only documents that hold one are shuffled to correct it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandscore.llm.hashing import Words, mix, slices, words_of
-from demandscore.llm.shared import small_side, stored
-from demandscore.llm.sketch import cells_for, looks_repeated, merged, partial_rows, places
+from demandscore.llm.shared import stored
+from demandscore.llm.sketch import cells_for, joined_where_known, looks_repeated, merged, partial_rows, places
 
 ANCHOR = 17
 SKETCH_ROWS = 2
@@ -61,30 +63,42 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
     the windows of repeated rows are all repeated; doc_id may be null or repeated.
     """
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for part in slices(batch):
-                _, at, runs = _anchors(words_of(part["text"]), window)
-                held.append(runs[np.unique(at)])
-                if sum(map(len, held)) >= 1 << 20:
-                    yield from counted(held)
-                    held = []
-        if held:
-            yield from counted(held)
-
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        hashes = np.sort(np.concatenate(held))
-        again = hashes[1:][hashes[1:] == hashes[:-1]]
-        once, twice = (np.concatenate(places(x, cells, SKETCH_ROWS)) for x in (hashes, again))
-        yield from partial_rows(once, twice)
-
-    def suspected(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the windows that look repeated."""
+    def counts(items: Callable[[Words], np.ndarray], cells: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """What a task adds to a sketch of the hashes that ``items`` makes of the words."""
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[np.ndarray] = []
+            for batch in batches:
+                for part in slices(batch):
+                    held.append(items(words_of(part["text"])))
+                    if sum(map(len, held)) >= 1 << 20:
+                        yield from counted(held)
+                        held = []
+            if held:
+                yield from counted(held)
+
+        def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            hashes = np.sort(np.concatenate(held))
+            again = hashes[1:][hashes[1:] == hashes[:-1]]
+            once, twice = (np.concatenate(places(x, cells, SKETCH_ROWS)) for x in (hashes, again))
+            yield from partial_rows(once, twice)
+
+        return fill
+
+    def anchors(words: Words) -> np.ndarray:
+        _, at, runs = _anchors(words, window)
+        return runs[np.unique(at)]
+
+    def suspected(words: Words, final: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the windows that look repeated; by their anchors alone if not ``final``."""
         starts, at, runs = _anchors(words, window)
-        anchors, of = np.unique(at, return_inverse=True)
-        starts = starts[looks_repeated(sketch.value, runs[anchors], SKETCH_ROWS)[of]]
-        return starts, words.windows(window)[0][starts]
+        unique, of = np.unique(at, return_inverse=True)
+        starts = starts[looks_repeated(by_anchor.value, runs[unique], SKETCH_ROWS)[of]]
+        hashes = words.windows(window)[0][starts]
+        if final:
+            repeated = looks_repeated(by_window.value, hashes, SKETCH_ROWS)
+            starts, hashes = starts[repeated], hashes[repeated]
+        return starts, hashes
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,11 +135,12 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
                     kept.append(b" ".join(own_words).decode())
                 yield pa.record_batch([part["doc_id"], pa.array(words.counts), pa.array(removed), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    docs = docs.select("doc_id", "text")
+    docs, texts = docs.select("doc_id", "text"), docs.select("text")
     cells = cells_for(docs, bytes_per_item=60, cells_per_item=8)
-    sketch = merged(docs.select("text"), fill, cells)
+    by_anchor = merged(texts, counts(anchors, cells), cells)
+    cells = cells_for(docs, bytes_per_item=60, cells_per_item=32)
+    by_window = merged(texts, counts(lambda words: suspected(words, final=False)[1], cells), cells)
     windows = docs.mapInArrow(suspects, "doc_id long, a long, b long")
     single = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc_id").alias("of")).where("n = 1")
     single = stored(single.groupBy("of").agg(F.collect_list("a").alias("single")), "single-windows")
-    marked = docs.join(small_side(single, 100_000), F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "single")
-    return marked.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+    return joined_where_known(docs, single).mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
