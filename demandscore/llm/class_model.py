@@ -188,11 +188,20 @@ def fit_class_model(texts: DataFrame, sent_words: int = SENT_WORDS) -> ClassMode
     def core_pairs(words: Words) -> list[np.ndarray]:
         place = shared.value[1][_place(shared.value[0], words.hashes)]
         both = (np.diff(words.owner()) == 0) & (place[1:] >= 0) & (place[:-1] >= 0) if len(place) else np.empty(0, bool)
-        return [(place[:-1][both] * CORE_WORDS + place[1:][both]).astype(np.int64)]
+        return [place[:-1][both].astype(np.int64), place[1:][both].astype(np.int64)]
 
-    found = _counted(texts, ["pair"], core_pairs).toPandas()
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One word's counts of all words after it, as one row of numbers."""
+        for batch in batches:
+            for i in range(len(batch)):
+                after, counts_after = np.zeros(len(shared.value[0])), batch["found"][i].values
+                after[np.asarray(counts_after.field("after"))] = np.asarray(counts_after.field("n"))
+                yield pa.record_batch([batch["before"].slice(i, 1), pa.array([after.tobytes()])], ["before", "after"])
+
+    found = _counted(texts, ["before", "after"], core_pairs).groupBy("before").agg(F.collect_list(F.struct("after", "n")).alias("found"))
     pairs = np.zeros((len(keys), len(keys)))
-    pairs[found["pair"].to_numpy(dtype=np.int64) // CORE_WORDS, found["pair"].to_numpy(dtype=np.int64) % CORE_WORDS] = found["n"]
+    for row in stored(found.mapInArrow(packed, "before long, after binary"), "word-pairs").toLocalIterator():
+        pairs[row["before"]] = np.frombuffer(row["after"])
     own = exchange(pairs) if len(keys) else np.empty(0, np.int64)
     core_class = own[by_key]
     known = spark.sparkContext.broadcast((keys, core_class))
@@ -242,7 +251,8 @@ def fit_class_model(texts: DataFrame, sent_words: int = SENT_WORDS) -> ClassMode
     totals = table.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().astype("int64")
     class_total, class_words = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
     class_total[totals["class"]], class_words[totals["class"]] = totals["n"], totals["words"]
-    after = np.log10((after + ADDED) / (after + ADDED).sum(1, keepdims=True))
+    after += ADDED * np.r_[(class_words > 0) | (np.arange(CLASSES + 1) == RARE), True]  # no chance for classes without words
+    after = np.log10(np.maximum(after / after.sum(1, keepdims=True), np.finfo(float).tiny))
     return ClassModel(keys, n, word_class, after, class_total, class_words, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), table)
 
 
@@ -255,7 +265,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     as it is, null or repeated.
     """
     total = np.log10(model.n_tokens + ADDED * (model.n_distinct + 1))
-    share = np.log10(model.class_total + ADDED * (model.class_words + (np.arange(CLASSES + 1) == RARE)))  # with one place for unseen words
+    share = np.log10(np.maximum(model.class_total + ADDED * (model.class_words + (np.arange(CLASSES + 1) == RARE)), ADDED))  # with one place for unseen words
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.word_class, np.log10(model.word_counts + ADDED), share, model.after))
     end_base, end_known = np.log10(model.n_texts + ADDED) - total, int(model.n_texts > 0)
 

@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from demandscore.llm.class_model import fit_class_model, score_texts
+from demandscore.llm.class_model import CLASSES, fit_class_model, score_texts
 from demandscore.llm.decontaminate import closest, find_benchmark_items, masks, without_benchmark_items
 from demandscore.llm.embedding_join import embedding_join
+from demandscore.llm.hashing import words_of
 from demandscore.llm.line_dedup import line_dedup
 from demandscore.llm.mixing import in_training_order, mix_sources, mixed_documents
 from demandscore.llm.ngram_join import ngram_join, one_of_each
@@ -286,6 +287,31 @@ def test_class_model_adds_up_and_beats_single_words(spark, odd, none):
     assert score_texts(odd, fit_class_model(none)).agg(F.sum("n_known")).first()[0] == 0
 
 
+def test_class_model_scores_are_probabilities(spark):
+    draw = np.random.default_rng(9)
+    texts = [" ".join(f"{'ab'[j % 2]}{int(draw.zipf(1.5)) % 200}" for j in range(draw.integers(1, 60))) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_class_model(table.where("doc_id < 250"))
+    known = {np.int64(r.word).astype(np.uint64).item(): (r.n, r["class"]) for r in model.table.collect()}
+    total, size, rare, end = model.class_total, model.class_words, CLASSES, CLASSES + 1
+
+    def chance(n, own):
+        return (n + 0.1) / (total[own] + 0.1 * (size[own] + (own == rare)))
+
+    in_class = np.zeros(CLASSES + 1)
+    for n, own in known.values():
+        in_class[own] += chance(n, own)
+    in_class[rare] += chance(0, rare)  # any unseen word
+    np.testing.assert_allclose((10 ** model.after)[:, :end] @ in_class + 10 ** model.after[:, end], 1)
+    for r in score_texts(table, model).where("doc_id % 7 = 0").collect():
+        before, score = end, 0.0
+        for word in words_of(pa.array([texts[r.doc_id]])).hashes.tolist():
+            n, own = known.get(word, (0, rare))
+            score += model.after[before, own] + np.log10(chance(n, own))
+            before = own
+        assert r.score == pytest.approx(score + model.after[before, end])
+
+
 def test_class_model_does_not_depend_on_how_many_words_are_sent(spark):
     draw = np.random.default_rng(6)
     # Made-up sentences of words of two kinds in turn, more words than exchange puts into classes.
