@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, schedule: DataFrame | None = None, max_repeats:
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     order = F.xxhash64("doc_id", "text").alias("order")
-    sized = docs.select("doc_id", "source", size, order, F.struct(F.lit(0).alias("none"), *carry).alias("carried"))
+    sized = docs.select("doc_id", "source", size, order, (F.struct(*carry) if carry else F.lit(None).cast("string")).alias("carried"))
     in_range = F.shiftrightunsigned("order", 64 - (RANGES.bit_length() - 1)).alias("range")
     ranges = stored(sized.groupBy("source", in_range).agg(F.sum("size").alias("range_size")), "source-ranges")
     sources = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
