@@ -127,10 +127,10 @@ def words_of(texts: pa.Array, fold_case: bool = False, between: bytes = SPACES)
     return Words(mix(sums), first, starts, data, edges)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts together hold about ``SLICE_BYTES``."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts together hold about ``size`` bytes."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64)
-    group = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    group = (np.cumsum(sizes) - sizes) // size
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     for start, end in zip(edges, edges[1:]):
         if end > start:

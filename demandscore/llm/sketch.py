@@ -82,25 +82,22 @@ def looks_repeated(bitmap: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndar
     return every
 
 
-def joined_where_known(docs: DataFrame, side: DataFrame) -> DataFrame:
-    """Left join of ``docs(doc_id, ...)`` with the stored table ``side(of, ...)`` that shuffles few documents.
-
-    A Bloom filter of the ids in ``side`` goes to every executor.  Documents that it doesn't know have no partner
-    and stay where they are.  A null id meets a null id.
-    """
-    cells = min(MAX_CELLS, 1 << (max(SEGMENT, 16 * side.count()) - 1).bit_length())
+def id_filter(ids: DataFrame) -> Broadcast:
+    """A Bloom filter of the stored numbers ``ids(id)``, for ``may_hold``; null counts as 0."""
+    cells = min(MAX_CELLS, 1 << (max(SEGMENT, 16 * ids.count()) - 1).bit_length())
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.concatenate(places(np.asarray(batch["id"]).view(np.uint64), cells, 2))
+            at = np.concatenate(places(_numbers(batch["id"]), cells, 2))
             yield from partial_rows(at, at)
 
-    known_ids = merged(side.select(F.xxhash64("of").alias("id")), fill, cells)
+    return merged(ids, fill, cells)
+
+
+def may_hold(bitmap: np.ndarray, ids: pa.Array) -> np.ndarray:
+    """Whether each id is among those of the filter; true for all of them and for one in a hundred others or so."""
+    return looks_repeated(bitmap, _numbers(ids), 2)
 
-    @F.arrow_udf("boolean")
-    def known(ids: pa.Array) -> pa.Array:
-        return pa.array(looks_repeated(known_ids.value, np.asarray(ids).view(np.uint64), 2))
 
-    marked = docs.withColumn("known", known(F.xxhash64("doc_id")))
-    partners = marked.where("known").drop("known").join(side, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
-    return partners.unionByName(marked.where("not known").drop("known"), allowMissingColumns=True)
+def _numbers(ids: pa.Array) -> np.ndarray:
+    return np.asarray(ids.fill_null(0)).astype(np.int64).view(np.uint64)

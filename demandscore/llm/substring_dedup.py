@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from demandscore.llm.hashing import Words, mix, slices, words_of
 from demandscore.llm.shared import stored
-from demandscore.llm.sketch import cells_for, joined_where_known, looks_repeated, merged, partial_rows, places
+from demandscore.llm.sketch import cells_for, id_filter, looks_repeated, may_hold, merged, partial_rows, places
 
 ANCHOR = 17
-SKETCH_ROWS = 2
+ANCHOR_ROWS, WINDOW_ROWS = 2, 3
+#: Texts worked on at once, in bytes, and hashes that a task counts before it passes them on.
+SLICE, HELD = 1 << 20, 1 << 19
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,15 +65,15 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
     the windows of repeated rows are all repeated; doc_id may be null or repeated.
     """
 
-    def counts(items: Callable[[Words], np.ndarray], cells: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counts(items: Callable[[Words], np.ndarray], cells: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """What a task adds to a sketch of the hashes that ``items`` makes of the words."""
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: list[np.ndarray] = []
             for batch in batches:
-                for part in slices(batch):
+                for part in slices(batch, size=SLICE):
                     held.append(items(words_of(part["text"])))
-                    if sum(map(len, held)) >= 1 << 20:
+                    if sum(map(len, held)) >= HELD:
                         yield from counted(held)
                         held = []
             if held:
@@ -80,7 +82,7 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
         def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             hashes = np.sort(np.concatenate(held))
             again = hashes[1:][hashes[1:] == hashes[:-1]]
-            once, twice = (np.concatenate(places(x, cells, SKETCH_ROWS)) for x in (hashes, again))
+            once, twice = (np.concatenate(places(x, cells, rows)) for x in (hashes, again))
             yield from partial_rows(once, twice)
 
         return fill
@@ -93,16 +95,16 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
         """Starts and hashes of the windows that look repeated; by their anchors alone if not ``final``."""
         starts, at, runs = _anchors(words, window)
         unique, of = np.unique(at, return_inverse=True)
-        starts = starts[looks_repeated(by_anchor.value, runs[unique], SKETCH_ROWS)[of]]
+        starts = starts[looks_repeated(by_anchor.value, runs[unique], ANCHOR_ROWS)[of]]
         hashes = words.windows(window)[0][starts]
         if final:
-            repeated = looks_repeated(by_window.value, hashes, SKETCH_ROWS)
+            repeated = looks_repeated(by_window.value, hashes, WINDOW_ROWS)
             starts, hashes = starts[repeated], hashes[repeated]
         return starts, hashes
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 words = words_of(part["text"])
                 starts, hashes = suspected(words)
                 owner = pa.array(np.searchsorted(words.first, starts, "right") - 1)
@@ -111,11 +113,11 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 words = words_of(part["text"])
                 starts, hashes = suspected(words)
                 owner = np.searchsorted(words.first, starts, "right") - 1
-                single = part["single"]
+                single = part["single"] if "single" in part.schema.names else pa.nulls(len(part), pa.list_(pa.int64()))
                 ends = np.r_[0, np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(single), 0)))]
                 own = np.asarray(single.flatten()).view(np.uint64)
                 repeated = np.ones(len(starts), dtype=bool)
@@ -135,12 +137,24 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
                     kept.append(b" ".join(own_words).decode())
                 yield pa.record_batch([part["doc_id"], pa.array(words.counts), pa.array(removed), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    docs, texts = docs.select("doc_id", "text"), docs.select("text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("text")
     cells = cells_for(docs, bytes_per_item=60, cells_per_item=8)
-    by_anchor = merged(texts, counts(anchors, cells), cells)
+    by_anchor = merged(texts, counts(anchors, cells, ANCHOR_ROWS), cells)
     cells = cells_for(docs, bytes_per_item=60, cells_per_item=32)
-    by_window = merged(texts, counts(lambda words: suspected(words, final=False)[1], cells), cells)
+    by_window = merged(texts, counts(lambda words: suspected(words, final=False)[1], cells, WINDOW_ROWS), cells)
     windows = docs.mapInArrow(suspects, "doc_id long, a long, b long")
     single = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc_id").alias("of")).where("n = 1")
     single = stored(single.groupBy("of").agg(F.collect_list("a").alias("single")), "single-windows")
-    return joined_where_known(docs, single).mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+    mistaken = id_filter(single.select(F.col("of").alias("id")))
+
+    def with_mistakes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(mistaken.value, batch["doc_id"])))
+
+    def remove_where_right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from remove(batch.filter(pa.array(~may_hold(mistaken.value, batch["doc_id"]))) for batch in batches)
+
+    schema = "doc_id long, n_words long, n_removed long, kept string"
+    corrected = docs.mapInArrow(with_mistakes, docs.schema).join(single, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    return docs.mapInArrow(remove_where_right, schema).union(corrected.select("doc_id", "text", "single").mapInArrow(remove, schema))
