@@ -44,10 +44,10 @@ def _powers_of(base: np.uint64, n: int) -> np.ndarray:
     """base**0 ... base**(n-1) modulo 2**64, kept for the next call."""
     have = _powers.get(int(base))
     if have is None or len(have) < n:
-        have = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        have = np.full(1 << n.bit_length(), base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if n <= SLICE_BYTES + 1:
+        if n <= 2 * SLICE_BYTES:
             _powers[int(base)] = have
     return have[:n]
 

@@ -141,7 +141,7 @@ def substring_dedup(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select("text")
     cells = cells_for(docs, bytes_per_item=60, cells_per_item=8)
     by_anchor = merged(texts, counts(anchors, cells, ANCHOR_ROWS), cells)
-    cells = cells_for(docs, bytes_per_item=60, cells_per_item=32)
+    cells = cells_for(docs, bytes_per_item=60, cells_per_item=16)
     by_window = merged(texts, counts(lambda words: suspected(words, final=False)[1], cells, WINDOW_ROWS), cells)
     windows = docs.mapInArrow(suspects, "doc_id long, a long, b long")
     single = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("doc_id").alias("of")).where("n = 1")
