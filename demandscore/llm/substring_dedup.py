@@ -29,7 +29,7 @@ from demandscore.llm.sketch import cells_for, id_filter, looks_repeated, may_hol
 ANCHOR = 17
 ANCHOR_ROWS, WINDOW_ROWS = 2, 3
 #: Texts worked on at once, in bytes, and hashes that a task counts before it passes them on.
-SLICE, HELD = 1 << 20, 1 << 19
+SLICE, HELD = 1 << 18, 1 << 18
 
 
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
