@@ -201,6 +201,12 @@ def test_training_order_follows_the_schedule(spark, docs):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter(r.doc_id for r in rows if 2 * r.words >= r.size)
 
 
+def test_mix_accepts_any_column_name(docs):
+    table = docs.select("doc_id", "text", "source", *[F.lit(1).alias(c) for c in ("none", "carried", "takes", "position", "at")])
+    mixed = mixed_documents(table)
+    assert mixed.columns == table.columns and mixed.count() > 0
+
+
 def test_source_mix_gives_every_document_its_positions(spark, odd, scratch_dir):
     odd.write.parquet(f"{scratch_dir}/documents.parquet")
     rows = source_mix(spark, scratch_dir).collect()
