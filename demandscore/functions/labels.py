@@ -10,8 +10,8 @@ MARKETING = "Marketing"
 TIE = "Tie"
 
 
-def winner_label(stats: Column, marketing: Column, mode: str) -> Column:
-    """'Stats Model', 'Marketing' or 'Tie'; NULL when either value is NULL.
+def winner_label(stats: Column, marketing: Column, mode: str, names: tuple[str, str] = (STATS, MARKETING)) -> Column:
+    """The better side's name, 'Stats Model' or 'Marketing' unless given, or 'Tie'; NULL when either value is NULL.
 
     mode 'closest_to_one' compares distances to 1 (accuracy ratio), 'lower' prefers the lower
     value (WAPE) and 'higher' the higher one.  Ties are exact.
@@ -30,8 +30,8 @@ def winner_label(stats: Column, marketing: Column, mode: str) -> Column:
     return (
         F.when(stats.isNull() | marketing.isNull(), F.lit(None).cast("string"))
         .when(s == m, F.lit(TIE))
-        .when(stats_better, F.lit(STATS))
-        .otherwise(F.lit(MARKETING))
+        .when(stats_better, F.lit(names[0]))
+        .otherwise(F.lit(names[1]))
     )
 
 

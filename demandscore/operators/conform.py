@@ -17,7 +17,7 @@ grows with the business; AQE broadcasts it when its measured size is small.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,9 @@ BRIDGE_COLUMNS = [
     "group_key", "bu_code", "bu_name", "prod_fam", "manager", "units", "sku", "sku_key", "bu_key",
 ]
 ATTRIBUTES = ["group_key", "bu_code", "bu_name", "prod_fam", "manager", "units"]
+# Measures of the plan, each by name with its quantity and its dollar column.
+FORECAST = {"marketing_fcast": ("forecast_quantity", "forecast_dollars")}
+BUDGET = {"budget": ("budget_quantity", "budget_dollars")}
 
 
 # --------------------------------------------------------------------------------------
@@ -259,25 +262,25 @@ def skipped_plan_rows(
 
 
 def plan_rollup(
-    plan: DataFrame, catalog: DataFrame, months: Months = None, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
+    plan: DataFrame, catalog: DataFrame, months: Months = None, rules: Rules = DEFAULT_RULES, by: Sequence[str] = (),
+    measures: Mapping[str, tuple[str, str]] = FORECAST,
 ) -> DataFrame:
-    """Marketing forecast per month and catalog attribute combination, and per value of the plan's columns ``by``.
+    """Plan measures per month and catalog attribute combination, and per value of the plan's columns ``by``.
 
-    Equal to summing ``mapped_plan_detail``, but computed by first summing both plan
-    measures per (month, SKU key, BU key, route): each bridge match then adds the pre-summed
-    measure instead of one value per plan row.
+    The marketing forecast equals the sum of ``mapped_plan_detail``, but is computed by first summing both
+    plan columns per (month, SKU key, BU key, route): each bridge match then adds the pre-summed value
+    instead of one value per plan row.
     """
+    columns = [c for pair in measures.values() for c in pair]
     p = plan_keyed(plan, months, rules)
     pre = p.groupBy(first_of_month("month").alias("month"), *by, "sku_key", "bu_key", "route").agg(
-        F.sum(F.coalesce(clean_double("forecast_quantity"), F.lit(0.0))).alias("_q"),
-        F.sum(F.coalesce(clean_double("forecast_dollars"), F.lit(0.0))).alias("_d"),
-    )
+        *[F.sum(F.coalesce(clean_double(c), F.lit(0.0))).alias(f"_{c}") for c in columns])
     joined = pre.join(_joinable_bridge(catalog, rules), ["sku_key", "bu_key"], "inner").where(
         F.col("route").isNull() | (F.col("route") == F.col("group_norm"))
     )
-    return joined.groupBy("month", *by, *ATTRIBUTES).agg(
-        F.sum(_measure_by_unit(F.col("_q"), F.col("_d"), rules)).alias("marketing_fcast")
-    )
+    return joined.groupBy("month", *by, *ATTRIBUTES).agg(*[
+        F.sum(_measure_by_unit(F.col(f"_{quantity}"), F.col(f"_{dollars}"), rules)).alias(name)
+        for name, (quantity, dollars) in measures.items()])
 
 
 # --------------------------------------------------------------------------------------

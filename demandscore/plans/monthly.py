@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandscore.functions.dates import MonthLike, month_label, parse_month, previous_month
-from demandscore.operators import quality, rank, score
-from demandscore.operators.conform import conform
+from demandscore.operators import planner, quality, rank, score
+from demandscore.operators.conform import accuracy_fact, catalog_with_bu_names, conform
 from demandscore.plans import tables
 from demandscore.rules import DEFAULT_RULES, Rules
-from demandscore.schemas import FACT_COLUMNS
+from demandscore.schemas import FACT_COLUMNS, PLAN_FORECAST
 from demandscore.sources import grid
 from demandscore.sources.tables import Inputs
 
@@ -70,7 +70,8 @@ def run_monthly_report(
     checks = tables.write_and_read(quality.dq_monthly(inputs, r, rules, grid_rows).withColumn("report_month", F.lit(r))
                                    .coalesce(1), checks_path, "report_month", [r]).select(*quality.CHECK_COLUMNS)
     summary = quality.dq_summary(checks, "monthly", r)
-    write_check_log(checks, summary, tables.sub(out, "dq_log"), "report_month", r, {"title": month_label(F.lit(r))})
+    write_check_log(checks, summary, tables.sub(out, "dq_log"), "report_month", r, {"title": month_label(F.lit(r))},
+                    {"rows_outside_geography": quality.foreign_plan_rows(inputs.plan, r, rules)})
     # 2. Gate before any report output.
     gate = quality.dq_gate(summary, gate_mode).first()
     quality.enforce_gate(gate)
@@ -111,3 +112,26 @@ def run_grid_report(
     # Checks, fact, skipped rows and detail all read the parsed rows: parse them once.
     parsed = grid.grid_ingest(inputs.plan_grid, rules).checkpoint()
     return run_monthly_report(inputs.with_plan(grid.grid_as_plan(parsed)), r, out, gate_mode, rules, parsed)
+
+
+def run_warehouse_report(
+    inputs: Inputs, snapshots: DataFrame, out: str, report_month: MonthLike | None = None, gate_mode: str = "warn",
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run the monthly report from warehouse tables: the plan is the latest of the stored plan snapshots.
+
+    The report month is the month before the run date unless given.  Without ``inputs.catalog`` the catalog is
+    built from the product and BU dimensions.
+    """
+    latest = snapshots.agg(F.max("snapshot_month")).first()[0]
+    plan = snapshots.where(F.col("snapshot_month") == F.lit(latest)).select(*PLAN_FORECAST.names)
+    catalog = catalog_with_bu_names(inputs.dim_product, inputs.dim_bu) if inputs.catalog is None else inputs.catalog
+    return run_monthly_report(inputs.with_(plan=plan, catalog=catalog), report_month or previous_month(), out, gate_mode, rules)
+
+
+def run_combined_forecast(inputs: Inputs, out: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Write the combined forecast of every fact row to ``out/combined_forecast`` and return its accuracy by family."""
+    fact = accuracy_fact(inputs, None, rules).checkpoint()  # read for the weights and for the rows
+    months = [row.month for row in fact.select("month").distinct().collect()]
+    rows = planner.combined_rows(fact, inputs.actuals, rules=rules)
+    return planner.combined_accuracy(tables.write_and_read(rows, tables.sub(out, "combined_forecast"), "month", months))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandscore.functions.dates import months_between_inclusive
-from demandscore.operators import conform, hindsight, insights, masterdata, quality, rank, reconcile, score, trend
+from demandscore.operators import conform, hindsight, insights, masterdata, planner, quality, rank, reconcile, score, trend
 from demandscore.rules import Rules
 from demandscore.sources import grid
 from demandscore.sources.tables import Inputs, read_inputs, read_table
@@ -282,6 +282,15 @@ def model_champion_selection(spark: SparkSession, folder: str) -> DataFrame:
     return hindsight.model_champion_selection(i.model, i.actuals)
 
 
+def persistent_bias(spark: SparkSession, folder: str) -> DataFrame:
+    return planner.persistent_bias(_inputs(spark, folder))
+
+
+def year_end_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder, ["product_catalog", "actuals_load"])
+    return planner.year_end_outlook(_snapshots(spark, folder), i.catalog, i.actuals)
+
+
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return insights.duplicate_key_report(i.plan, i.actuals, i.model)
@@ -388,6 +397,10 @@ def sync_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def sync_impact_report(spark: SparkSession, folder: str) -> DataFrame:
+    return planner.sync_impact(_inputs(spark, folder, [*CORE, "dim_product", "dim_bu", "sync_exclusion"]), SYNC_RUN_TIME)
+
+
 # -- writing jobs: each run writes its tables to a new folder and returns its main result ----------
 def monthly_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     from demandscore.plans.monthly import run_monthly_report
@@ -405,6 +418,22 @@ def grid_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
     return run_grid_report(i, work_folder(spark, "grid_report"), month, "warn")
 
 
+def warehouse_accuracy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report of the latest month in the latest plan snapshot, for a warehouse without a catalog table."""
+    from demandscore.plans.monthly import run_warehouse_report
+
+    i = _inputs(spark, folder, ["model_forecast", "actuals_load", "dim_product", "dim_bu"])
+    snapshots = _snapshots(spark, folder)
+    month = snapshots.agg(F.max(F.struct("snapshot_month", "month"))["month"]).first()[0]
+    return run_warehouse_report(i, snapshots, work_folder(spark, "warehouse_report"), month, "warn")
+
+
+def combined_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from demandscore.plans.monthly import run_combined_forecast
+
+    return run_combined_forecast(_inputs(spark, folder), work_folder(spark, "combined_forecast"))
+
+
 def rolling_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     from demandscore.plans.trend_job import run_trend_report
 
@@ -517,3 +546,7 @@ def demand_model_totals(spark: SparkSession, folder: str) -> DataFrame:
 
     i = _inputs(spark, folder)
     return score.totals_dashboard(conform.accuracy_fact(i.with_(model=demand_forecast(i.actuals))))
+
+
+def demand_model_vs_library(spark: SparkSession, folder: str) -> DataFrame:
+    return planner.demand_model_vs_library(_inputs(spark, folder))

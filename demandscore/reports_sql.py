@@ -792,6 +792,100 @@ SELECT b.month, b.product_key, b.bu_key, b.model_type, CAST(b.scored AS INTEGER)
 FROM b LEFT JOIN pref p USING (month, product_key, bu_key) WHERE b.place = 1"""
 
 
+def _fact_with_catalog(catalog: str, plan: str = PLAN) -> str:
+    """The fact's common table expressions, with the catalog given as a query."""
+    return _with(plan, f"made_catalog AS ({catalog})", BRIDGE.replace("FROM product_catalog", "FROM made_catalog"), _plan_keyed(), DETAIL, ROLLUP,
+                 CURRENT, ACT, MODEL, FACT_BODY)
+
+
+WAREHOUSE_ACCURACY_REPORT = _fact_with_catalog(CATALOG_WITH_BU_NAMES, PLAN.replace(
+    "FROM plan_forecast", "FROM plan_snapshot WHERE snapshot_month = (SELECT max(snapshot_month) FROM plan_snapshot)")) + """
+SELECT * FROM fact WHERE month = (SELECT date_trunc('month', max(month)) FROM plan)"""
+
+PERSISTENT_BIAS = FACT_CTES + """,
+s AS (
+  SELECT month, units, bu_code, bu_name, product, sum(actuals) AS a, sum(stats_fcast) AS s, sum(marketing_fcast) AS m
+  FROM rep WHERE month IN (SELECT month FROM act WHERE product_key IS NOT NULL AND bu_key IS NOT NULL) GROUP BY ALL),
+e AS (
+  SELECT * EXCLUDE (s, m), 'stats_model' AS model_side, s AS f FROM s UNION ALL SELECT * EXCLUDE (s, m), 'marketing', m FROM s),
+d AS (SELECT *, CASE WHEN abs(f - a) < 0.000001 THEN 0 ELSE sign(f - a) END AS way FROM e),
+-- A run starts where the month before is missing or went another way.
+n AS (
+  SELECT *, CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH AND lag(way) OVER w = way THEN 0 ELSE 1 END AS new FROM d
+  WINDOW w AS (PARTITION BY units, bu_code, bu_name, product, model_side ORDER BY month)),
+r AS (SELECT *, sum(new) OVER (PARTITION BY units, bu_code, bu_name, product, model_side ORDER BY month) AS run FROM n)
+SELECT units, bu_code, bu_name, product, model_side, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS INTEGER) AS months,
+       CASE WHEN way > 0 THEN 'over' ELSE 'under' END AS direction, sum(f - a) AS error_sum, sum(f) AS forecast_sum, sum(a) AS actuals_sum,
+       max(month) = (SELECT max(month) FROM s) AS ongoing
+FROM r WHERE way <> 0 GROUP BY units, bu_code, bu_name, product, model_side, way, run HAVING count(*) >= 6"""
+
+COMBINED_FORECAST = FACT_CTES + f""",
+k AS (SELECT DISTINCT month, units, bu_code, bu_name, prod_fam FROM rep),
+w AS (
+  SELECT k.*, count(r.month) AS training_rows,
+         CASE WHEN coalesce(max(abs(r.stats_fcast - r.marketing_fcast)), 0) < 0.000001 THEN 0.5
+              ELSE greatest(0, least(1, sum((r.actuals - r.marketing_fcast) * (r.stats_fcast - r.marketing_fcast))
+                                        / sum((r.stats_fcast - r.marketing_fcast) ** 2))) END AS stats_weight
+  FROM k LEFT JOIN (SELECT * FROM rep WHERE month IN (SELECT month FROM act WHERE product_key IS NOT NULL AND bu_key IS NOT NULL)) r
+    ON r.units = k.units AND r.bu_code IS NOT DISTINCT FROM k.bu_code AND r.bu_name IS NOT DISTINCT FROM k.bu_name
+    AND r.prod_fam IS NOT DISTINCT FROM k.prod_fam AND r.month < k.month AND r.month >= k.month - INTERVAL 12 MONTH
+  GROUP BY ALL),
+c AS (
+  SELECT rep.*, training_rows, stats_weight, stats_weight * stats_fcast + (1 - stats_weight) * marketing_fcast AS mixed
+  FROM rep JOIN w ON rep.month = w.month AND rep.units = w.units AND rep.bu_code IS NOT DISTINCT FROM w.bu_code
+    AND rep.bu_name IS NOT DISTINCT FROM w.bu_name AND rep.prod_fam IS NOT DISTINCT FROM w.prod_fam)
+SELECT month, units, bu_code, bu_name, prod_fam, training_rows, stats_weight, sum(mixed) AS combined_fcast,
+       {_ratio('sum(stats_abs_error)', 'sum(actuals)')} AS stats_wape, {_ratio('sum(marketing_abs_error)', 'sum(actuals)')} AS marketing_wape,
+       {_ratio('sum(abs(actuals - mixed))', 'sum(actuals)')} AS combined_wape
+FROM c GROUP BY month, units, bu_code, bu_name, prod_fam, training_rows, stats_weight"""
+
+YEAR_END_OUTLOOK = _with(PLAN.replace("SELECT bu,", "SELECT snapshot_month, bu,").replace("FROM plan_forecast", "FROM plan_snapshot"),
+                         BRIDGE, _plan_keyed(), CURRENT, ACT) + f""",
+known AS (SELECT DISTINCT month FROM act WHERE product_key IS NOT NULL AND bu_key IS NOT NULL),
+rollup AS (
+  SELECT snapshot_month, CAST(date_trunc('month', month) AS DATE) AS month, group_key, bu_code, bu_name, prod_fam, manager, units,
+         sum(coalesce(CASE WHEN units = 'quantity' THEN forecast_quantity ELSE forecast_dollars END, 0.0)) AS fcast,
+         sum(coalesce(CASE WHEN units = 'quantity' THEN budget_quantity ELSE budget_dollars END, 0.0)) AS budget
+  FROM plan_keyed p JOIN bridge b ON p.sku_key = b.sku_key AND p.bu_key = b.bu_key
+  WHERE (p.route IS NULL OR p.route = b.group_norm) AND units IN ('quantity', 'dollars') GROUP BY ALL),
+f AS (
+  SELECT r.*, coalesce(a.actuals, 0.0) AS a, r.month < snapshot_month AND r.month IN (SELECT month FROM known) AS closed FROM rollup r
+  LEFT JOIN act a ON a.month = r.month AND a.product_key = {_norm('r.group_key')} AND a.bu_key = {_norm('r.bu_code')}),
+g AS (
+  SELECT snapshot_month, CAST(year(month) AS INTEGER) AS year, units, bu_code, bu_name, sum(CASE WHEN closed THEN a ELSE 0 END) AS done,
+         sum(CASE WHEN closed THEN 0 ELSE fcast END) AS open, sum(budget) AS budget
+  FROM (SELECT * FROM f UNION ALL SELECT * REPLACE ('ALL' AS bu_code, 'Total' AS bu_name) FROM f) GROUP BY ALL)
+SELECT g.snapshot_month, g.year, g.units, g.bu_code, g.bu_name, g.done AS actuals_to_date, g.open AS forecast_to_go, g.done + g.open AS outlook,
+       g.budget, CASE WHEN abs(g.done + g.open - g.budget) < 0.000001 THEN 0 ELSE g.done + g.open - g.budget END AS budget_gap,
+       p.done + p.open AS previous_outlook
+FROM g LEFT JOIN g p ON p.year = g.year AND p.units = g.units AND p.bu_code IS NOT DISTINCT FROM g.bu_code AND p.bu_name IS NOT DISTINCT FROM g.bu_name
+  AND p.snapshot_month = (SELECT max(snapshot_month) FROM plan_snapshot s WHERE s.snapshot_month < g.snapshot_month)"""
+
+
+def _families(catalog: str) -> str:
+    return _fact_with_catalog(catalog) + f"""
+SELECT month, units, bu_code, bu_name, prod_fam, count(DISTINCT product) AS products, sum(actuals) AS actuals,
+       {_ratio('sum(actuals)', 'sum(stats_fcast)')} AS stats, {_ratio('sum(actuals)', 'sum(marketing_fcast)')} AS marketing
+FROM rep GROUP BY month, units, bu_code, bu_name, prod_fam"""
+
+
+SYNC_IMPACT_REPORT = f"""
+WITH b AS ({_families(CATALOG_WITH_BU_NAMES)}),
+a AS ({_families(CATALOG_WITH_BU_NAMES.replace("FROM dim_product p", f"FROM ({SYNC_APPLY}) p"))}),
+j AS (
+  SELECT coalesce(b.month, a.month) AS month, coalesce(b.units, a.units) AS units, coalesce(b.bu_code, a.bu_code) AS bu_code,
+         coalesce(b.bu_name, a.bu_name) AS bu_name, coalesce(b.prod_fam, a.prod_fam) AS prod_fam,
+         CASE WHEN a.month IS NULL THEN 'before_only' WHEN b.month IS NULL THEN 'after_only' ELSE 'both' END AS presence,
+         b.products AS products_before, a.products AS products_after, b.actuals AS actuals_before, a.actuals AS actuals_after,
+         b.stats AS stats_ratio_before, a.stats AS stats_ratio_after, b.marketing AS marketing_ratio_before, a.marketing AS marketing_ratio_after
+  FROM b FULL JOIN a ON b.month = a.month AND b.units = a.units AND b.bu_code IS NOT DISTINCT FROM a.bu_code
+    AND b.bu_name IS NOT DISTINCT FROM a.bu_name AND b.prod_fam IS NOT DISTINCT FROM a.prod_fam)
+SELECT *, NOT (presence = 'both' AND products_before = products_after AND {' AND '.join(
+    f"coalesce(abs({c}_before - {c}_after) <= 1e-9 * greatest(abs({c}_before), abs({c}_after)), {c}_before IS NOT DISTINCT FROM {c}_after)"
+    for c in ('actuals', 'stats_ratio', 'marketing_ratio'))}) AS changed
+FROM j"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "sku_bridge": SKU_BRIDGE,
     "current_actuals": CURRENT_ACTUALS,
@@ -863,4 +957,9 @@ REFERENCE_SQL: dict[str, str] = {
     "accuracy_restatement": ACCURACY_RESTATEMENT,
     "plan_lead_time_accuracy": PLAN_LEAD_TIME_ACCURACY,
     "model_champion_selection": MODEL_CHAMPION_SELECTION,
+    "warehouse_accuracy_report": WAREHOUSE_ACCURACY_REPORT,
+    "persistent_bias": PERSISTENT_BIAS,
+    "combined_forecast": COMBINED_FORECAST,
+    "year_end_outlook": YEAR_END_OUTLOOK,
+    "sync_impact_report": SYNC_IMPACT_REPORT,
 }

@@ -132,16 +132,6 @@ def read_inputs(spark: SparkSession, folder: str, tables: list[str] | None = Non
     return Inputs(**frames)
 
 
-def catalog_table_or_dimensions(spark: SparkSession, catalog_table: str, dim_product: DataFrame,
-                                dim_bu: DataFrame) -> DataFrame:
-    """The catalog view when the metastore has it, else the catalog built from the dimensions."""
-    if spark.catalog.tableExists(catalog_table):
-        return conform_schema(spark.table(catalog_table), schemas.PRODUCT_CATALOG)
-    from demandscore.operators.conform import catalog_with_bu_names
-
-    return catalog_with_bu_names(dim_product, dim_bu)
-
-
 def read_catalog_or_dimensions(read: Callable[[str], DataFrame]) -> DataFrame:
     """The catalog as ``read("product_catalog")`` gives it, or built from the dimensions if that table is missing.
 
