@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from demandscore.llm.hashing import MARKS, mix, slices, words_of
 from demandscore.llm.shared import stored
 
-#: Labelled texts of each class that a model is fitted on, at most; the same number of each.
+#: Labelled texts of each class that a model is fitted on, at most.
 MAX_TEXTS = 6_000
-#: Taken off every count, for so many texts; less for fewer.  Chance puts an expression seen a few times in one
-#: class only, so those few are left to the shared counts.
-DISCOUNT, DISCOUNT_TEXTS, LEAST_DISCOUNT = 8.0, 1600, 0.75
+#: Taken off every count.  Chance puts an expression seen a few times in one class only, so those few are left to
+#: the shared counts.
+DISCOUNT = 8.0
 #: Log ratios from this on are clear evidence; none counts for more than ``MOST``.
 CLEAR, MOST = 1.0, 3.0
 FEATURES = 2
@@ -90,12 +90,11 @@ def logistic_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: i
 
 
 def _sample(labels: DataFrame, max_texts: int) -> tuple[DataFrame, float]:
-    """As many toxic as ordinary doc_ids, chosen by hash, one in four kept for the curve; and the odds of toxic."""
+    """Up to ``max_texts`` doc_ids of each class, chosen by hash, one in four kept for the curve; and the odds of toxic."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = stored(known, "labels")
     count = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    n = min(max_texts, count.get(0, 0), count.get(1, 0))
-    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for c in (0, 1)]
+    chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts) for c in (0, 1)]
     for_curve = (F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0).alias("for_curve")
     odds = count.get(1, 0) / max(1, count.get(0, 0))
     return stored(chosen[0].union(chosen[1]).select("doc_id", "toxic", for_curve), "sample"), odds
@@ -120,7 +119,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS)
                 yield pa.record_batch([*columns, pa.array(toxic)], ["earlier", "before", "word", "toxic"])
 
     sample, odds = _sample(labels, max_texts)
-    discount = min(DISCOUNT, max(LEAST_DISCOUNT, DISCOUNT * sample.count() / 2 / DISCOUNT_TEXTS))
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "labelled-texts")
     by_class = [F.count(F.when(F.col("toxic") == c, 1)).alias(f"n{c}") for c in (0, 1)]
     triples = texts.where("not for_curve").select("text", "toxic").mapInArrow(count, "earlier long, before long, word long, toxic long")
@@ -129,12 +127,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS)
     words = pairs.groupBy("word").agg(*(F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in ("n0", "n1")), F.count("*").alias("befores")).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     firsts = pairs.where("before != 0").groupBy(F.col("before").alias("word")).agg(*sums)
     # Other pairs have nothing left after the discount that they would add to their words.
-    often = pairs.where(f"before != 0 and greatest(n0, n1) > {discount}").toPandas()
-    model = _ratios(words, firsts.toPandas(), often, discount)
+    often = pairs.where(f"before != 0 and greatest(n0, n1) > {DISCOUNT}").toPandas()
+    model = _ratios(words, firsts.toPandas(), often, DISCOUNT)
     held = texts.where("for_curve").select("text", "toxic").mapInArrow(_features(docs.sparkSession.sparkContext.broadcast(model)), "toxic long, x array<double>").toPandas()
     if held["toxic"].nunique() == 2:
         model.curve = logistic_curve(np.stack(held["x"]), held["toxic"].to_numpy())
-        model.curve[-1] += np.log(odds)  # the sample holds both classes alike, the texts don't
+        model.curve[-1] += np.log(odds)  # the curve counts both classes alike, the texts don't
     return model
 
 

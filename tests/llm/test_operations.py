@@ -360,6 +360,13 @@ def test_scores_follow_held_out_labels(labelled, odd, none, fit, score, label, c
     assert score(odd, blank).where(f"{column} is null or {column} < {least}").count() == 0
 
 
+def test_few_toxic_labels_among_many_suffice(labelled):
+    rare = labelled.where("doc_id < 700 and (toxic = 0 or doc_id % 7 = 0)").select("doc_id", "toxic")
+    found = score_toxicity(labelled.where("doc_id >= 700"), fit_toxicity(labelled.select("doc_id", "text"), rare)).where("toxicity >= 0.5")
+    toxic = labelled.where("doc_id >= 700 and toxic = 1").count()
+    assert found.where("toxic = 1").count() > 0.9 * toxic and found.where("toxic = 0").count() < 0.05 * toxic
+
+
 def test_quality_threshold_comes_from_all_labelled_texts(labelled):
     model = fit_quality(labelled.select("doc_id", "text"), labelled.select("doc_id", "quality"), max_texts=100)
     rows = labelled.collect()
