@@ -124,12 +124,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS)
     triples = texts.where("not for_curve").select("text", "toxic").mapInArrow(count, "earlier long, before long, word long, toxic long")
     pairs = stored(triples.distinct().groupBy("before", "word").agg(*by_class), "pairs")
     sums = [F.sum(c).alias(c) for c in ("n0", "n1")]
-    words = pairs.groupBy("word").agg(*(F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in ("n0", "n1")), F.count("*").alias("befores")).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
+    words = pairs.groupBy("word").agg(*(F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in ("n0", "n1")), F.count("*").alias("befores")).toArrow().to_pandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     firsts = pairs.where("before != 0").groupBy(F.col("before").alias("word")).agg(*sums)
     # Other pairs have nothing left after the discount that they would add to their words.
-    often = pairs.where(f"before != 0 and greatest(n0, n1) > {DISCOUNT}").toPandas()
-    model = _ratios(words, firsts.toPandas(), often, DISCOUNT)
-    held = texts.where("for_curve").select("text", "toxic").mapInArrow(_features(docs.sparkSession.sparkContext.broadcast(model)), "toxic long, x array<double>").toPandas()
+    often = pairs.where(f"before != 0 and greatest(n0, n1) > {DISCOUNT}").toArrow().to_pandas()
+    model = _ratios(words, firsts.toArrow().to_pandas(), often, DISCOUNT)
+    held = texts.where("for_curve").select("text", "toxic").mapInArrow(_features(docs.sparkSession.sparkContext.broadcast(model)), "toxic long, x array<double>").toArrow().to_pandas()
     if held["toxic"].nunique() == 2:
         model.curve = logistic_curve(np.stack(held["x"]), held["toxic"].to_numpy())
         model.curve[-1] += np.log(odds)  # the curve counts both classes alike, the texts don't
@@ -184,9 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        x = np.concatenate([_evidence(part["text"], shared.value) for part in slices(pa.record_batch([pa.array(texts, pa.string(), from_pandas=True)], ["text"]))] or [np.empty((0, FEATURES))])
-        return pd.Series(1 / (1 + np.exp(-np.clip(x @ shared.value.curve[:-1] + shared.value.curve[-1], -30, 30))))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        x = np.concatenate([_evidence(part["text"], shared.value) for part in slices(pa.record_batch([texts], ["text"]))] or [np.empty((0, FEATURES))])
+        return pa.array(1 / (1 + np.exp(-np.clip(x @ shared.value.curve[:-1] + shared.value.curve[-1], -30, 30))))
 
     return docs.withColumn("toxicity", toxicity("text"))
