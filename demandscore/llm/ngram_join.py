@@ -2,8 +2,9 @@
 
 Each document becomes the set of its distinct n-word shingles, hashed to 64 bits and put into one
 common order, rarest first.  Two sets of similarity t or more share a known least number of shingles,
-so they also share some among the first few of each (the *prefix*).  Small and large sets use that
-differently:
+so they also share some among the first few of each (the *prefix*).  Shingles that surely occur once come
+first; no two sets meet there, so a text with enough of its own has nothing left to compare.  Small and
+large sets use the prefix differently:
 
 * a small set enumerates all two-shingle subsets of its prefix, and meets the sets with an equal subset;
 * a large set scans the inverted lists of its prefix shingles.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from demandscore.llm.components import connected_components, joined_within
 from demandscore.llm.hashing import Words, mix, slices, words_of
 from demandscore.llm.shared import small_side, stored
+from demandscore.llm.sketch import MAX_CELLS, SEGMENT, crowded, looks_repeated
 
 LONG_LIST = 256
 BLOCK_SETS = 128
@@ -39,12 +42,16 @@ OFTEN, MAX_FREQUENT = 2, 1 << 20
 MAX_SMALL = 64
 
 
-def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, by text and then by hash: (text of each, hash of each)."""
+def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of each text, repeats included: (text of each, hash of each)."""
     hashes, inside = words.windows(n)
-    owner = words.owner()
     short = np.flatnonzero((words.counts > 0) & (words.counts < n))
-    hashes, owner = np.concatenate([hashes[inside], words.whole()[short]]), np.concatenate([owner[inside], short])
+    return np.concatenate([words.owner()[inside], short]), np.concatenate([hashes[inside], words.whole()[short]])
+
+
+def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, by text and then by hash: (text of each, hash of each)."""
+    owner, hashes = _shingles(words, n)
     order = np.argsort(hashes, kind="stable")
     order = order[np.argsort(owner[order].astype(np.uint16 if len(words.counts) < 65536 else np.int64), kind="stable")]
     hashes, owner = hashes[order], owner[order]
@@ -57,8 +64,8 @@ def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * size // 100)
 
 
-def _frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Shingles that many documents hold, with the power of two of their number, and the mean list length."""
+def _frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """Shingles that many documents hold, with the power of two of their number, the mean list length and the number of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -83,12 +90,22 @@ def _frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray,
     counted = stored(docs.select("text").mapInArrow(count, "shingle long, n long, n_distinct long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("n_distinct").alias("n_distinct")), "frequent")
     total = counted.where("shingle is null").first()
     if total is None or not total["n"]:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), 1.0
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), 1.0, 0
     # At most MAX_FREQUENT shingles can each make up this share of all.
     often = counted.where("shingle is not null").where(F.col("n") >= max(16, total["n"] // MAX_FREQUENT)).select("shingle", "n").toPandas()
     keys = often["shingle"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.log2(often["n"].to_numpy(dtype=float)[order]).astype(np.uint64), total["n"] / max(1, total["n_distinct"])
+    return keys[order], np.log2(often["n"].to_numpy(dtype=float)[order]).astype(np.uint64), total["n"] / max(1, total["n_distinct"]), total["n"]
+
+
+def _repeated_shingles(docs: DataFrame, n: int, total: int) -> Broadcast:
+    """Bitmaps of the shingles that may occur more than once, and of those that occur more often than chance explains.
+
+    Once there are more shingles than cells, hardly any is known to occur once, but rare ones still come first.
+    """
+    cells = min(MAX_CELLS, 1 << (max(SEGMENT, 2 * total) - 1).bit_length())
+    by_chance = total / cells
+    return crowded(docs, lambda texts: _shingles(words_of(texts, fold_case=True), n)[1], cells, (1, min(254, int(2 + by_chance + 3 * by_chance**0.5))))
 
 
 def _boundary(sizes: dict[int, int], percent: int, list_length: float) -> int:
@@ -104,7 +121,7 @@ def _boundary(sizes: dict[int, int], percent: int, list_length: float) -> int:
     return min(range(1, MAX_SMALL + 1), key=cost)
 
 
-def _signatures(docs: DataFrame, n: int, percent: int, frequent: tuple, limit: int) -> DataFrame:
+def _signatures(docs: DataFrame, n: int, percent: int, frequent: tuple, repeated: Broadcast, limit: int) -> DataFrame:
     """Per document its set's size, a 128-bit signature of the set and its join keys."""
     common = docs.sparkSession.sparkContext.broadcast(frequent[:2])
 
@@ -121,7 +138,7 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequent: tuple, limit: i
         for k, out in enumerate(sums):
             if len(hashes):
                 out[size > 0] = np.add.reduceat(mix(hashes ^ np.uint64(k * 0x5851F42D4C957F2D)), first[size > 0])
-        keys, ends = _join_keys(owner, hashes, size, first, common.value, percent, limit)
+        keys, ends = _join_keys(owner, hashes, size, first, common.value, repeated.value, percent, limit)
         return pa.record_batch([
             part["doc_id"], pa.array(size), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
             pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64))),
@@ -130,23 +147,26 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequent: tuple, limit: i
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, sign_a long, sign_b long, keys array<long>")
 
 
-def _join_keys(owner, hashes, size, first, frequent, percent, limit) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the subsets of small sets' prefixes and of the shingles of large sets' prefixes."""
+def _join_keys(owner, hashes, size, first, frequent, repeated, percent, limit) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the subsets of small sets' prefixes and of the shingles of large sets' prefixes.
+
+    A key that holds a shingle known to occur once would meet no other, so it is left out.
+    """
     keys, levels = frequent
-    rank = np.zeros(len(hashes), np.uint64)
+    rank = sum(looks_repeated(bitmap, hashes, 1).astype(np.uint64) for bitmap in repeated)
     if len(keys) and len(hashes):
         at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        rank = np.where(keys[at] == hashes, levels[at], np.uint64(0))
+        rank = np.where(keys[at] == hashes, levels[at], rank)
     order = np.argsort((rank << np.uint64(57)) | (hashes >> np.uint64(7)), kind="stable")
     order = order[np.argsort(owner[order], kind="stable")]
-    hashes = hashes[order]
+    hashes, shared = hashes[order], rank[order] > 0
     place = np.arange(len(hashes)) - first[owner]
     own = size[owner]
     prefix = own - _least_overlap(own, percent) + 1
     # A small set near the boundary can be similar to a large one, so it is on the inverted lists too.
-    scanned = (place < prefix) & (own >= _least_overlap(limit + 1, percent))
+    scanned = shared & (place < prefix) & (own >= _least_overlap(limit + 1, percent))
     out_keys, out_owner = [hashes[scanned]], [owner[scanned]]
-    small = own <= limit
+    small = shared & (own <= limit)
     for step in range(1, MAX_SMALL):
         pair = np.flatnonzero(small & (place + step < np.minimum(prefix + 1, own)))
         if not len(pair):
@@ -242,7 +262,8 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     brief = docs.where(F.length("text") < 40 * MAX_SMALL).select(F.greatest(F.lit(1), words - (n - 1)).alias("size")).where(f"size <= {2 * MAX_SMALL}")
     sizes = {r["size"]: r["count"] for r in brief.groupBy("size").count().collect()}
     limit = _boundary(sizes, percent, frequent[2])
-    signed = stored(_signatures(docs, n, percent, frequent, limit), "signatures")
+    repeated = _repeated_shingles(docs, n, frequent[3])
+    signed = stored(_signatures(docs, n, percent, frequent, repeated, limit), "signatures")
 
     sets = signed.where("n_shingles > 0 and doc_id is not null")
     heads = sets.groupBy("sign_a", "sign_b").agg(F.min("doc_id").alias("head"))

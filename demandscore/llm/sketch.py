@@ -10,7 +10,7 @@ repeated, which costs the exact step behind the sketch more rows but changes no
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandscore.llm.hashing import mix
+from demandscore.llm.hashing import mix, slices
 from demandscore.llm.shared import stored
 
 MAX_CELLS = 1 << 28
@@ -82,6 +82,53 @@ def looks_repeated(bitmap: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndar
     return every
 
 
+def crowded(texts: DataFrame, items: Callable[[pa.Array], np.ndarray], cells: int, limits: Sequence[int]) -> Broadcast:
+    """For each of ``limits``, below 255, a bitmap of the cells that more items than that fall into.
+
+    ``items`` are the hashes that a column of ``texts.text`` holds, repeats included; each falls into one cell.
+    """
+    most = 255
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for part in slices(batch):
+                held.append(places(items(part["text"]), cells, 1)[0])
+                if sum(map(len, held)) >= 1 << 22:
+                    yield by_segment(held)
+                    held = []
+        if held:
+            yield by_segment(held)
+
+    def by_segment(held: list[np.ndarray]) -> pa.RecordBatch:
+        at = np.sort(np.concatenate(held))
+        at = np.r_[at[:most], at[most:][at[most:] != at[:-most]]]
+        edges = np.searchsorted(at, np.arange(0, cells + 1, SEGMENT))
+        buffers = [None, pa.py_buffer((2 * edges).astype(np.int32)), pa.py_buffer((at % SEGMENT).astype(np.uint16))]
+        packed = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+        return pa.record_batch([pa.array(np.arange(len(edges) - 1)), packed], ["segment", "at"]).filter(pa.array(np.diff(edges) > 0))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for segment, packed in zip(batch["segment"].to_pylist(), batch["at"].to_pylist()):
+                have, at = counts.setdefault(segment, np.zeros(SEGMENT, np.uint16)), np.frombuffer(packed, np.uint16)
+                np.add.at(have, at, np.uint16(1))
+                have[at] = np.minimum(have[at], most)
+        for segment, have in counts.items():
+            bits = [np.packbits(have > limit, bitorder="little").tobytes() for limit in limits]
+            yield pa.record_batch([pa.array([segment]), pa.array([bits], pa.list_(pa.binary()))], ["segment", "bits"])
+
+    spark = texts.sparkSession
+    parts = texts.select("text").mapInArrow(count, "segment long, at binary").repartition("segment")
+    bitmaps = np.zeros((len(limits), cells // 8), np.uint8)
+    for row in stored(parts.mapInArrow(merge, "segment long, bits array<binary>"), "crowded").toLocalIterator():
+        start = row["segment"] * SEGMENT // 8
+        for bitmap, bits in zip(bitmaps, row["bits"]):
+            bitmap[start : start + SEGMENT // 8] = np.frombuffer(bits, np.uint8)
+    return spark.sparkContext.broadcast(bitmaps)
+
+
 def id_filter(ids: DataFrame) -> Broadcast:
     """A Bloom filter of the stored numbers ``ids(id)``, for ``may_hold``; null counts as 0."""
     cells = min(MAX_CELLS, 1 << (max(SEGMENT, 16 * ids.count()) - 1).bit_length())

@@ -52,6 +52,17 @@ def test_ngram_join_equals_all_pairs(docs):
     assert len(set(groups.values())) < len(sets)
 
 
+def test_texts_with_enough_words_of_their_own_meet_no_other(spark, monkeypatch):
+    from demandscore.llm import ngram_join as module
+
+    met, promising = [], module._promising
+    monkeypatch.setattr(module, "_promising", lambda brief, *more: met.append(brief.count()) or promising(brief, *more))
+    # Made up: ten texts at a time share a passage, and each has 120 words that no other has.
+    rows = [(i, " ".join([*(f"shared{i // 10}x{k}" for k in range(60)), *(f"own{i}x{k}" for k in range(120))])) for i in range(100)]
+    found = ngram_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert met == [0] and all(r.component_id == r.doc_id for r in found)
+
+
 def test_ngram_join_keeps_odd_rows_and_one_of_each_group(odd, none):
     found = ngram_join(odd).collect()
     assert len(found) == odd.count()
