@@ -1,16 +1,12 @@
 """Find vectors that are nearly the same, without missing any pair.
 
-Unit vectors of cosine c are 2 - 2c apart, squared.  Rotated and split into blocks of few dimensions,
-two such vectors can't be far apart in all of them: at least one block holds no more than its share
-of the squared distance.  So each block is joined on its own, by range: vectors are sorted into bands along
-the block's first dimension, as wide as the block's budget, and meet those of their own and the next band.
-Pairs within the budget in any block are candidates, and each is then compared exactly, in double precision.
+Unit vectors of cosine c are 2 - 2c apart, squared, and no further along any direction.  So vectors are sorted
+into bands of that width along one direction, and meet those of their own and the next band.  Each pair meets
+once and is compared exactly, in double precision, if it is near enough in single precision.
 
-A pair may be within the budget in several blocks; it counts in the first of them.  All tasks must agree on
-which that is, whatever their machine, so each vector is rotated only once and squares are added in a fixed order.
-
-Vectors travel in tiles of up to ``TILE``, and a tile is compared with a tile at a time.  What comes back is
-a count per vector and enough links to hold groups together, never a row for each pair.
+Vectors travel in tiles of up to ``TILE``, and a tile is compared with a tile at a time.  The pairs of tiles of a
+band are dealt as a grid of ``GRID`` by ``GRID`` tasks, so a tile is sent to that many tasks however many vectors
+there are.  What comes back is a count per vector and enough links to hold groups together, never a row for each pair.
 """
 
 from __future__ import annotations
@@ -25,16 +21,14 @@ from pyspark.sql import functions as F
 from demandscore.llm.components import connected_components, joined_within
 from demandscore.llm.shared import small_side, stored
 
-BLOCKS = 4
-TILE = 1024
-#: A band's tiles are spread over at least ``SPREAD`` tasks, with at most ``TASK_TILES`` of them to compare in each.
-SPREAD, TASK_TILES = 4, 8
+TILE, GRID = 1024, 6
 PAIRS_AT_ONCE = 1 << 15
 
 
-def rotation(dimensions: int, seed: int = 0) -> np.ndarray:
-    """A random rotation; it spreads a difference over all blocks."""
-    return np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
+def _direction(dimensions: int) -> np.ndarray:
+    """A fixed random unit vector."""
+    drawn = np.random.default_rng(0).normal(size=dimensions)
+    return drawn / np.linalg.norm(drawn)
 
 
 def _unit(values: np.ndarray) -> np.ndarray:
@@ -61,65 +55,49 @@ def embedding_join(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     copies = rows.where(sane).join(same, "embedding").select("vec_id", "first", "node", "copies")
     copies = stored(copies, "vector-copies")
 
-    def budget(n_blocks: int) -> float:
-        """The squared distance allowed in one block, with room for rounding."""
-        return (2 - 2 * cosine) / n_blocks * (1 + 1e-9) + 1e-12
+    apart = 2 - 2 * cosine
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(batch["embedding"].value_lengths(), dtype=np.int64)
             for size in np.unique(sizes).tolist():
                 part = batch.filter(pa.array(sizes == size))
-                values = np.asarray(part["embedding"].flatten()).reshape(-1, size)
-                n_blocks = min(BLOCKS, size)
-                turned, width = _unit(values) @ rotation(size), np.sqrt(budget(n_blocks)) * (1 + 1e-9)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, turned.size + 1, size), pa.int32()), pa.array(turned.reshape(-1)))
-                for k, dims in enumerate(np.array_split(np.arange(size), n_blocks)):
-                    band = np.floor(turned[:, dims[0]] / width).astype(np.int64)
-                    columns = [pa.array(np.full(len(part), v)) for v in (size, k)]
-                    yield pa.record_batch([*columns, pa.array(band), part["node"], part["first"], part["copies"], lists], ["size", "block", "band", "node", "first", "copies", "turned"])
-
-    schema = "size long, block long, band long, node long, first long, copies long, turned array<double>"
-    placed = same.select("embedding", "node", "first", "copies").mapInArrow(bands, schema)
-    cell = ["size", "block", "band"]
+                unit = _unit(np.asarray(part["embedding"].flatten()).reshape(-1, size))
+                band = np.floor(unit @ _direction(size) / (np.sqrt(apart) + 1e-6)).astype(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, unit.size + 1, size), pa.int32()), pa.array(unit.reshape(-1)))
+                yield pa.record_batch([pa.array(np.full(len(part), size)), pa.array(band), part["node"], part["first"], part["copies"], lists], ["size", "band", "node", "first", "copies", "unit"])
+
+    placed = stored(same.select("embedding", "node", "first", "copies").mapInArrow(bands, "size long, band long, node long, first long, copies long, unit array<double>"), "bands")
+    cell = ["size", "band"]
     count = placed.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    count = small_side(stored(count.withColumn("parts", F.greatest(F.lit(SPREAD), F.ceil(F.col("tiles") / TASK_TILES))), "bands"))
+    count = small_side(stored(count.withColumn("parts", F.least(F.lit(GRID), "tiles")), "tile-counts"))
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
-    tiles = placed.join(count, cell).select(*cell, tile, F.struct("node", "first", "copies", "turned").alias("one"))
+    tiles = placed.join(count, cell).select(*cell, tile, F.struct("node", "first", "copies", "unit").alias("one"))
     tiles = stored(tiles.groupBy(*cell, "tile").agg(F.collect_list("one").alias("tile_rows")), "tiles")
-    left = tiles.join(count, cell).select(*cell, F.pmod("tile", F.col("parts")).alias("part"), F.col("tile").alias("a_tile"), F.col("tile_rows").alias("a"))
-    right = tiles.select("size", "block", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), F.col("band").alias("b_band"), F.col("tile").alias("b_tile"), F.col("tile_rows").alias("b"))
-    right = right.join(count, cell).select("*", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")).drop("tiles", "parts")
-    met = left.join(right, [*cell, "part"]).where("b_band > band or a_tile <= b_tile").select("block", (F.expr("b_band = band and a_tile = b_tile")).alias("same"), "a", "b")
+    own, every = F.pmod("tile", F.col("parts")), F.explode(F.expr("sequence(0L, parts - 1)"))
+    left = tiles.join(count, cell).select(*cell, own.alias("a_part"), every.alias("b_part"), F.col("tile").alias("a_tile"), F.col("tile_rows").alias("a"))
+    right = tiles.select("size", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), F.col("band").alias("b_band"), "tile", "tile_rows")
+    right = right.join(count, cell).select(*cell, every.alias("a_part"), own.alias("b_part"), "b_band", F.col("tile").alias("b_tile"), F.col("tile_rows").alias("b"))
+    met = left.join(right, [*cell, "a_part", "b_part"]).where("b_band > band or a_tile <= b_tile").select((F.expr("b_band = band and a_tile = b_tile")).alias("same"), "a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                yield from tile_pair(batch["block"][i].as_py(), batch["same"][i].as_py(), batch["a"][i].values, batch["b"][i].values)
+                yield from tile_pair(batch["same"][i].as_py(), batch["a"][i].values, batch["b"][i].values)
 
     def unpacked(tile: pa.StructArray) -> tuple[np.ndarray, ...]:
-        turned = np.asarray(tile.field("turned").flatten()).reshape(len(tile), -1)
-        return tuple(np.asarray(tile.field(c)) for c in ("node", "first", "copies")) + (turned, np.ascontiguousarray(turned.T))
+        return tuple(np.asarray(tile.field(c)) for c in ("node", "first", "copies")) + (np.asarray(tile.field("unit").flatten()).reshape(len(tile), -1),)
 
-    def tile_pair(block: int, same: bool, a: pa.StructArray, b: pa.StructArray) -> Iterator[pa.RecordBatch]:
+    def tile_pair(same: bool, a: pa.StructArray, b: pa.StructArray) -> Iterator[pa.RecordBatch]:
         a, b = unpacked(a), unpacked(b)
-        parts = np.array_split(np.arange(a[3].shape[1]), min(BLOCKS, a[3].shape[1]))
-        allowed = budget(len(parts))
-        x, y = a[3][:, parts[block]].astype(np.float32), b[3][:, parts[block]].astype(np.float32)
-        near = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2 * (x @ y.T) <= allowed + 1e-5
+        near = a[3].astype(np.float32) @ b[3].astype(np.float32).T >= cosine - 1e-4
         if same:
             near &= a[0][:, None] < b[0][None, :]
-        i, j = np.nonzero(near)
+        i, j = np.divmod(np.flatnonzero(near), len(b[0]))
         linked = [i[:0]]
         for k in range(0, len(i), PAIRS_AT_ONCE):
             at = np.arange(k, min(k + PAIRS_AT_ONCE, len(i)))
-            at = at[(a[3][i[at]] * b[3][j[at]]).sum(1) >= cosine]
-            for number, dims in enumerate(parts[: block + 1]):
-                apart = np.zeros(len(at))
-                for d in dims:
-                    apart += (a[4][d][i[at]] - b[4][d][j[at]]) ** 2
-                at = at[(apart <= allowed) == (number == block)]
-            linked.append(at)
+            linked.append(at[(a[3][i[at]] * b[3][j[at]]).sum(1) >= cosine])
         linked = np.concatenate(linked)
         i, j = i[linked], j[linked]
         if len(i):

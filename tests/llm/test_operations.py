@@ -257,6 +257,25 @@ def test_scaled_copies_count_once_in_tiles_of_any_size(spark, monkeypatch, tile)
     assert {(r.vec_id % 50 == r.component_id, r.n_links) for r in found} == {(True, 4)}
 
 
+def test_vectors_are_sent_to_as_many_tasks_however_many_there_are(spark, monkeypatch):
+    frame = type(spark.range(1))
+
+    sent, join = [], frame.join
+
+    def counted(left, right, *how):
+        if "a" in left.columns and "b" in right.columns:
+            sent.append(left.select(F.sum(F.size("a"))).first()[0] + right.select(F.sum(F.size("b"))).first()[0])
+        return join(left, right, *how)
+
+    monkeypatch.setattr("demandscore.llm.embedding_join.TILE", 4)
+    monkeypatch.setattr(frame, "join", counted)
+    made = 1 + 0.01 * np.random.default_rng(3).normal(size=(800, 24))
+    for size in (200, 800):
+        found = embedding_join(spark.createDataFrame(list(enumerate(made[:size].tolist())), "vec_id long, embedding array<double>")).collect()
+        assert {(r.component_id, r.n_links) for r in found} == {(0, size - 1)}
+    assert 0 < sent[1] <= 4 * sent[0]
+
+
 def test_token_files_give_back_every_id(spark, odd, none, scratch_dir):
     from tokenizers import Tokenizer
 
