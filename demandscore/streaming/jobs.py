@@ -45,13 +45,13 @@ def run_actuals_stream_fact(
     model output that changed later needs a new ``root``.  Months never touched keep a fact without actuals.
     """
     actuals_root, fact_root = tables.sub(root, "actuals"), tables.sub(root, "fact")
-    sums = {"plan": lambda: plan_rollup(static.plan, static.catalog, None, rules),
-            "model": lambda: model_preference(static.model, None, rules)}
+    sums = {"plan": (static.plan, plan_rollup(static.plan, static.catalog, None, rules)),
+            "model": (static.model, model_preference(static.model, None, rules))}
     stored = {}
-    for name, compute in sums.items():
-        path, df = tables.sub(root, f"{name}_sums"), compute()
+    for name, (source, df) in sums.items():
+        path = tables.sub(root, f"{name}_sums")
         if not versions.latest(spark, path).number:
-            versions.publish(df, path, loads.months_present(df))
+            versions.publish(df, path, loads.months_present(source))
         stored[name] = (path, df.schema)
 
     def fact_of(months: list[dt.date] | None) -> DataFrame:
@@ -65,7 +65,7 @@ def run_actuals_stream_fact(
 
     fact = fact_of(None)
     if not versions.latest(spark, fact_root).number:
-        versions.publish(fact, fact_root, loads.months_present(fact))
+        versions.publish(fact, fact_root, versions.latest(spark, stored["plan"][0]).parts)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if versions.latest(spark, fact_root).notes == (str(batch_id),):  # replayed after a restart

@@ -67,6 +67,13 @@ def test_a_load_stopped_before_its_commit_changes_nothing(spark, scratch_dir, mo
         ("A", JAN): 10.0, ("B", JAN): 2.0, ("A", FEB): 3.0, ("C", MAR): 4.0}
 
 
+def test_a_month_is_written_by_one_task_however_many_hold_its_rows(spark, scratch_dir):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "if(id % 2 = 0, date'2026-01-01', date'2026-02-01') month")
+    versions.publish(rows, scratch_dir, [JAN, FEB])
+    stored = versions.read(spark, scratch_dir, rows.schema)
+    assert stored.count() == 400 and len(stored.inputFiles()) == 2
+
+
 def test_a_version_replaces_whole_months_and_keeps_the_others(spark, scratch_dir):
     def table(*rows):
         return spark.createDataFrame(rows, "x int, month date")
