@@ -12,9 +12,10 @@ large sets use the prefix differently:
 Subsets are far more selective but their number grows with the square of the prefix; the boundary is
 the size with the least total cost.  Sets that meet often enough are compared in full.  Lists longer than
 ``LONG_LIST`` (copies of one page by the thousand) are not expanded into pairs: their members only join
-one family of documents that may be similar.  A large family is first compared with its first document,
-and only what stays apart is then compared with the rest, in blocks.  No pair that could still join two
-groups is left out.
+one family of documents that may be similar.  A large family is first split where small sketches of its sets
+show that no link is possible.  What stays together is compared with a few of its documents, and only
+what is still apart is then compared with the rest, in blocks.  No pair that could still join two groups
+is left out.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ from demandscore.llm.sketch import MAX_CELLS, SEGMENT, crowded, looks_repeated
 
 LONG_LIST = 256
 BLOCK_SETS = 128
+#: About as many documents of a large family are compared with all others first.
+PIVOTS = 16
+#: Bits of the sketch of a shingle set, and how many sketches are compared at once.
+SKETCH_BITS, BLOCK_SKETCHES = 4096, 2048
 #: Shingles found this often in one batch are counted; at most ``MAX_FREQUENT`` of them get a place of their own in the order.
 OFTEN, MAX_FREQUENT = 2, 1 << 20
 #: Sizes up to this are considered for the boundary between small and large sets.
@@ -193,6 +198,78 @@ def _promising(brief: DataFrame, long: DataFrame, percent: int, limit: int) -> D
     return met.where(f"least(a_size, b_size) <= {limit} or {100 + percent} * ({most}) >= {percent} * (a_size + b_size)").select("a", "b")
 
 
+def _pairs_of_blocks(packed: DataFrame) -> DataFrame:
+    """The ``sets`` of two blocks of a family as ``a`` and ``b``, for all pairs with a block marked ``left``, each with itself too.
+
+    The pairs are dealt out one by one, since one family may have most of them.
+    """
+    a = packed.where("left").select("family", F.col("block").alias("a_block"), F.col("sets").alias("a"))
+    b = packed.select("family", F.col("block").alias("b_block"), F.col("left").alias("b_left"), F.col("sets").alias("b"))
+    both = a.drop("a").join(b.drop("b"), "family").where("not b_left or a_block <= b_block")
+    both = both.join(a, ["family", "a_block"]).join(b, ["family", "b_block", "b_left"])
+    return both.repartition("family", "a_block", "b_block", "b_left").select("a", "b")
+
+
+def sketches(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """For each text's shingle set ``SKETCH_BITS`` bits: whether an odd number of shingles fall to each."""
+    bits = np.zeros((texts, SKETCH_BITS // 8), np.uint8)
+    at = hashes & np.uint64(SKETCH_BITS - 1)
+    np.bitwise_xor.at(bits, (owner, (at >> np.uint64(3)).astype(np.int64)), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+    return bits
+
+
+def may_link(sketch: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether a set can have similarity ``percent`` / 100 with each of some others, judged by sketches and sizes.
+
+    Two sketches differ in no more bits than there are shingles that only one of the sets holds.
+    """
+    apart = np.bitwise_count(others ^ sketch).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * (size + sizes)
+
+
+def _split_families(docs: DataFrame, large: DataFrame, n: int, percent: int) -> DataFrame:
+    """Split families ``large(family, doc_id, count)`` so that documents of different ones have no link.
+
+    Returns ``doc_id`` and ``family``, without documents that have no link at all.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                owner, hashes = shingle_sets(words_of(part["text"], fold_case=True), n)
+                bits = pa.array([x.tobytes() for x in sketches(owner, hashes, len(part))], pa.binary())
+                yield pa.record_batch([part["doc_id"], part["family"], part["block"], pa.array(np.bincount(owner, minlength=len(part))), bits], ["doc_id", "family", "block", "size", "bits"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield pair_of_blocks(*(unpacked(batch[c][i].values) for c in ("a", "b")))
+
+    def unpacked(block: pa.StructArray) -> tuple[np.ndarray, ...]:
+        size = np.asarray(block.field("size"))
+        order = np.argsort(size)
+        bits = np.frombuffer(b"".join(block.field("bits").to_pylist()), np.uint64).reshape(len(size), -1)
+        return np.asarray(block.field("doc_id"))[order], size[order], bits[order]
+
+    def pair_of_blocks(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        group, links = np.arange(len(b[0])), [np.empty((2, 0), np.int64)]
+        low, high = np.searchsorted(100 * b[1], percent * a[1]), np.searchsorted(percent * b[1], 100 * a[1], "right")
+        for doc_id, size, bits, s, e in zip(*a, low, high):
+            near = np.unique(group[s:e][may_link(bits, size, b[2][s:e], b[1][s:e], percent)])
+            if len(near):  # one link to each group is enough; they are one group from now on
+                links.append(np.stack([np.full(len(near), doc_id), b[0][near]]))
+                if len(near) > 1:
+                    group[np.isin(group, near)] = near[0]
+        return pa.record_batch([pa.array(x) for x in np.concatenate(links, axis=1)], ["a", "b"])
+
+    blocks = F.ceil(F.col("count") / BLOCK_SKETCHES)
+    members = small_side(stored(large.select("doc_id", "family", F.pmod(F.xxhash64("doc_id"), blocks).alias("block")), "members"))
+    found = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(sketch, "doc_id long, family long, block long, size long, bits binary")
+    packed = found.groupBy("family", "block").agg(F.collect_list(F.struct("doc_id", "size", "bits")).alias("sets"))
+    near = _pairs_of_blocks(stored(packed.withColumn("left", F.lit(True)), "sketches")).mapInArrow(compare, "a long, b long")
+    return connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+
+
 def _linked_in_blocks(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between documents of one ``family``, enough to join what belongs together.
 
@@ -232,17 +309,16 @@ def _linked_in_blocks(docs: DataFrame, members: DataFrame, n: int, percent: int)
         return pa.record_batch([pa.array(x) for x in joined_within(a[0][i], b[0][j])], ["a", "b"])
 
     place = ["doc_id", "family", "component", "left", "block", "blocks"]
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    # The marked documents have blocks of their own, so few of them make few comparisons.
+    n_left = F.count_if("left")
+    blocks = members.groupBy("family").agg(*(F.ceil(k / BLOCK_SETS).alias(c) for k, c in ((F.count("*"), "blocks"), (n_left, "if_left"), (F.count("*") - n_left, "if_not"))))
+    members = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.when(F.col("left"), F.col("if_left")).otherwise(F.col("if_not"))))
     members = small_side(stored(members.select(place), "members"))
     found = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(sets, "doc_id long, family long, component long, left boolean, block long, blocks long, shingles array<long>")
     packed = stored(found.groupBy("family", "blocks", "block", "left").agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("sets")), "blocks")
     # A family of one block, all of it marked, meets itself; others meet block by block.
-    several = packed.where("blocks > 1")
+    both = _pairs_of_blocks(packed.where("blocks > 1"))
     alone = packed.where("blocks = 1").select(F.col("sets").alias("a"), F.col("sets").alias("b"))
-    left = several.where("left").select("family", F.col("block").alias("a_block"), F.col("sets").alias("a"))
-    right = several.select("family", F.col("block").alias("b_block"), F.col("left").alias("b_left"), F.col("sets").alias("b"))
-    both = left.join(right, "family").where("not b_left or a_block <= b_block").select("a", "b")
     return stored(alone.union(both).mapInArrow(compare, "a long, b long"), "links")
 
 
@@ -282,13 +358,19 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # All links lie within families of documents that met, directly or through others.
     families = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     sized = stored(families.join(families.groupBy("family").count(), "family"), "families")
+    large = sized.where(f"count > {BLOCK_SETS}")
+    if not large.isEmpty():
+        families = _split_families(docs, large, n, percent)
+        split = families.join(families.groupBy("family").count(), "family")
+        sized = stored(sized.where(f"count <= {BLOCK_SETS}").unionByName(split), "families")
     itself = F.col("doc_id").alias("component")
     small = sized.where(f"count <= {BLOCK_SETS}").select("family", "doc_id", itself, F.lit(True).alias("left"))
     links = copies.union(_linked_in_blocks(docs, small, n, percent))
     large = sized.where(f"count > {BLOCK_SETS}")
     if not large.isEmpty():
-        # Most of a large family is often like its first document; only what isn't in the largest group is compared with all.
-        first = large.select("family", "doc_id", itself, (F.col("doc_id") == F.col("family")).alias("left"))
+        # Most of a large family is often like one of a few documents; only what isn't in the largest group is compared with all.
+        pivot = (F.col("doc_id") == F.col("family")) | (F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.ceil(F.col("count") / PIVOTS)) == 0)
+        first = large.select("family", "doc_id", itself, pivot.alias("left"))
         near = _linked_in_blocks(docs, first, n, percent)
         groups = connected_components(near)
         grouped = large.join(groups, large["doc_id"] == groups["node"], "left").select("family", "doc_id", F.coalesce("component", "doc_id").alias("component"))

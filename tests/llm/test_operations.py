@@ -18,7 +18,7 @@ from demandscore.llm.embedding_join import embedding_join
 from demandscore.llm.hashing import words_of
 from demandscore.llm.line_dedup import line_dedup
 from demandscore.llm.mixing import in_training_order, mix_sources, mixed_documents
-from demandscore.llm.ngram_join import ngram_join, one_of_each
+from demandscore.llm.ngram_join import may_link, ngram_join, one_of_each, shingle_sets, sketches
 from demandscore.llm.quality import features, fit_quality, score_quality
 from demandscore.llm.queries import source_mix
 from demandscore.llm.substring_dedup import substring_dedup
@@ -63,6 +63,46 @@ def test_texts_with_enough_words_of_their_own_meet_no_other(spark, monkeypatch):
     assert met == [0] and all(r.component_id == r.doc_id for r in found)
 
 
+def test_sketches_never_rule_out_a_link(docs):
+    texts = pa.array([r.text for r in docs.collect()])
+    owner, hashes = shingle_sets(words_of(texts, fold_case=True), 5)
+    sets = [set(hashes[owner == i].tolist()) for i in range(len(texts))]
+    bits, sizes = sketches(owner, hashes, len(texts)).view(np.uint64), np.array([len(s) for s in sets])
+    kept = linked = 0
+    for i, one in enumerate(sets):
+        near = may_link(bits[i], sizes[i], bits, sizes, 80)
+        for j in np.flatnonzero(sizes):
+            if one and 100 * len(one & sets[j]) >= 80 * len(one | sets[j]):
+                assert near[j]
+                linked += 1
+        kept += near[sizes > 0].sum() if one else 0
+    assert len(texts) < linked + 50 and kept < 2 * linked
+
+
+def test_large_groups_of_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    from demandscore.llm import ngram_join as module
+
+    draw, rows, compared = np.random.default_rng(4), [], []
+    # Made-up pages: two groups of near copies that share a passage, which brings them into one family.
+    passage = [f"p{i}" for i in range(40)]
+    for group in range(2):
+        page = [f"g{group}w{i}" for i in range(120)]
+        for i in range(60):
+            text = page.copy()
+            text[int(draw.integers(120))] = f"new{group}x{i}"
+            rows.append((2 * i + group, " ".join(passage + text)))
+    pairs = module._pairs_of_blocks
+    monkeypatch.setattr(module, "BLOCK_SETS", 8)
+    monkeypatch.setattr(module, "PIVOTS", 4)
+    monkeypatch.setattr(module, "LONG_LIST", 16)
+    monkeypatch.setattr(module, "_pairs_of_blocks", lambda packed: compared.append(pairs(packed)) or compared[-1])
+    found = ngram_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id % 2, r.component_id) for r in found} == {(0, 0), (1, 1)}
+    assert compared
+    mixed = "exists(a, x -> exists(b, y -> x.doc_id % 2 != y.doc_id % 2))"
+    assert not any(both.where(mixed).count() for both in compared if "shingles" in both.schema["a"].dataType.elementType.names)
+
+
 def test_ngram_join_keeps_odd_rows_and_one_of_each_group(odd, none):
     found = ngram_join(odd).collect()
     assert len(found) == odd.count()
