@@ -84,7 +84,9 @@ def _frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray,
             yield summed(held)
 
     def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        every = np.sort(np.concatenate(held))
+        every = np.concatenate(held)
+        held.clear()
+        every.sort()
         first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.empty(0, np.int64)
         number = np.diff(np.r_[first, len(every)])
         often = number >= OFTEN

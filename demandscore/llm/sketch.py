@@ -93,17 +93,19 @@ def crowded(texts: DataFrame, items: Callable[[pa.Array], np.ndarray], cells: in
         held: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch):
-                held.append(places(items(part["text"]), cells, 1)[0])
-                if sum(map(len, held)) >= 1 << 22:
+                held.append(places(items(part["text"]), cells, 1)[0].astype(np.uint32))
+                if sum(map(len, held)) >= 1 << 21:
                     yield by_segment(held)
                     held = []
         if held:
             yield by_segment(held)
 
     def by_segment(held: list[np.ndarray]) -> pa.RecordBatch:
-        at = np.sort(np.concatenate(held))
+        at = np.concatenate(held)
+        held.clear()
+        at.sort()
         at = np.r_[at[:most], at[most:][at[most:] != at[:-most]]]
-        edges = np.searchsorted(at, np.arange(0, cells + 1, SEGMENT))
+        edges = np.searchsorted(at, np.arange(0, cells + 1, SEGMENT, dtype=np.uint32))
         buffers = [None, pa.py_buffer((2 * edges).astype(np.int32)), pa.py_buffer((at % SEGMENT).astype(np.uint16))]
         packed = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
         return pa.record_batch([pa.array(np.arange(len(edges) - 1)), packed], ["segment", "at"]).filter(pa.array(np.diff(edges) > 0))
