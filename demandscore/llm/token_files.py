@@ -11,7 +11,10 @@ Both tables are written and committed by Spark, on any storage that it can write
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 import sys
 from array import array
 from collections.abc import Iterator, Sequence
@@ -19,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,32 +34,107 @@ from demandscore.llm.shared import small_side
 
 BLOCK_IDS, CHUNK_IDS = 1 << 16, 1 << 19
 CACHED_WORDS = 300_000
+#: Rules under which letters, digits and marks never share a token, but for endings such as 's.
+LETTERS_APART = {
+    "normalizer": {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+SPECIAL_TOKEN = re.compile(r"<\|[A-Za-z]+\|>")
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Kind of each byte.  Words are never cut next to kind 0: other characters, the apostrophe, and < | > of special tokens.
+LETTER, MARK, DIGIT = 1, 2, 3
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(string.ascii_letters.encode())] = LETTER
+KINDS[list(string.digits.encode())] = DIGIT
+KINDS[[c for c in string.punctuation.encode() if c not in b"'<|>"]] = MARK
 CHUNKS = "shard long, chunk long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across white space, each known word once."""
+    """Encodes texts with a tokenizer that never joins words across white space, each known part of a word once.
+
+    A tokenizer with the rules ``LETTERS_APART`` never joins ASCII letters, digits and most marks with each other
+    either.  Its words are cut there, so that "Word", "word." and "(word)" share what is known of "word".
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian 32-bit integers."""
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        never_cut = all(SPECIAL_TOKEN.fullmatch(token["content"]) for token in rules.get("added_tokens", []))
+        self.letters_apart = never_cut and {k: rules.get(k) for k in LETTERS_APART} == LETTERS_APART
+        if self.letters_apart:  # the other rules change nothing in a word of Latin letters, and take most of the time
+            self.for_letters = Tokenizer.from_file(path)
+            self.for_letters.normalizer = normalizers.Lowercase()
+            self.for_letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; a null text has none."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        ends = _offsets(ids)[np.cumsum(np.r_[0, pc.list_value_length(split)])].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [bytes(joined[start:end]) for start, end in zip(ends, ends[1:])]
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        if not self.letters_apart:
+            return pa.array(self._look_up(words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        parts, first = _parts(words)
+        parts = pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts).dictionary_encode()
+        found = pa.array(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = found.take(parts.indices)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(_offsets(ids)[first]), ids.buffers()[2]])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of different words."""
         if len(self.known) > CACHED_WORDS:  # words that come up again move on, the others go at the next turn
             self.known, self.older = {}, self.known
-        split = [text.split() for text in texts]
-        new = set().union(*split).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = list(new - again)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+        new = []
+        for word in set(words).difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        if self.letters_apart:
+            letters = list(filter(LATIN_LETTERS.fullmatch, new))
+            self._learn(self.for_letters, letters)
+            new = list(set(new).difference(letters))
+        self._learn(self.tokenizer, new)
+        return list(map(self.known.__getitem__, words))
+
+    def _learn(self, tokenizer, words: list[str]) -> None:
+        for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = _little_endian(found.ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    """Where each value of a large string or binary array starts in its data, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+
+
+def _parts(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut words where ASCII letters, marks and single digits meet; word i has the parts from ``first[i]`` to ``first[i + 1]``."""
+    edges = _offsets(words)
+    data = words.buffers()[2] or pa.py_buffer(b"")
+    kind = KINDS[np.frombuffer(data, np.uint8)[: edges[-1]]]
+    cut = np.zeros(edges[-1] + 1, bool)
+    before, after = kind[:-1], kind[1:]
+    cut[1:-1] = (before > 0) & (after > 0) & ((before != after) | (after == DIGIT))
+    cut[edges] = True
+    starts = np.flatnonzero(cut)
+    return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), data]), np.searchsorted(starts, edges)
 
 
 def _little_endian(ids: list[int]) -> bytes:
@@ -100,8 +179,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         held, doc_ids, size, chunk = [], [], 0, 0
         for batch in batches:
             for part in slices(batch):
-                texts = part["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder(texts)):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder(part["text"])):
                     held.append(ids + end)
                     doc_ids.append(doc_id)
                     size += len(held[-1]) // 4

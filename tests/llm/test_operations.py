@@ -22,7 +22,7 @@ from demandscore.llm.ngram_join import may_link, ngram_join, one_of_each, shingl
 from demandscore.llm.quality import features, fit_quality, score_quality
 from demandscore.llm.queries import source_mix
 from demandscore.llm.substring_dedup import substring_dedup
-from demandscore.llm.token_files import pack, read_token_files, unpack, write_token_files
+from demandscore.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
 from demandscore.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.texts import words
 
@@ -335,6 +335,29 @@ def test_token_files_give_back_every_id(spark, odd, none, scratch_dir):
     assert read_token_files(spark, f"{scratch_dir}/none").collect() == []
 
 
+def test_words_are_encoded_by_parts_only_where_the_tokenizer_keeps_them_apart(scratch_dir):
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = WordEncoder(path)
+    encoder(pa.array(["Word word. (word) WORD!? word-word word2027"]))
+    assert {w for w in encoder.known if "word" in w.lower()} == {"word"}
+
+    other = Tokenizer.from_file(path)
+    other.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    other.save(f"{scratch_dir}/joined.json")
+    named = Tokenizer.from_file(path)
+    named.add_tokens(["word"])
+    named.save(f"{scratch_dir}/named.json")
+    # Made-up texts of pieces that are easily cut or folded wrongly: endings, special tokens, combining marks, odd spaces.
+    pieces = ["word", "Word", "K", "'s", "'LL", "'", "19", "½", "é", "É", "H\u0331", "\u0338", "=", "<|endoftext|>", "<|ENDOFTEXT|>", "|", ".", "?!", "-", "—", "\xa0", " ", "\n", "中", "Σ"]
+    chosen = np.random.default_rng(11).integers(0, len(pieces), (3000, 7))
+    texts = ["", None, " ", *("".join(pieces[i] for i in row) for row in chosen)]
+    for file in (path, f"{scratch_dir}/joined.json", f"{scratch_dir}/named.json"):
+        plain = Tokenizer.from_file(file).encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert WordEncoder(file)(pa.array(["before", *texts]).slice(1)) == [np.array(e.ids, "<u4").tobytes() for e in plain]
+
+
 def test_byte_planes_round_trip():
     for n in (0, 1, 65536, 65537, 200_000):
         ids = np.random.default_rng(n).integers(0, 2**32, n, dtype=np.uint32)
