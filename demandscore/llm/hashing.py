@@ -20,6 +20,8 @@ SPACES = b" \t\n\x0b\x0c\r"
 
 #: Texts are hashed in slices of about this many bytes, so the work space does not grow with a batch.
 SLICE_BYTES = 1 << 21
+#: A byte takes eight while words are hashed, so only about this many are worked on at a time.
+HASHED_BYTES = 1 << 18
 
 _BASE, _WORD_BASE = np.uint64(0x9E3779B97F4A7C1B), np.uint64(0xD6E8FEB86659FD93)
 
@@ -114,7 +116,7 @@ def words_of(texts: pa.Array, fold_case: bool = False, between: bytes = SPACES)
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[edges[0] : edges[-1]] if raw is not None and raw.size else np.empty(0, np.uint8)
     edges = edges - edges[0]
-    solid = values[data] != 0
+    solid = (values != 0)[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     cuts = edges[:-1][np.diff(edges) > 0]  # a text's first byte begins a word whatever stands before it
@@ -123,8 +125,20 @@ def words_of(texts: pa.Array, fold_case: bool = False, between: bytes = SPACES)
     first = np.searchsorted(starts, edges)
     if not len(starts):
         return Words(np.empty(0, np.uint64), first, starts, data, edges)
-    sums = np.add.reduceat(values[data] * _powers_of(_BASE, len(data)), starts) * _powers_of(_inverse(_BASE), len(data))[starts]
-    return Words(mix(sums), first, starts, data, edges)
+    return Words(_word_hashes(values, data, starts), first, starts, data, edges)
+
+
+def _word_hashes(values: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the word at each of ``starts``; a hash does not depend on where its word stands."""
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.r_[np.searchsorted(starts, np.arange(0, len(data), HASHED_BYTES)), len(starts)])
+    ends = np.r_[starts, len(data)][cuts]
+    for i, j, start, end in zip(cuts, cuts[1:], ends, ends[1:]):
+        terms = values[data[start:end]]
+        terms *= _powers_of(_BASE, len(terms))
+        at = starts[i:j] - start
+        hashes[i:j] = mix(np.add.reduceat(terms, at) * _powers_of(_inverse(_BASE), len(terms))[at])
+    return hashes
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from demandscore.llm.components import connected_components, joined_within
 from demandscore.llm.hashing import Words, mix, slices, words_of
 from demandscore.llm.shared import small_side, stored
-from demandscore.llm.sketch import MAX_CELLS, SEGMENT, crowded, looks_repeated
+from demandscore.llm.sketch import MAX_CELLS, SEGMENT, SLICE, crowded, looks_repeated
 
 LONG_LIST = 256
 BLOCK_SETS = 128
@@ -69,30 +69,38 @@ def _least_overlap(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * size // 100)
 
 
+def _counts(held: list[np.ndarray]) -> pa.RecordBatch:
+    """How often each repeated shingle occurs in ``held``, which is emptied.
+
+    The first row has no shingle and sums up all of them: how many there are and how many are distinct.
+    """
+    every = np.concatenate(held)
+    held.clear()
+    every.sort()
+    same = every[1:] == every[:-1]
+    total, n_distinct = len(every), len(every) - np.count_nonzero(same)
+    first, last = np.flatnonzero(np.diff(np.r_[False, same, False])).reshape(-1, 2).T
+    number = last - first + 1
+    often = number >= OFTEN
+    shingles, number = every[first[often]].view(np.int64), number[often]
+    del every, same, first, last
+    keys = pa.array(np.r_[np.int64(0), shingles], mask=np.arange(len(shingles) + 1) == 0)
+    return pa.record_batch([keys, pa.array(np.r_[total, number]), pa.array(np.r_[n_distinct, np.zeros(len(number), np.int64)])], ["shingle", "n", "n_distinct"])
+
+
 def _frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, float, int]:
     """Shingles that many documents hold, with the power of two of their number, the mean list length and the number of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 held.append(shingle_sets(words_of(part["text"], fold_case=True), n)[1])
                 if sum(map(len, held)) >= 1 << 22:
-                    yield summed(held)
+                    yield _counts(held)
                     held = []
         if held:
-            yield summed(held)
-
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        every = np.concatenate(held)
-        held.clear()
-        every.sort()
-        first = np.flatnonzero(np.r_[True, every[1:] != every[:-1]]) if len(every) else np.empty(0, np.int64)
-        number = np.diff(np.r_[first, len(every)])
-        often = number >= OFTEN
-        # One row without a shingle sums up all of them: how many there are and how many are distinct.
-        keys = pa.array([None, *every[first[often]].view(np.int64).tolist()], pa.int64())
-        return pa.record_batch([keys, pa.array(np.r_[len(every), number[often]]), pa.array(np.r_[len(first), number[often] * 0])], ["shingle", "n", "n_distinct"])
+            yield _counts(held)
 
     counted = stored(docs.select("text").mapInArrow(count, "shingle long, n long, n_distinct long").groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("n_distinct").alias("n_distinct")), "frequent")
     total = counted.where("shingle is null").first()
@@ -134,7 +142,7 @@ def _signatures(docs: DataFrame, n: int, percent: int, frequent: tuple, repeated
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 yield one(part)
 
     def one(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -237,7 +245,7 @@ def _split_families(docs: DataFrame, large: DataFrame, n: int, percent: int) ->
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 owner, hashes = shingle_sets(words_of(part["text"], fold_case=True), n)
                 bits = pa.array([x.tobytes() for x in sketches(owner, hashes, len(part))], pa.binary())
                 yield pa.record_batch([part["doc_id"], part["family"], part["block"], pa.array(np.bincount(owner, minlength=len(part))), bits], ["doc_id", "family", "block", "size", "bits"])
@@ -282,7 +290,7 @@ def _linked_in_blocks(docs: DataFrame, members: DataFrame, n: int, percent: int)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 owner, hashes = shingle_sets(words_of(part["text"], fold_case=True), n)
                 ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(part)))].astype(np.int32)
                 yield pa.record_batch([*(part[c] for c in place), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))], [*place, "shingles"])

@@ -23,6 +23,8 @@ from demandscore.llm.shared import stored
 
 MAX_CELLS = 1 << 28
 SEGMENT = 1 << 16
+#: Texts whose items are hashed at once, in bytes.
+SLICE = 1 << 19
 
 
 def cells_for(docs: DataFrame, bytes_per_item: float, cells_per_item: int) -> int:
@@ -92,7 +94,7 @@ def crowded(texts: DataFrame, items: Callable[[pa.Array], np.ndarray], cells: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=SLICE):
                 held.append(places(items(part["text"]), cells, 1)[0].astype(np.uint32))
                 if sum(map(len, held)) >= 1 << 21:
                     yield by_segment(held)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from demandscore.llm.class_model import CLASSES, fit_class_model, score_texts
 from demandscore.llm.decontaminate import closest, find_benchmark_items, masks, without_benchmark_items
 from demandscore.llm.embedding_join import embedding_join
-from demandscore.llm.hashing import words_of
+from demandscore.llm.hashing import HASHED_BYTES, SLICE_BYTES, words_of
 from demandscore.llm.line_dedup import line_dedup
 from demandscore.llm.mixing import in_training_order, mix_sources, mixed_documents
-from demandscore.llm.ngram_join import may_link, ngram_join, one_of_each, shingle_sets, sketches
+from demandscore.llm.ngram_join import _counts, may_link, ngram_join, one_of_each, shingle_sets, sketches
 from demandscore.llm.quality import features, fit_quality, score_quality
 from demandscore.llm.queries import source_mix
 from demandscore.llm.substring_dedup import substring_dedup
@@ -40,6 +41,32 @@ def reached(ids, links):
     return {i: top(i) for i in ids}
 
 
+def test_hashing_a_slice_of_texts_takes_little_memory():
+    line = " ".join(str(7919 * i % 100_000) for i in range(1000))
+    texts = pa.array([line] * (SLICE_BYTES // len(line)) + ["y" * 2 * HASHED_BYTES + " " + line])
+    tracemalloc.start()
+    hashes = words_of(texts).hashes
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 24 * SLICE_BYTES
+    alone = words_of(pa.array([line])).hashes
+    assert (hashes[: 1000 * (len(texts) - 1)].reshape(-1, 1000) == alone).all() and (hashes[-1000:] == alone).all()
+
+
+def test_counting_repeated_shingles_takes_little_memory():
+    shingles = np.random.default_rng(3).integers(0, 2**64, 1 << 20, dtype=np.uint64)
+    assert _counts([shingles[:0]]).to_pylist() == [{"shingle": None, "n": 0, "n_distinct": 0}]
+    held = [shingles, shingles[: 1 << 19], shingles[:3]]
+    tracemalloc.start()
+    rows = _counts(held)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not held and most < 5 * shingles.nbytes
+    counts = Counter(shingles[: 1 << 19].view(np.int64).tolist() * 2 + shingles[:3].view(np.int64).tolist())
+    assert dict(zip(rows["shingle"].to_pylist(), rows["n"].to_pylist())) == {**counts, None: len(shingles) + (1 << 19) + 3}
+    assert rows["n_distinct"].to_pylist() == [len(shingles)] + [0] * (1 << 19)
+
+
 def test_ngram_join_equals_all_pairs(docs):
     sets = {}
     for row in docs.collect():
